@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from clinlake.session import configure, new_work_dir
 from clinlake.sources import tables as src
-from clinlake.operators import bundles, landing
-from clinlake.plans import raw, warehouse
+from clinlake.operators import bundles, landing, ledger, quality
+from clinlake.plans import analytics, diagnostics, marts, models, raw, warehouse
+from clinlake.plans import ingest as ingest_plan
 
 # Run date pinned for reproducible age and activity reports.
 REPORT_DATE = "2026-01-01"
@@ -45,11 +46,21 @@ def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = N
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> dict[str, DataFrame]:
-    """Raw tables and the ten models of a full refresh over every batch."""
+    """Raw tables and the ten models of a full refresh over every batch, plus
+    ``landed`` (the landed objects), ``raw_columns`` (the discovered raw
+    columns) and ``conditions_by_batch`` (condition occurrences carrying the
+    batch that landed them)."""
     landed = landed_resources(spark, source_dir)
-    raws = raw.raw_tables(landed)
+    columns = raw.raw_columns(landed)
+    raws = {raw.RAW_TABLES[k]: raw.raw_table(landed, k, columns[k]) for k in raw.KINDS}
     concept = src.read_input(spark, source_dir, src.CONCEPT_SEED)
-    return warehouse.model_tables(raws["raw_patients"], raws["raw_conditions"], concept, as_of)
+    tables = warehouse.model_tables(raws["raw_patients"], raws["raw_conditions"], concept, as_of)
+    tables["landed"] = landed
+    tables["raw_columns"] = {raw.RAW_TABLES[k]: v for k, v in columns.items()}
+    tables["conditions_by_batch"] = models.omop_condition_occurrence(
+        models.stg_conditions(raws["raw_conditions"], keep=("batch_name",)), keep=("batch_name",)
+    )
+    return tables
 
 
 # ---- sources and bundles -------------------------------------------------
@@ -129,6 +140,369 @@ mart_patient_age_distribution = _model("mart_patient_age_distribution")
 def omop_concept(spark: SparkSession, source_dir: str) -> DataFrame:
     """The vocabulary with typed validity dates."""
     configure(spark)
-    from clinlake.plans.models import omop_concept as build
+    return models.omop_concept(src.read_input(spark, source_dir, src.CONCEPT_SEED))
 
-    return build(src.read_input(spark, source_dir, src.CONCEPT_SEED))
+
+def omop_condition_occurrence_clinical_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Condition occurrences with the status read from the clinical-status coding."""
+    t = warehouse_tables(spark, source_dir)
+    return models.omop_condition_occurrence(t["stg_conditions"], models.STATUS_FROM_CLINICAL_STATUS)
+
+
+def mart_condition_prevalence_snomed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Condition prevalence joined to SNOMED concepts only."""
+    t = warehouse_tables(spark, source_dir)
+    return marts.mart_condition_prevalence_snomed(t["omop_condition_occurrence"], t["omop_concept"])
+
+
+# ---- reports over the models ----------------------------------------------
+
+def gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons per original gender text with its concept."""
+    return analytics.gender_distribution(warehouse_tables(spark, source_dir)["omop_person"])
+
+
+def condition_prevalence_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients and occurrences per provider batch and code."""
+    return analytics.condition_prevalence_by_batch(warehouse_tables(spark, source_dir)["conditions_by_batch"])
+
+
+def condition_prevalence_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients and occurrences per age at onset and code."""
+    t = warehouse_tables(spark, source_dir)
+    return analytics.condition_prevalence_by_age(t["omop_condition_occurrence"], t["omop_person"])
+
+
+def condition_counts_by_onset_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly trend of new conditions per code."""
+    return analytics.condition_counts_by_onset_year(warehouse_tables(spark, source_dir)["omop_condition_occurrence"])
+
+
+def patient_condition_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient: conditions, distinct codes, first and last onset, ended."""
+    return analytics.patient_condition_profile(warehouse_tables(spark, source_dir)["omop_condition_occurrence"])
+
+
+def condition_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per code: ended occurrences and their durations in days."""
+    return analytics.condition_duration_stats(warehouse_tables(spark, source_dir)["omop_condition_occurrence"])
+
+
+def active_conditions_as_of(spark: SparkSession, source_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Conditions open on ``as_of`` per code."""
+    return analytics.active_conditions_as_of(warehouse_tables(spark, source_dir)["omop_condition_occurrence"], as_of)
+
+
+def top_conditions_per_age(spark: SparkSession, source_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """The five most frequent codes per current age."""
+    t = warehouse_tables(spark, source_dir, as_of)
+    return analytics.top_conditions_per_age(t["omop_condition_occurrence"], t["omop_person"], as_of)
+
+
+def condition_recording_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of days between onset and recording."""
+    return analytics.condition_recording_lag(warehouse_tables(spark, source_dir)["stg_conditions"])
+
+
+def status_source_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conditions by status read from the code against the clinical status."""
+    return analytics.status_source_comparison(warehouse_tables(spark, source_dir)["stg_conditions"])
+
+
+def unmapped_condition_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnosis codes no concept carries."""
+    t = warehouse_tables(spark, source_dir)
+    return analytics.unmapped_condition_codes(t["omop_condition_occurrence"], t["omop_concept"])
+
+
+def concept_code_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concept codes held by several vocabulary rows."""
+    return analytics.concept_code_collisions(omop_concept(spark, source_dir))
+
+
+def approx_patients_per_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct patients per code."""
+    return analytics.approx_patients_per_code(warehouse_tables(spark, source_dir)["omop_condition_occurrence"])
+
+
+def approx_distinct_patients_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct patients with conditions per batch."""
+    return analytics.approx_distinct_patients_by_batch(warehouse_tables(spark, source_dir)["conditions_by_batch"])
+
+
+def approx_age_quantiles(spark: SparkSession, source_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """Approximate age quantiles of persons."""
+    return analytics.approx_age_quantiles(warehouse_tables(spark, source_dir, as_of)["omop_person"], as_of)
+
+
+# ---- validation and drift --------------------------------------------------
+
+def cross_batch_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patients landed by several batches and whether the copies agree."""
+    return diagnostics.cross_batch_patients(landed_resources(spark, source_dir))
+
+
+def batch_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch folder: files, bad files, landed resources and orphans."""
+    files, listing = _files(spark, source_dir)
+    parsed = bundles.parse_bundles(bundles.select_batches(files, listing))
+    return diagnostics.batch_load_summary(parsed, landed_resources(spark, source_dir), listing)
+
+
+def unparseable_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date fields that are present but not full dates or timestamps."""
+    return diagnostics.unparseable_dates(landed_resources(spark, source_dir))
+
+
+def timezone_shifted_onsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Onsets that fall on another calendar day in UTC."""
+    return diagnostics.timezone_shifted_onsets(landed_resources(spark, source_dir))
+
+
+def resource_type_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries per batch and resource type, with ids and kept counts."""
+    files, listing = _files(spark, source_dir)
+    entries = bundles.explode_entries(bundles.parse_bundles(bundles.select_batches(files, listing)))
+    return diagnostics.resource_type_profile(entries)
+
+
+def duplicate_resources_in_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resources occurring more than once within one batch."""
+    files, listing = _files(spark, source_dir)
+    return diagnostics.duplicate_resources_in_batch(bundles.kept_entries(files, listing))
+
+
+def raw_column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every flattened raw column, whether it holds JSON and how many batches supply it."""
+    t = warehouse_tables(spark, source_dir)
+    presence = diagnostics.batch_field_presence({n: t[n] for n in raw.RAW_TABLES.values()})
+    return diagnostics.raw_column_catalog(t["raw_columns"], presence)
+
+
+def batch_field_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch, raw table and column: rows carrying a value."""
+    t = warehouse_tables(spark, source_dir)
+    return diagnostics.batch_field_presence({n: t[n] for n in raw.RAW_TABLES.values()})
+
+
+# ---- quality ---------------------------------------------------------------
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count of each of the 24 declared data tests."""
+    return quality.quality_report(warehouse_tables(spark, source_dir))
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking a declared not-null test, one per row and column."""
+    return quality.not_null_failures(warehouse_tables(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values held by several rows of a keyed OMOP table."""
+    return quality.duplicate_keys(warehouse_tables(spark, source_dir))
+
+
+def unaccepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Concept ids outside their accepted lists."""
+    return quality.unaccepted_values(warehouse_tables(spark, source_dir))
+
+
+def orphan_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Condition occurrences whose person does not exist."""
+    t = warehouse_tables(spark, source_dir)
+    return quality.orphan_conditions(t["omop_condition_occurrence"], t["omop_person"])
+
+
+# ---- batch ledger ------------------------------------------------------------
+
+def _seeded_ledger(spark: SparkSession, source_dir: str) -> ledger.Ledger:
+    """A ledger store created from the snapshot's ledger table."""
+    configure(spark)
+    store = ledger.Ledger(spark, new_work_dir(spark, "ledger"))
+    return store.create(src.read_input(spark, source_dir, src.BATCH_TRACKING))
+
+
+def batch_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of every known batch, defaulting to not done."""
+    state = _seeded_ledger(spark, source_dir).state()
+    return ledger.batch_ledger(state, src.read_input(spark, source_dir, src.ROOT_LISTING))
+
+
+def pending_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batches still to be landed and still to be loaded."""
+    state = _seeded_ledger(spark, source_dir).state()
+    return ledger.pending_batches(state, src.read_input(spark, source_dir, src.ROOT_LISTING))
+
+
+# Mark applied by ``mark_batches`` unless told otherwise.
+DEFAULT_MARK_STAGE = ledger.LANDED
+DEFAULT_MARK_TIME = "2027-01-01 00:00:00"
+
+
+def mark_batches(spark: SparkSession, source_dir: str, batches: list[str] | None = None,
+                 stage: str = DEFAULT_MARK_STAGE, at: str = DEFAULT_MARK_TIME) -> DataFrame:
+    """Mark one stage of a set of batches (default: every root folder) and
+    return the whole persisted ledger after the mark."""
+    store = _seeded_ledger(spark, source_dir)
+    listing = src.read_input(spark, source_dir, src.ROOT_LISTING)
+    chosen = bundles.batch_directories(listing)
+    if batches is not None:
+        chosen = chosen.filter(F.col("batch_name").isin(batches))
+    store.mark(chosen, stage, F.lit(at).cast("timestamp_ntz"))
+    return store.state()
+
+
+def late_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files changed after their batch was landed."""
+    files, listing = _files(spark, source_dir)
+    state = _seeded_ledger(spark, source_dir).state()
+    return diagnostics.late_files(bundles.select_batches(files, listing), state)
+
+
+def landing_zone_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys of landed batches that differ between source files and landing zone."""
+    files, listing = _files(spark, source_dir)
+    state = _seeded_ledger(spark, source_dir).state()
+    checked = state.filter(F.col("landed")).select("batch_name", "landed_at").join(
+        bundles.batch_directories(listing), "batch_name", "left_semi"
+    )
+    batch_files = bundles.select_batches(files, listing).join(checked, "batch_name").filter(
+        F.col("landed_at").isNull() | (F.col("modified_at") <= F.col("landed_at"))
+    ).drop("landed_at")
+    expected = landing.land_resources(
+        bundles.filter_resources(bundles.explode_entries(bundles.without_failed_batches(bundles.parse_bundles(batch_files))))
+    )
+    actual = landing.landed_view(src.read_input(spark, source_dir, src.LANDED_OBJECTS)).join(
+        checked.select("batch_name"), "batch_name", "left_semi"
+    )
+    return diagnostics.landing_zone_reconcile(expected, actual)
+
+
+# ---- ingest and warehouse runs -------------------------------------------------
+
+def _fresh_store(spark: SparkSession, name: str) -> ingest_plan.Store:
+    configure(spark)
+    return ingest_plan.Store(spark, new_work_dir(spark, name))
+
+
+def _resumed_store(spark: SparkSession, source_dir: str, name: str) -> ingest_plan.Store:
+    """A store holding the snapshot's landing zone and ledger."""
+    store = _fresh_store(spark, name)
+    store.seed_landing(src.read_input(spark, source_dir, src.LANDED_OBJECTS))
+    store.ledger.create(src.read_input(spark, source_dir, src.BATCH_TRACKING))
+    return store
+
+
+def ingest_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fresh gated ingest of every batch: land, load, mark."""
+    files, listing = _files(spark, source_dir)
+    store = _fresh_store(spark, "ingest")
+    report = ingest_plan.ingest(store, files, listing)
+    return report.select("batch_name", "landed", "loaded", "patient_rows", "condition_rows")
+
+
+def resume_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest resumed from the snapshot's landing zone and ledger."""
+    files, listing = _files(spark, source_dir)
+    store = _resumed_store(spark, source_dir, "resume")
+    return ingest_plan.ingest(store, files, listing)
+
+
+def reingest_single_batch(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+    """Resumed ingest of one named batch only.  Without a name, the first
+    batch folder in binary order is used."""
+    files, listing = _files(spark, source_dir)
+    if batch is None:
+        first = bundles.batch_directories(listing).agg(F.min("batch_name")).first()
+        batch = first[0] if first else ""
+    store = _resumed_store(spark, source_dir, "reingest")
+    return ingest_plan.ingest(store, files, listing, batch=batch)
+
+
+def load_landed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landed object of the snapshot into raw tables (ledger
+    ignored) and report objects, skips and rows per batch and kind."""
+    store = _fresh_store(spark, "load")
+    store.seed_landing(src.read_input(spark, source_dir, src.LANDED_OBJECTS))
+    batches = store.read_landing().select("batch_name").distinct()
+    ingest_plan.load_stage(store, batches)
+    view = landing.landed_view(store.read_landing().drop("resource_id"))
+    return view.groupBy("batch_name", "kind").agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.count(F.when(~F.col("readable"), F.lit(1))).alias("skipped"),
+        F.count(F.when(F.col("readable"), F.lit(1))).alias("rows"),
+    )
+
+
+def _built_store(spark: SparkSession, source_dir: str, as_of: str | None, name: str):
+    files, listing = _files(spark, source_dir)
+    store = _fresh_store(spark, name)
+    concept_path = store.model_path("concept")
+    warehouse.write_table(src.read_input(spark, source_dir, src.CONCEPT_SEED), concept_path)
+    ingest_plan.ingest(store, files, listing)
+    paths = warehouse.transform(store, spark.read.parquet(concept_path), as_of)
+    return store, paths
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> DataFrame:
+    """Full refresh: vocabulary, ingest of every batch, the ten models written;
+    rows per written table."""
+    store, paths = _built_store(spark, source_dir, as_of, "warehouse")
+    tables = {t: store.raw_path(t) for t in raw.RAW_TABLES.values()}
+    tables.update(paths)
+    return warehouse.table_counts(spark, tables)
+
+
+def transform_models(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> DataFrame:
+    """The scheduled model run: the ten tables rebuilt from the raw tables in
+    dependency order; rows per table."""
+    store, paths = _built_store(spark, source_dir, as_of, "transform")
+    return warehouse.table_counts(spark, paths)
+
+
+def publish_tables(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> DataFrame:
+    """Copy the ten modelled tables to a warehouse target; rows written per table."""
+    store, paths = _built_store(spark, source_dir, as_of, "publish")
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    return warehouse.publish_tables(tables, f"{store.root}/published")
+
+
+def incremental_build(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> DataFrame:
+    """Stored keyed models built from the batches the ledger marks loaded, then
+    an insert-only run over every batch; per model the stored, inserted and
+    total row counts."""
+    configure(spark)
+    files, listing = _files(spark, source_dir)
+    work = new_work_dir(spark, "incremental")
+    concept = src.read_input(spark, source_dir, src.CONCEPT_SEED)
+    loaded = src.read_input(spark, source_dir, src.BATCH_TRACKING).filter(F.col("loaded")).select("batch_name")
+
+    def inputs_for(entries: DataFrame, name: str) -> dict[str, DataFrame]:
+        objects = materialize(spark, landing.land_resources(entries), name)
+        cols = raw.raw_columns(objects)
+        out = {raw.RAW_TABLES[k]: raw.raw_table(objects, k, cols[k]) for k in raw.KINDS}
+        out["concept"] = concept
+        return out
+
+    all_entries = bundles.kept_entries(files, listing)
+    before = inputs_for(all_entries.join(loaded, "batch_name", "left_semi"), "incremental-before")
+    paths = {name: f"{work}/{name}" for name in warehouse.MODEL_KEYS}
+    stored = {}
+    for name in warehouse.MODEL_ORDER:
+        if name in warehouse.MODEL_KEYS:
+            warehouse.write_table(warehouse.build_model(name, before, as_of), paths[name])
+            before[name] = spark.read.parquet(paths[name])
+            stored[name] = before[name]
+    stored_counts = {name: stored[name].count() for name in stored}
+    after = inputs_for(all_entries, "incremental-after")
+    added = warehouse.incremental_update(stored, after, as_of, paths)
+    out = None
+    for name, (added_path, _) in added.items():
+        part = spark.read.parquet(added_path).agg(F.count(F.lit(1)).alias("inserted_rows")).select(
+            F.lit(name).alias("model"),
+            F.lit(stored_counts[name]).cast("long").alias("stored_rows"),
+            F.col("inserted_rows").cast("long"),
+            (F.lit(stored_counts[name]) + F.col("inserted_rows")).cast("long").alias("total_rows"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

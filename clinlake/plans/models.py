@@ -65,13 +65,15 @@ def stg_patients(raw_patients: DataFrame) -> DataFrame:
     )
 
 
-def stg_conditions(raw_conditions: DataFrame) -> DataFrame:
+def stg_conditions(raw_conditions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One renamed, typed row per raw condition: timestamps in local
-    wall-clock time, references without ``urn:uuid:``."""
+    wall-clock time, references without ``urn:uuid:``.  ``keep`` columns of
+    the raw table (such as ``batch_name``) are carried along in front."""
     def r(name: str, to: str) -> Column:
         return raw_column(raw_conditions, name, to)
 
     return raw_conditions.select(
+        *keep,
         r("resourceType", "string").alias("resource_type"),
         r("id", "string").alias("id"),
         parse_local_timestamp(r("onsetDateTime", "string")).alias("onset_date_time"),
@@ -104,7 +106,8 @@ STATUS_FROM_CODE = "code_coding"
 STATUS_FROM_CLINICAL_STATUS = "clinical_status_coding"
 
 
-def omop_condition_occurrence(stg: DataFrame, status_from: str = STATUS_FROM_CODE) -> DataFrame:
+def omop_condition_occurrence(stg: DataFrame, status_from: str = STATUS_FROM_CODE,
+                              keep: tuple[str, ...] = ()) -> DataFrame:
     """Condition occurrences.  Onset is the start and abatement the end, each
     split into a date and a time-of-day text; the type concept is 32840; the
     concept id is NULL; the source value is the first diagnosis code.
@@ -118,6 +121,7 @@ def omop_condition_occurrence(stg: DataFrame, status_from: str = STATUS_FROM_COD
     end_date, end_time = split_timestamp("abatement_date_time")
     source_value = first_code("code_coding")
     return stg.select(
+        *keep,
         F.col("id").alias("condition_occurrence_id"),
         F.col("subject_reference").alias("person_id"),
         F.lit(None).cast("int").alias("condition_concept_id"),

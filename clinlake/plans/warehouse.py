@@ -7,6 +7,7 @@ decide which of them to materialise and where.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinlake.plans import marts, models
 
@@ -67,3 +68,108 @@ def model_tables(raw_patients: DataFrame, raw_conditions: DataFrame, concept: Da
     for name in MODEL_ORDER:
         tables[name] = build_model(name, tables, as_of)
     return tables
+
+
+# ---- materialised runs -----------------------------------------------------
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace a stored table with a model's result."""
+    df.write.mode("overwrite").format(fmt).save(path)
+
+
+def table_counts(spark, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:
+    """One row per stored table: ``table_name`` and its row count, read from
+    the stored data."""
+    out = None
+    for name, path in paths.items():
+        reader = spark.read.format(fmt)
+        if fmt == "parquet":
+            reader = reader.option("mergeSchema", "true")
+        part = reader.load(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.col("rows").cast("long")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def transform(store, concept: DataFrame, as_of: str | None, models: tuple[str, ...] = MODEL_ORDER) -> dict[str, str]:
+    """Rebuild the models in dependency order, each read from the stored
+    tables written before it.  A raw table that no batch has created yet
+    reads as an empty table, so its staging model is empty, not an error.
+    Returns the stored path of each model."""
+    spark = store.spark
+    inputs: dict[str, DataFrame] = {"concept": concept}
+    for table in ("raw_patients", "raw_conditions"):
+        t = store.read_raw(table)
+        inputs[table] = t if t is not None else spark.createDataFrame([], "batch_name string")
+    paths = {}
+    for name in models:
+        path = store.model_path(name)
+        write_table(build_model(name, inputs, as_of), path)
+        inputs[name] = spark.read.parquet(path)
+        paths[name] = path
+    return paths
+
+
+def publishable(df: DataFrame) -> DataFrame:
+    """A table with its VARIANT columns as JSON text, for targets without a
+    JSON type."""
+    from pyspark.sql import types as T
+
+    return df.select(
+        *[
+            F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.VariantType) else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
+
+
+def publish_tables(tables: dict[str, DataFrame], target: str, fmt: str = "parquet",
+                   jdbc_options: dict[str, str] | None = None) -> DataFrame:
+    """Copy tables to a warehouse target, replacing each whole with all its rows
+    and columns; the target schema follows the data.  ``fmt='jdbc'`` writes
+    ``<target>`` tables through JDBC with ``jdbc_options`` (url, driver...).
+    Returns rows written per table, counted from the target."""
+    spark = next(iter(tables.values())).sparkSession
+    out = None
+    for name, df in tables.items():
+        data = publishable(df)
+        if fmt == "jdbc":
+            opts = dict(jdbc_options or {})
+            data.write.mode("overwrite").format("jdbc").options(**opts).option("dbtable", name).option("truncate", "false").save()
+            back = spark.read.format("jdbc").options(**opts).option("dbtable", name).load()
+        else:
+            path = f"{target.rstrip('/')}/{name}"
+            data.write.mode("overwrite").format(fmt).save(path)
+            back = spark.read.format(fmt).load(path)
+        part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), F.col("rows").cast("long"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def incremental_update(stored: dict[str, DataFrame], fresh_inputs: dict[str, DataFrame], as_of: str | None,
+                       paths: dict[str, str]) -> dict[str, tuple[str, str]]:
+    """Insert-only maintenance of the keyed models.
+
+    For each keyed model in dependency order: compute it from its updated
+    inputs, keep the rows whose key the stored table lacks (NULL keys and
+    keys repeated among the new rows all pass) and append them to the stored
+    table.  Stored rows are never updated or deleted.  Returns, per model,
+    the paths of the appended rows and of the whole table."""
+    from clinlake.operators.relational import new_rows
+
+    spark = next(iter(stored.values())).sparkSession
+    inputs = dict(fresh_inputs)
+    out = {}
+    for name in MODEL_ORDER:
+        if name not in MODEL_KEYS:
+            continue
+        computed = build_model(name, inputs, as_of)
+        inserted = new_rows(computed, stored[name], MODEL_KEYS[name])
+        added_path = paths[name] + "_inserted"
+        inserted.write.mode("overwrite").parquet(added_path)
+        added = spark.read.parquet(added_path)
+        added.write.mode("append").parquet(paths[name])
+        inputs[name] = spark.read.parquet(paths[name])
+        out[name] = (added_path, paths[name])
+    return out
