@@ -16,7 +16,11 @@ from clinlake.functions.dates import calendar_age
 from clinlake.operators.aggregates import top_k_per_group
 from clinlake.operators.relational import attach_person
 
-CODE = F.col("condition_source_value").alias("snomed_code")
+
+
+def _code():
+    """The diagnosis code column under its report name."""
+    return F.col("condition_source_value").alias("snomed_code")
 
 
 def gender_distribution(persons: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def gender_distribution(persons: DataFrame) -> DataFrame:
 def condition_prevalence_by_batch(conditions: DataFrame) -> DataFrame:
     """Patients and occurrences per provider batch and code (conditions carry
     ``batch_name``); no vocabulary join."""
-    return conditions.groupBy("batch_name", CODE).agg(
+    return conditions.groupBy("batch_name", _code()).agg(
         F.count_distinct("person_id").alias("patient_count"), F.count(F.lit(1)).alias("total_occurrences")
     )
 
@@ -39,14 +43,14 @@ def condition_prevalence_by_age(conditions: DataFrame, persons: DataFrame) -> Da
     with the id joins, so a person in two batches doubles the rows."""
     joined = attach_person(conditions, persons, ("year_of_birth",))
     age = (F.year("condition_start_date") - F.col("year_of_birth")).cast("int")
-    return joined.groupBy(age.alias("age_at_onset"), CODE).agg(
+    return joined.groupBy(age.alias("age_at_onset"), _code()).agg(
         F.count_distinct("person_id").alias("patient_count"), F.count(F.lit(1)).alias("total_occurrences")
     )
 
 
 def condition_counts_by_onset_year(conditions: DataFrame) -> DataFrame:
     """Occurrences and patients per onset year and code, as a yearly trend."""
-    out = conditions.groupBy(F.year("condition_start_date").cast("int").alias("onset_year"), CODE).agg(
+    out = conditions.groupBy(F.year("condition_start_date").cast("int").alias("onset_year"), _code()).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("person_id").alias("patients")
     )
     return out.orderBy(F.col("onset_year").asc_nulls_last(), F.col("occurrences").desc(), F.col("snomed_code").asc_nulls_last())
@@ -73,7 +77,7 @@ def condition_duration_stats(conditions: DataFrame) -> DataFrame:
     days, and how many end before they start."""
     ended = conditions.filter(F.col("condition_start_date").isNotNull() & F.col("condition_end_date").isNotNull())
     days = F.datediff("condition_end_date", "condition_start_date")
-    return ended.groupBy(CODE).agg(
+    return ended.groupBy(_code()).agg(
         F.count(F.lit(1)).alias("ended"),
         F.avg(days).cast("double").alias("mean_days"),
         F.max(days).cast("int").alias("max_days"),
@@ -88,7 +92,7 @@ def active_conditions_as_of(conditions: DataFrame, as_of: str) -> DataFrame:
     open_ = (F.col("condition_start_date") <= day) & (
         F.col("condition_end_date").isNull() | (F.col("condition_end_date") > day)
     )
-    return conditions.filter(open_).groupBy(CODE).agg(
+    return conditions.filter(open_).groupBy(_code()).agg(
         F.count(F.lit(1)).alias("active_occurrences"), F.count_distinct("person_id").alias("active_patients")
     )
 
@@ -100,7 +104,7 @@ def top_conditions_per_age(conditions: DataFrame, persons: DataFrame, as_of: str
     joined = attach_person(conditions, persons, ("year_of_birth",), how="inner")
     age = calendar_age("year_of_birth", as_of)
     counts = (
-        joined.select(age.alias("age"), CODE)
+        joined.select(age.alias("age"), _code())
         .filter(F.col("age").isNotNull() & F.col("snomed_code").isNotNull())
         .groupBy("age", "snomed_code")
         .agg(F.count(F.lit(1)).alias("occurrences"))
@@ -134,7 +138,7 @@ def unmapped_condition_codes(conditions: DataFrame, concepts: DataFrame) -> Data
     unmatched = conditions.filter(F.col("condition_source_value").isNotNull()).join(
         codes, F.col("condition_source_value") == F.col("_code"), "left_anti"
     )
-    out = unmatched.groupBy(CODE).agg(
+    out = unmatched.groupBy(_code()).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("person_id").alias("patients")
     )
     return out.orderBy(F.col("occurrences").desc(), F.col("snomed_code"))
@@ -165,7 +169,7 @@ AGE_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 def approx_patients_per_code(conditions: DataFrame) -> DataFrame:
     """Exact occurrences and estimated distinct patients per code."""
-    return conditions.groupBy(CODE).agg(
+    return conditions.groupBy(_code()).agg(
         F.count(F.lit(1)).alias("total_occurrences"),
         F.approx_count_distinct("person_id", APPROX_RSD).cast("double").alias("patients_estimate"),
     )

@@ -11,8 +11,9 @@ independent statements of the same rules.  Report dates are pinned to
 from __future__ import annotations
 
 # Files of batch folders, the per-file JSON check, kept entries and the
-# landing winner per (batch, kind, id).
-_LANDING_CTES = r"""
+# landing winner per (batch, kind, id).  ``{file_filter}`` restricts the
+# files (for instance to those written before a batch was landed).
+_LANDING_TEMPLATE = r"""
 WITH dirs AS (
     SELECT DISTINCT entry_name AS batch_name FROM root_listing WHERE is_dir
 ),
@@ -25,6 +26,7 @@ batch_files AS (
     FROM bundle_files f
     WHERE regexp_matches(f.path, '^[^/]*/[^/]+$')
       AND regexp_extract(f.path, '^([^/]*)/([^/]+)$', 1) IN (SELECT batch_name FROM dirs)
+      AND {file_filter}
 ),
 bad_batches AS (
     SELECT DISTINCT batch_name FROM batch_files WHERE NOT is_document
@@ -69,6 +71,8 @@ landed AS (
 )
 """
 
+_LANDING_CTES = _LANDING_TEMPLATE.replace("{file_filter}", "TRUE")
+
 # Staging and OMOP rows computed straight from the landed JSON.
 _MODEL_CTES = _LANDING_CTES + r"""
 , stg_patients AS (
@@ -89,7 +93,7 @@ _MODEL_CTES = _LANDING_CTES + r"""
     FROM landed WHERE kind = 'patient'
 ),
 condition_text AS (
-    SELECT resource,
+    SELECT resource, batch_name,
            json_extract_string(resource, '$.onsetDateTime') AS onset_text,
            json_extract_string(resource, '$.recordedDate') AS recorded_text,
            json_extract_string(resource, '$.abatementDateTime') AS abatement_text
@@ -109,7 +113,8 @@ stg_conditions AS (
            replace(json_extract_string(resource, '$.subject.reference'), 'urn:uuid:', '') AS subject_reference,
            replace(json_extract_string(resource, '$.encounter.reference'), 'urn:uuid:', '') AS encounter_reference,
            CASE WHEN regexp_matches(abatement_text, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$')
-                THEN TRY_CAST(replace(regexp_extract(abatement_text, '^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?)', 1), 'T', ' ') AS TIMESTAMP) END AS abatement_date_time
+                THEN TRY_CAST(replace(regexp_extract(abatement_text, '^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?)', 1), 'T', ' ') AS TIMESTAMP) END AS abatement_date_time,
+           batch_name
     FROM condition_text
 ),
 omop_person AS (
@@ -135,7 +140,8 @@ omop_condition_occurrence AS (
                 WHEN 'resolved' THEN 37109701 ELSE 0 END AS INTEGER) AS condition_status_concept_id,
            json_extract_string(code_coding, '$[0].code') AS condition_source_value,
            CAST(CASE json_extract_string(clinical_status_coding, '$[0].code') WHEN 'active' THEN 9181
-                WHEN 'resolved' THEN 37109701 ELSE 0 END AS INTEGER) AS clinical_status_concept_id
+                WHEN 'resolved' THEN 37109701 ELSE 0 END AS INTEGER) AS clinical_status_concept_id,
+           batch_name
     FROM stg_conditions
 ),
 omop_concept AS (
@@ -168,17 +174,18 @@ LAND_RESOURCES = _LANDING_CTES + "SELECT object_key, batch_name, kind, resource_
 
 STG_PATIENTS = _MODEL_CTES + "SELECT * FROM stg_patients"
 
-STG_CONDITIONS = _MODEL_CTES + "SELECT * FROM stg_conditions"
+STG_CONDITIONS = _MODEL_CTES + "SELECT * EXCLUDE (batch_name) FROM stg_conditions"
 
 OMOP_PERSON = _MODEL_CTES + "SELECT * FROM omop_person"
 
 OMOP_CONDITION_OCCURRENCE = _MODEL_CTES + """
-SELECT * EXCLUDE (clinical_status_concept_id) FROM omop_condition_occurrence
+SELECT * EXCLUDE (clinical_status_concept_id, batch_name) FROM omop_condition_occurrence
 """
 
 OMOP_CONDITION_OCCURRENCE_CLINICAL_STATUS = _MODEL_CTES + """
-SELECT * EXCLUDE (condition_status_concept_id, clinical_status_concept_id),
-       clinical_status_concept_id AS condition_status_concept_id
+SELECT condition_occurrence_id, person_id, condition_concept_id, condition_start_date, condition_start_date_time,
+       condition_end_date, condition_end_date_time, condition_type_concept_id,
+       clinical_status_concept_id AS condition_status_concept_id, condition_source_value
 FROM omop_condition_occurrence
 """
 
@@ -226,3 +233,348 @@ MART_PATIENT_AGE_DISTRIBUTION = _MODEL_CTES + """
 SELECT CAST(2026 - year_of_birth AS INTEGER) AS age, count(*) AS patient_count
 FROM omop_person GROUP BY 1
 """
+
+READ_LANDED = r"""
+SELECT object_key,
+       regexp_extract(object_key, '^(.*)/([^/]*)/([^/]*)$', 1) AS batch_name,
+       regexp_extract(object_key, '^(.*)/([^/]*)/([^/]*)$', 2) AS kind,
+       coalesce(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false) AS readable,
+       CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN json_extract_string(TRY_CAST(body AS JSON), '$.resourceType') END AS resource_type,
+       CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN json_extract_string(TRY_CAST(body AS JSON), '$.id') END AS resource_id
+FROM landed_objects
+"""
+
+GENDER_DISTRIBUTION = _MODEL_CTES + """
+SELECT gender_source_value, max(gender_concept_id) AS gender_concept_id, count(*) AS persons
+FROM omop_person GROUP BY 1
+"""
+
+CONDITION_PREVALENCE_BY_BATCH = _MODEL_CTES + """
+SELECT batch_name, condition_source_value AS snomed_code,
+       count(DISTINCT person_id) AS patient_count, count(*) AS total_occurrences
+FROM omop_condition_occurrence GROUP BY 1, 2
+"""
+
+CONDITION_PREVALENCE_BY_AGE = _MODEL_CTES + """
+SELECT CAST(year(o.condition_start_date) - p.year_of_birth AS INTEGER) AS age_at_onset,
+       o.condition_source_value AS snomed_code,
+       count(DISTINCT o.person_id) AS patient_count, count(*) AS total_occurrences
+FROM omop_condition_occurrence o LEFT JOIN omop_person p ON p.person_id = o.person_id
+GROUP BY 1, 2
+"""
+
+CONDITION_COUNTS_BY_ONSET_YEAR = _MODEL_CTES + """
+SELECT CAST(year(condition_start_date) AS INTEGER) AS onset_year, condition_source_value AS snomed_code,
+       count(*) AS occurrences, count(DISTINCT person_id) AS patients
+FROM omop_condition_occurrence GROUP BY 1, 2
+"""
+
+PATIENT_CONDITION_PROFILE = _MODEL_CTES + """
+SELECT person_id, count(*) AS occurrences, count(DISTINCT condition_source_value) AS distinct_codes,
+       min(condition_start_date) AS first_onset, max(condition_start_date) AS last_onset,
+       count(condition_end_date) AS ended
+FROM omop_condition_occurrence WHERE person_id IS NOT NULL GROUP BY 1
+"""
+
+CONDITION_DURATION_STATS = _MODEL_CTES + """
+SELECT condition_source_value AS snomed_code, count(*) AS ended,
+       avg(condition_end_date - condition_start_date) AS mean_days,
+       CAST(max(condition_end_date - condition_start_date) AS INTEGER) AS max_days,
+       count(*) FILTER (WHERE condition_end_date - condition_start_date < 0) AS negative
+FROM omop_condition_occurrence
+WHERE condition_start_date IS NOT NULL AND condition_end_date IS NOT NULL
+GROUP BY 1
+"""
+
+ACTIVE_CONDITIONS_AS_OF = _MODEL_CTES + """
+SELECT condition_source_value AS snomed_code, count(*) AS active_occurrences,
+       count(DISTINCT person_id) AS active_patients
+FROM omop_condition_occurrence
+WHERE condition_start_date <= DATE '2026-01-01'
+  AND (condition_end_date IS NULL OR condition_end_date > DATE '2026-01-01')
+GROUP BY 1
+"""
+
+TOP_CONDITIONS_PER_AGE = _MODEL_CTES + """
+, counted AS (
+    SELECT CAST(2026 - p.year_of_birth AS INTEGER) AS age, o.condition_source_value AS snomed_code, count(*) AS occurrences
+    FROM omop_condition_occurrence o JOIN omop_person p ON p.person_id = o.person_id
+    WHERE p.year_of_birth IS NOT NULL AND o.condition_source_value IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT age, CAST(rank AS INTEGER) AS rank, snomed_code, occurrences FROM (
+    SELECT *, row_number() OVER (PARTITION BY age ORDER BY occurrences DESC, snomed_code) AS rank FROM counted
+) WHERE rank <= 5
+"""
+
+CONDITION_RECORDING_LAG = _MODEL_CTES + """
+SELECT CAST(CAST(recorded_date AS DATE) - CAST(onset_date_time AS DATE) AS INTEGER) AS lag_days, count(*) AS conditions
+FROM stg_conditions WHERE onset_date_time IS NOT NULL AND recorded_date IS NOT NULL GROUP BY 1
+"""
+
+STATUS_SOURCE_COMPARISON = _MODEL_CTES + """
+SELECT condition_status_concept_id AS code_status, clinical_status_concept_id AS clinical_status, count(*) AS conditions
+FROM omop_condition_occurrence GROUP BY 1, 2
+"""
+
+UNMAPPED_CONDITION_CODES = _MODEL_CTES + """
+SELECT condition_source_value AS snomed_code, count(*) AS occurrences, count(DISTINCT person_id) AS patients
+FROM omop_condition_occurrence
+WHERE condition_source_value IS NOT NULL
+  AND condition_source_value NOT IN (SELECT concept_code FROM omop_concept WHERE concept_code IS NOT NULL)
+GROUP BY 1
+"""
+
+CONCEPT_CODE_COLLISIONS = _MODEL_CTES + """
+SELECT concept_code, count(*) AS rows, count(DISTINCT concept_id) AS concepts, count(DISTINCT concept_name) AS names,
+       list_sort(list_distinct(list(vocabulary_id))) AS vocabularies
+FROM omop_concept GROUP BY 1 HAVING count(*) >= 2
+"""
+
+APPROX_PATIENTS_PER_CODE_EXACT = _MODEL_CTES + """
+SELECT condition_source_value AS snomed_code, count(*) AS total_occurrences,
+       CAST(count(DISTINCT person_id) AS DOUBLE) AS patients_estimate
+FROM omop_condition_occurrence GROUP BY 1
+"""
+
+CROSS_BATCH_PATIENTS = _LANDING_CTES + """
+SELECT resource_id, count(DISTINCT batch_name) AS batches, list_sort(list_distinct(list(batch_name))) AS batch_names,
+       count(DISTINCT CAST(resource AS VARCHAR)) = 1 AS same_content
+FROM landed WHERE kind = 'patient' GROUP BY 1 HAVING count(DISTINCT batch_name) >= 2
+"""
+
+BATCH_LOAD_SUMMARY = _LANDING_CTES + """
+, patient_ids AS (SELECT DISTINCT resource_id FROM landed WHERE kind = 'patient'),
+conditions AS (
+    SELECT batch_name, replace(json_extract_string(resource, '$.subject.reference'), 'urn:uuid:', '') AS subject
+    FROM landed WHERE kind = 'condition'
+),
+file_counts AS (
+    SELECT batch_name, count(*) AS files, count(*) FILTER (WHERE NOT is_document) AS bad_files,
+           min(modified_at) AS first_modified, max(modified_at) AS last_modified
+    FROM batch_files GROUP BY 1
+),
+landed_counts AS (
+    SELECT batch_name, count(*) FILTER (WHERE kind = 'patient') AS patients,
+           count(*) FILTER (WHERE kind = 'condition') AS conditions
+    FROM landed GROUP BY 1
+),
+orphans AS (
+    SELECT batch_name, count(*) AS orphan_conditions FROM conditions
+    WHERE subject IS NULL OR subject NOT IN (SELECT resource_id FROM patient_ids)
+    GROUP BY 1
+)
+SELECT d.batch_name, coalesce(f.files, 0) AS files, coalesce(f.bad_files, 0) AS bad_files,
+       coalesce(l.patients, 0) AS patients, coalesce(l.conditions, 0) AS conditions,
+       coalesce(o.orphan_conditions, 0) AS orphan_conditions, f.first_modified, f.last_modified
+FROM dirs d LEFT JOIN file_counts f USING (batch_name) LEFT JOIN landed_counts l USING (batch_name)
+LEFT JOIN orphans o USING (batch_name)
+"""
+
+UNPARSEABLE_DATES = _LANDING_CTES + r"""
+, checked AS (
+    SELECT object_key, batch_name, 'birthDate' AS field, json_extract(resource, '$.birthDate') AS v, false AS with_time
+    FROM landed WHERE kind = 'patient'
+    UNION ALL
+    SELECT object_key, batch_name, f.field, json_extract(resource, '$.' || f.field), true
+    FROM landed, (VALUES ('onsetDateTime'), ('recordedDate'), ('abatementDateTime')) f(field)
+    WHERE kind = 'condition'
+)
+SELECT object_key, batch_name, field,
+       CASE WHEN json_type(v) = 'VARCHAR' THEN json_extract_string(v, '$') ELSE CAST(v AS VARCHAR) END AS value
+FROM checked
+WHERE v IS NOT NULL AND json_type(v) <> 'NULL'
+  AND NOT coalesce(
+      json_type(v) = 'VARCHAR' AND CASE WHEN with_time
+          THEN regexp_matches(json_extract_string(v, '$'), '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$')
+               AND TRY_CAST(replace(regexp_extract(json_extract_string(v, '$'), '^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?)', 1), 'T', ' ') AS TIMESTAMP) IS NOT NULL
+          ELSE regexp_matches(json_extract_string(v, '$'), '^\d{4}-\d{2}-\d{2}$')
+               AND try_strptime(json_extract_string(v, '$'), '%Y-%m-%d') IS NOT NULL END, false)
+"""
+
+TIMEZONE_SHIFTED_ONSETS = _LANDING_CTES + r"""
+, onsets AS (
+    SELECT object_key, json_extract_string(resource, '$.onsetDateTime') AS onset_text
+    FROM landed WHERE kind = 'condition' AND json_type(resource, '$.onsetDateTime') = 'VARCHAR'
+),
+shifted AS (
+    SELECT object_key, onset_text,
+           TRY_CAST(replace(regexp_extract(onset_text, '^(.*)([+-]\d{2}:\d{2})$', 1), 'T', ' ') AS TIMESTAMP) AS local_ts,
+           (CASE WHEN substr(regexp_extract(onset_text, '([+-]\d{2}:\d{2})$', 1), 1, 1) = '-' THEN -1 ELSE 1 END)
+             * (CAST(substr(regexp_extract(onset_text, '([+-]\d{2}:\d{2})$', 1), 2, 2) AS INTEGER) * 60
+                + CAST(substr(regexp_extract(onset_text, '([+-]\d{2}:\d{2})$', 1), 5, 2) AS INTEGER)) AS offset_minutes
+    FROM onsets
+    WHERE regexp_matches(onset_text, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}$')
+      AND NOT suffix(onset_text, '+00:00')
+)
+SELECT object_key, onset_text, CAST(local_ts AS DATE) AS local_date,
+       CAST(local_ts - offset_minutes * INTERVAL 1 MINUTE AS DATE) AS utc_date
+FROM shifted
+WHERE local_ts IS NOT NULL AND CAST(local_ts AS DATE) <> CAST(local_ts - offset_minutes * INTERVAL 1 MINUTE AS DATE)
+"""
+
+RESOURCE_TYPE_PROFILE = _LANDING_CTES + """
+, typed AS (
+    SELECT batch_name, json_extract_string(resource, '$.resourceType') AS resource_type,
+           resource IS NOT NULL AND json_type(resource, '$.id') = 'VARCHAR'
+             AND json_extract_string(resource, '$.id') <> '' AS with_id,
+           json_extract_string(resource, '$.id') AS rid
+    FROM resources
+)
+SELECT batch_name, resource_type, count(*) AS entries, count(*) FILTER (WHERE with_id) AS with_id,
+       count(*) FILTER (WHERE with_id AND resource_type IN ('Patient', 'Condition')) AS kept,
+       count(DISTINCT rid) FILTER (WHERE with_id) AS distinct_ids
+FROM typed GROUP BY 1, 2
+"""
+
+DUPLICATE_RESOURCES_IN_BATCH = _LANDING_CTES + """
+SELECT batch_name, lower(resource_type) AS kind, resource_id, count(*) AS copies, count(DISTINCT path) AS files,
+       count(DISTINCT CAST(resource AS VARCHAR)) > 1 AS differing, min(path) AS winner_path
+FROM kept GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""
+
+LATE_FILES = _LANDING_CTES + """
+SELECT b.path, b.batch_name, b.modified_at, t.landed_at, t.loaded
+FROM batch_files b JOIN batch_tracking t ON t.batch_name = b.batch_name
+WHERE t.landed AND t.landed_at IS NOT NULL AND b.modified_at > t.landed_at
+"""
+
+BATCH_LEDGER = """
+WITH dirs AS (SELECT DISTINCT entry_name AS batch_name FROM root_listing WHERE is_dir)
+SELECT coalesce(d.batch_name, t.batch_name) AS batch_name, coalesce(t.landed, false) AS landed, t.landed_at,
+       coalesce(t.loaded, false) AS loaded, t.loaded_at, d.batch_name IS NOT NULL AS in_root
+FROM dirs d FULL OUTER JOIN batch_tracking t ON t.batch_name = d.batch_name
+"""
+
+PENDING_BATCHES = """
+WITH dirs AS (SELECT DISTINCT entry_name AS batch_name FROM root_listing WHERE is_dir)
+SELECT d.batch_name, s.stage
+FROM dirs d CROSS JOIN (VALUES ('landed'), ('loaded')) s(stage)
+LEFT JOIN batch_tracking t ON t.batch_name = d.batch_name
+WHERE NOT coalesce(CASE s.stage WHEN 'landed' THEN t.landed ELSE t.loaded END, false)
+"""
+
+MARK_BATCHES = """
+WITH dirs AS (SELECT DISTINCT entry_name AS batch_name FROM root_listing WHERE is_dir)
+SELECT coalesce(d.batch_name, t.batch_name) AS batch_name,
+       CASE WHEN d.batch_name IS NOT NULL THEN true ELSE coalesce(t.landed, false) END AS landed,
+       CASE WHEN d.batch_name IS NOT NULL THEN TIMESTAMP '2027-01-01 00:00:00' ELSE t.landed_at END AS landed_at,
+       coalesce(t.loaded, false) AS loaded, t.loaded_at
+FROM dirs d FULL OUTER JOIN batch_tracking t ON t.batch_name = d.batch_name
+"""
+
+QUALITY_REPORT = _MODEL_CTES + """
+SELECT 'stg_patients' AS model, 'id' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE id IS NULL) AS failures FROM stg_patients
+UNION ALL SELECT 'stg_patients', 'name', 'not_null', count(*) FILTER (WHERE name IS NULL) FROM stg_patients
+UNION ALL SELECT 'stg_patients', 'gender', 'not_null', count(*) FILTER (WHERE gender IS NULL) FROM stg_patients
+UNION ALL SELECT 'stg_patients', 'birth_date', 'not_null', count(*) FILTER (WHERE birth_date IS NULL) FROM stg_patients
+UNION ALL SELECT 'stg_conditions', 'id', 'not_null', count(*) FILTER (WHERE id IS NULL) FROM stg_conditions
+UNION ALL SELECT 'omop_person', 'person_id', 'not_null', count(*) FILTER (WHERE person_id IS NULL) FROM omop_person
+UNION ALL SELECT 'omop_person', 'gender_concept_id', 'not_null', count(*) FILTER (WHERE gender_concept_id IS NULL) FROM omop_person
+UNION ALL SELECT 'omop_person', 'year_of_birth', 'not_null', count(*) FILTER (WHERE year_of_birth IS NULL) FROM omop_person
+UNION ALL SELECT 'omop_person', 'month_of_birth', 'not_null', count(*) FILTER (WHERE month_of_birth IS NULL) FROM omop_person
+UNION ALL SELECT 'omop_person', 'day_of_birth', 'not_null', count(*) FILTER (WHERE day_of_birth IS NULL) FROM omop_person
+UNION ALL SELECT 'omop_person', 'birth_date', 'not_null', count(*) FILTER (WHERE birth_date IS NULL) FROM omop_person
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_occurrence_id', 'not_null', count(*) FILTER (WHERE condition_occurrence_id IS NULL) FROM omop_condition_occurrence
+UNION ALL SELECT 'omop_condition_occurrence', 'person_id', 'not_null', count(*) FILTER (WHERE person_id IS NULL) FROM omop_condition_occurrence
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_concept_id', 'not_null', count(*) FILTER (WHERE condition_concept_id IS NULL) FROM omop_condition_occurrence
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_start_date', 'not_null', count(*) FILTER (WHERE condition_start_date IS NULL) FROM omop_condition_occurrence
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_type_concept_id', 'not_null', count(*) FILTER (WHERE condition_type_concept_id IS NULL) FROM omop_condition_occurrence
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_status_concept_id', 'not_null', count(*) FILTER (WHERE condition_status_concept_id IS NULL) FROM omop_condition_occurrence
+UNION ALL SELECT 'omop_concept', 'concept_id', 'not_null', count(*) FILTER (WHERE concept_id IS NULL) FROM omop_concept
+UNION ALL SELECT 'omop_person', 'person_id', 'unique', count(*) FROM (SELECT person_id FROM omop_person WHERE person_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_occurrence_id', 'unique', count(*) FROM (SELECT condition_occurrence_id FROM omop_condition_occurrence WHERE condition_occurrence_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'omop_concept', 'concept_id', 'unique', count(*) FROM (SELECT concept_id FROM omop_concept WHERE concept_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'omop_person', 'gender_concept_id', 'accepted_values', count(DISTINCT gender_concept_id) FROM omop_person WHERE gender_concept_id NOT IN (0, 8507, 8532)
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_status_concept_id', 'accepted_values', count(DISTINCT condition_status_concept_id) FROM omop_condition_occurrence WHERE condition_status_concept_id NOT IN (0, 9181, 37109701)
+UNION ALL SELECT 'omop_condition_occurrence', 'person_id', 'relationships', count(*) FROM omop_condition_occurrence WHERE person_id IS NOT NULL AND person_id NOT IN (SELECT person_id FROM omop_person WHERE person_id IS NOT NULL)
+"""
+
+CHECK_NOT_NULL = _MODEL_CTES + """
+SELECT 'stg_patients' AS model, 'id' AS column_name, id AS row_id FROM stg_patients WHERE id IS NULL
+UNION ALL SELECT 'stg_patients', 'name', id FROM stg_patients WHERE name IS NULL
+UNION ALL SELECT 'stg_patients', 'gender', id FROM stg_patients WHERE gender IS NULL
+UNION ALL SELECT 'stg_patients', 'birth_date', id FROM stg_patients WHERE birth_date IS NULL
+UNION ALL SELECT 'stg_conditions', 'id', id FROM stg_conditions WHERE id IS NULL
+UNION ALL SELECT 'omop_person', 'person_id', person_id FROM omop_person WHERE person_id IS NULL
+UNION ALL SELECT 'omop_person', 'gender_concept_id', person_id FROM omop_person WHERE gender_concept_id IS NULL
+UNION ALL SELECT 'omop_person', 'year_of_birth', person_id FROM omop_person WHERE year_of_birth IS NULL
+UNION ALL SELECT 'omop_person', 'month_of_birth', person_id FROM omop_person WHERE month_of_birth IS NULL
+UNION ALL SELECT 'omop_person', 'day_of_birth', person_id FROM omop_person WHERE day_of_birth IS NULL
+UNION ALL SELECT 'omop_person', 'birth_date', person_id FROM omop_person WHERE birth_date IS NULL
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_occurrence_id', condition_occurrence_id FROM omop_condition_occurrence WHERE condition_occurrence_id IS NULL
+UNION ALL SELECT 'omop_condition_occurrence', 'person_id', condition_occurrence_id FROM omop_condition_occurrence WHERE person_id IS NULL
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_concept_id', condition_occurrence_id FROM omop_condition_occurrence WHERE condition_concept_id IS NULL
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_start_date', condition_occurrence_id FROM omop_condition_occurrence WHERE condition_start_date IS NULL
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_type_concept_id', condition_occurrence_id FROM omop_condition_occurrence WHERE condition_type_concept_id IS NULL
+UNION ALL SELECT 'omop_condition_occurrence', 'condition_status_concept_id', condition_occurrence_id FROM omop_condition_occurrence WHERE condition_status_concept_id IS NULL
+UNION ALL SELECT 'omop_concept', 'concept_id', CAST(concept_id AS VARCHAR) FROM omop_concept WHERE concept_id IS NULL
+"""
+
+DUPLICATE_KEYS = _MODEL_CTES + """
+SELECT 'omop_person' AS model, person_id AS key_value, count(*) AS rows FROM omop_person WHERE person_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'omop_condition_occurrence', condition_occurrence_id, count(*) FROM omop_condition_occurrence WHERE condition_occurrence_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL SELECT 'omop_concept', CAST(concept_id AS VARCHAR), count(*) FROM omop_concept WHERE concept_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+UNACCEPTED_VALUES = _MODEL_CTES + """
+SELECT 'omop_person' AS model, 'gender_concept_id' AS column_name, gender_concept_id AS value, count(*) AS rows
+FROM omop_person WHERE gender_concept_id NOT IN (0, 8507, 8532) GROUP BY 3
+UNION ALL
+SELECT 'omop_condition_occurrence', 'condition_status_concept_id', condition_status_concept_id, count(*)
+FROM omop_condition_occurrence WHERE condition_status_concept_id NOT IN (0, 9181, 37109701) GROUP BY 3
+"""
+
+ORPHAN_CONDITIONS = _MODEL_CTES + """
+SELECT condition_occurrence_id, person_id FROM omop_condition_occurrence
+WHERE person_id IS NOT NULL AND person_id NOT IN (SELECT person_id FROM omop_person WHERE person_id IS NOT NULL)
+"""
+
+INGEST_BATCHES = _LANDING_CTES + """
+SELECT d.batch_name,
+       d.batch_name NOT IN (SELECT batch_name FROM bad_batches) AS landed,
+       d.batch_name NOT IN (SELECT batch_name FROM bad_batches) AS loaded,
+       (SELECT count(*) FROM landed l WHERE l.batch_name = d.batch_name AND l.kind = 'patient') AS patient_rows,
+       (SELECT count(*) FROM landed l WHERE l.batch_name = d.batch_name AND l.kind = 'condition') AS condition_rows
+FROM dirs d
+"""
+
+LOAD_LANDED = r"""
+WITH v AS (
+    SELECT regexp_extract(object_key, '^(.*)/([^/]*)/([^/]*)$', 1) AS batch_name,
+           regexp_extract(object_key, '^(.*)/([^/]*)/([^/]*)$', 2) AS kind,
+           coalesce(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false) AS readable
+    FROM landed_objects
+)
+SELECT batch_name, kind, count(*) AS objects, count(*) FILTER (WHERE NOT readable) AS skipped,
+       count(*) FILTER (WHERE readable) AS rows
+FROM v GROUP BY 1, 2
+"""
+
+LANDING_ZONE_RECONCILE = _LANDING_TEMPLATE.replace(
+    "{file_filter}",
+    "f.modified_at <= (SELECT t.landed_at FROM batch_tracking t WHERE t.landed AND "
+    "t.batch_name = regexp_extract(f.path, '^([^/]*)/([^/]+)$', 1))",
+) + r"""
+, checked AS (
+    SELECT t.batch_name FROM batch_tracking t JOIN dirs d USING (batch_name) WHERE t.landed
+),
+expected AS (
+    SELECT object_key, batch_name, CAST(resource AS VARCHAR) AS body FROM landed
+    WHERE batch_name IN (SELECT batch_name FROM checked)
+),
+actual AS (
+    SELECT object_key, regexp_extract(object_key, '^(.*)/([^/]*)/([^/]*)$', 1) AS batch_name,
+           coalesce(json_type(TRY_CAST(body AS JSON)) = 'OBJECT', false) AS readable,
+           CAST(json_extract(TRY_CAST(body AS JSON), '$') AS VARCHAR) AS body
+    FROM landed_objects
+    WHERE regexp_extract(object_key, '^(.*)/([^/]*)/([^/]*)$', 1) IN (SELECT batch_name FROM checked)
+)
+SELECT coalesce(e.object_key, a.object_key) AS object_key, coalesce(e.batch_name, a.batch_name) AS batch_name,
+       CASE WHEN a.object_key IS NULL THEN 'missing'
+            WHEN e.object_key IS NULL THEN 'unexpected'
+            WHEN NOT a.readable THEN 'unreadable'
+            ELSE 'different' END AS issue
+FROM expected e FULL OUTER JOIN actual a ON a.object_key = e.object_key
+WHERE a.object_key IS NULL OR e.object_key IS NULL OR NOT a.readable OR e.body <> a.body
+"""

@@ -24,6 +24,40 @@ CASES = {
     "mart_condition_by_gender": (jobs.mart_condition_by_gender, ref.MART_CONDITION_BY_GENDER),
     "mart_patient_demographics": (jobs.mart_patient_demographics, ref.MART_PATIENT_DEMOGRAPHICS),
     "mart_patient_age_distribution": (jobs.mart_patient_age_distribution, ref.MART_PATIENT_AGE_DISTRIBUTION),
+    "read_landed": (jobs.read_landed, ref.READ_LANDED),
+    "omop_condition_occurrence_clinical_status": (
+        jobs.omop_condition_occurrence_clinical_status, ref.OMOP_CONDITION_OCCURRENCE_CLINICAL_STATUS),
+    "mart_condition_prevalence_snomed": (jobs.mart_condition_prevalence_snomed, ref.MART_CONDITION_PREVALENCE_SNOMED),
+    "gender_distribution": (jobs.gender_distribution, ref.GENDER_DISTRIBUTION),
+    "condition_prevalence_by_batch": (jobs.condition_prevalence_by_batch, ref.CONDITION_PREVALENCE_BY_BATCH),
+    "condition_prevalence_by_age": (jobs.condition_prevalence_by_age, ref.CONDITION_PREVALENCE_BY_AGE),
+    "condition_counts_by_onset_year": (jobs.condition_counts_by_onset_year, ref.CONDITION_COUNTS_BY_ONSET_YEAR),
+    "patient_condition_profile": (jobs.patient_condition_profile, ref.PATIENT_CONDITION_PROFILE),
+    "condition_duration_stats": (jobs.condition_duration_stats, ref.CONDITION_DURATION_STATS),
+    "active_conditions_as_of": (jobs.active_conditions_as_of, ref.ACTIVE_CONDITIONS_AS_OF),
+    "top_conditions_per_age": (jobs.top_conditions_per_age, ref.TOP_CONDITIONS_PER_AGE),
+    "condition_recording_lag": (jobs.condition_recording_lag, ref.CONDITION_RECORDING_LAG),
+    "status_source_comparison": (jobs.status_source_comparison, ref.STATUS_SOURCE_COMPARISON),
+    "unmapped_condition_codes": (jobs.unmapped_condition_codes, ref.UNMAPPED_CONDITION_CODES),
+    "concept_code_collisions": (jobs.concept_code_collisions, ref.CONCEPT_CODE_COLLISIONS),
+    "cross_batch_patients": (jobs.cross_batch_patients, ref.CROSS_BATCH_PATIENTS),
+    "batch_load_summary": (jobs.batch_load_summary, ref.BATCH_LOAD_SUMMARY),
+    "unparseable_dates": (jobs.unparseable_dates, ref.UNPARSEABLE_DATES),
+    "timezone_shifted_onsets": (jobs.timezone_shifted_onsets, ref.TIMEZONE_SHIFTED_ONSETS),
+    "resource_type_profile": (jobs.resource_type_profile, ref.RESOURCE_TYPE_PROFILE),
+    "duplicate_resources_in_batch": (jobs.duplicate_resources_in_batch, ref.DUPLICATE_RESOURCES_IN_BATCH),
+    "late_files": (jobs.late_files, ref.LATE_FILES),
+    "batch_ledger": (jobs.batch_ledger, ref.BATCH_LEDGER),
+    "pending_batches": (jobs.pending_batches, ref.PENDING_BATCHES),
+    "mark_batches": (jobs.mark_batches, ref.MARK_BATCHES),
+    "quality_report": (jobs.quality_report, ref.QUALITY_REPORT),
+    "check_not_null": (jobs.check_not_null, ref.CHECK_NOT_NULL),
+    "duplicate_keys": (jobs.duplicate_keys, ref.DUPLICATE_KEYS),
+    "unaccepted_values": (jobs.unaccepted_values, ref.UNACCEPTED_VALUES),
+    "orphan_conditions": (jobs.orphan_conditions, ref.ORPHAN_CONDITIONS),
+    "ingest_batches": (jobs.ingest_batches, ref.INGEST_BATCHES),
+    "load_landed": (jobs.load_landed, ref.LOAD_LANDED),
+    "landing_zone_reconcile": (jobs.landing_zone_reconcile, ref.LANDING_ZONE_RECONCILE),
 }
 
 
