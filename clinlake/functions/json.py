@@ -16,17 +16,25 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# VARIANT values are limited to 16 MiB; larger texts are checked by the
+# streaming tokenizer alone.
+VARIANT_SIZE_LIMIT = 16 * 1024 * 1024
+
+
 def is_json_document(body: ColumnOrName) -> Column:
     """True when the text is exactly one JSON document.
 
-    ``try_parse_json`` alone accepts trailing text after the first value, so
-    the text is also wrapped as ``[<text>\\n,0]``: only a single complete value
-    followed by nothing else yields an array of exactly two elements.
+    The text is wrapped as ``[<text>\\n,0]`` and tokenized: only a single
+    complete value followed by nothing else yields an array of exactly two
+    elements (``try_parse_json`` alone would accept trailing text).  The
+    tokenizer tolerates single quotes and raw control characters, so texts
+    that fit in a VARIANT must also pass the strict VARIANT parser.
     Empty, truncated and non-JSON text give false, never NULL.
     """
     b = _col(body)
     wrapped = F.json_array_length(F.concat(F.lit("["), b, F.lit("\n,0]")))
-    return F.coalesce(F.try_parse_json(b).isNotNull() & (wrapped == 2), F.lit(False))
+    strict = (F.length(b) >= VARIANT_SIZE_LIMIT) | F.try_parse_json(b).isNotNull()
+    return F.coalesce((wrapped == 2) & strict, F.lit(False))
 
 
 def parse_document(body: ColumnOrName) -> Column:

@@ -25,7 +25,12 @@ REPORT_DATE = "2026-01-01"
 
 def _files(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     configure(spark)
-    return src.read_input(spark, source_dir, src.BUNDLE_FILES), src.read_input(spark, source_dir, src.ROOT_LISTING)
+    files = src.spread(src.read_input(spark, source_dir, src.BUNDLE_FILES))
+    return files, src.read_input(spark, source_dir, src.ROOT_LISTING)
+
+
+def _landed_objects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return src.spread(src.read_input(spark, source_dir, src.LANDED_OBJECTS))
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -42,7 +47,9 @@ def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = N
     keep the result as a stored table."""
     files, listing = _files(spark, source_dir)
     entries = bundles.kept_entries(files, listing, batch)
-    return materialize(spark, landing.land_resources(entries), "landed")
+    stored = materialize(spark, landing.land_resources(entries).drop("resource"), "landed")
+    # Bodies are canonical JSON written by landing, so they always parse.
+    return stored.withColumn("resource", F.parse_json("body"))
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> dict[str, DataFrame]:
@@ -97,7 +104,7 @@ def land_resources(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_landed(spark: SparkSession, source_dir: str, batch: str | None = None, kind: str | None = None) -> DataFrame:
     """The landing zone read back, each object with batch, kind and readability."""
     configure(spark)
-    objects = landing.landed_view(src.read_input(spark, source_dir, src.LANDED_OBJECTS))
+    objects = landing.landed_view(_landed_objects(spark, source_dir))
     if batch is not None:
         objects = objects.filter(F.col("batch_name") == batch)
     if kind is not None:
@@ -372,7 +379,7 @@ def landing_zone_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     expected = landing.land_resources(
         bundles.filter_resources(bundles.explode_entries(bundles.without_failed_batches(bundles.parse_bundles(batch_files))))
     )
-    actual = landing.landed_view(src.read_input(spark, source_dir, src.LANDED_OBJECTS)).join(
+    actual = landing.landed_view(_landed_objects(spark, source_dir)).join(
         checked.select("batch_name"), "batch_name", "left_semi"
     )
     return diagnostics.landing_zone_reconcile(expected, actual)
@@ -388,7 +395,7 @@ def _fresh_store(spark: SparkSession, name: str) -> ingest_plan.Store:
 def _resumed_store(spark: SparkSession, source_dir: str, name: str) -> ingest_plan.Store:
     """A store holding the snapshot's landing zone and ledger."""
     store = _fresh_store(spark, name)
-    store.seed_landing(src.read_input(spark, source_dir, src.LANDED_OBJECTS))
+    store.seed_landing(_landed_objects(spark, source_dir))
     store.ledger.create(src.read_input(spark, source_dir, src.BATCH_TRACKING))
     return store
 
@@ -423,7 +430,7 @@ def load_landed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every landed object of the snapshot into raw tables (ledger
     ignored) and report objects, skips and rows per batch and kind."""
     store = _fresh_store(spark, "load")
-    store.seed_landing(src.read_input(spark, source_dir, src.LANDED_OBJECTS))
+    store.seed_landing(_landed_objects(spark, source_dir))
     batches = store.read_landing().select("batch_name").distinct()
     ingest_plan.load_stage(store, batches)
     view = landing.landed_view(store.read_landing().drop("resource_id"))

@@ -45,24 +45,30 @@ def select_batches(files: DataFrame, listing: DataFrame, batch: str | None = Non
     return tagged.join(batch_directories(listing), "batch_name", "left_semi")
 
 
+# Only these top-level fields of a bundle are read.  Each entry becomes its
+# own VARIANT, so a bundle larger than one VARIANT can hold still parses.
+BUNDLE_SCHEMA = "struct<type: variant, entry: array<variant>>"
+
+
 def parse_bundles(batch_files: DataFrame) -> DataFrame:
     """Adds ``is_document`` (the body is exactly one JSON document) and
-    ``bundle`` (the parsed body, NULL when it is not a document)."""
+    ``bundle`` (``type`` and ``entry`` of the parsed body; NULL when the body
+    is not a document).  A non-array ``entry`` reads as NULL."""
     ok = is_json_document("body")
     return batch_files.withColumn("is_document", ok).withColumn(
-        "bundle", F.when(F.col("is_document"), F.try_parse_json("body"))
+        "bundle", F.when(F.col("is_document"), F.from_json("body", BUNDLE_SCHEMA))
     )
 
 
 def describe_bundles(parsed: DataFrame) -> DataFrame:
     """One row per parseable file: its bundle type, number of entries and how
     many entries hold a ``resource`` object."""
-    entries = F.try_variant_get("bundle", "$.entry", "array<variant>")
+    entries = F.col("bundle.entry")
     holds_resource = F.transform(entries, lambda e: is_object(F.try_variant_get(e, "$.resource", "variant")))
     return parsed.filter("is_document").select(
         "path",
         "batch_name",
-        get_text("bundle", "type").alias("bundle_type"),
+        get_text("bundle.type").alias("bundle_type"),
         F.coalesce(F.size(entries), F.lit(0)).cast("long").alias("entries"),
         F.coalesce(
             F.aggregate(holds_resource, F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long")), F.lit(0)
@@ -91,7 +97,7 @@ def explode_entries(parsed: DataFrame) -> DataFrame:
     """One row per element of ``entry`` of every parsed bundle, with its 0-based
     position; a bundle without ``entry`` gives no rows.  The ``resource`` of
     the entry is extracted when it is an object."""
-    entries = F.try_variant_get("bundle", "$.entry", "array<variant>")
+    entries = F.col("bundle.entry")
     keep = [c for c in parsed.columns if c not in ("bundle", "body")]
     exploded = parsed.select(*keep, F.posexplode(entries).alias("position", "entry"))
     resource = F.try_variant_get("entry", "$.resource", "variant")

@@ -29,7 +29,7 @@ from clinlake.functions.json import as_object_map, is_json_container, is_object,
 IGNORED_FIELDS = ("extension", "identifier", "text_status", "text_div")
 
 # Object nesting levels unfolded in one pass; deeper objects trigger a wider pass.
-DEFAULT_MAX_DEPTH = 8
+DEFAULT_MAX_DEPTH = 4
 
 SEPARATOR = "_"
 

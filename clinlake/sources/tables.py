@@ -31,6 +31,19 @@ def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table of large JSON texts can arrive as a few fat row groups; parsing
+    them is CPU-bound, so a thin scan is redistributed round-robin once.  A
+    scan with enough splits (any large input) is returned unchanged, so no
+    shuffle is added at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Full scan of a stored raw or modelled table."""
     return spark.read.format(fmt).load(path)
