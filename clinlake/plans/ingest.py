@@ -111,11 +111,15 @@ def land_stage(store: Store, files: DataFrame, listing: DataFrame, to_land: Data
     return landed
 
 
-def load_stage(store: Store, to_load: DataFrame) -> None:
+def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None) -> None:
     """Load every landed object of the listed batches into the raw tables and
-    mark the batches loaded.  Unreadable objects are skipped and counted."""
+    mark the batches loaded.  Unreadable objects are skipped and counted.
+
+    ``landed`` (``object_key, body, kind, batch_name``) defaults to the
+    store's landing zone."""
+    source = store.read_landing() if landed is None else landed
     objects = landing.landed_view(
-        store.read_landing().join(to_load, "batch_name", "left_semi").drop("resource_id")
+        source.join(to_load, "batch_name", "left_semi").select("object_key", "body", "kind", "batch_name")
     )
     columns = raw.raw_columns(objects)
     for kind, table in raw.RAW_TABLES.items():
