@@ -513,3 +513,18 @@ def incremental_build(spark: SparkSession, source_dir: str, as_of: str | None =
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient records linked across providers by shared ids and identifiers."""
+    from clinlake.plans.identity import identity_clusters
+
+    landed = landed_resources(spark, source_dir)
+    patients = landed.filter(F.col("kind") == "patient").select("batch_name", "resource_id", "resource")
+    work = new_work_dir(spark, "identity")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    return identity_clusters(patients, save)
