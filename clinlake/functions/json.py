@@ -48,9 +48,19 @@ def as_object_map(v: ColumnOrName) -> Column:
     return F.try_variant_get(_col(v), "$", "map<string,variant>")
 
 
+def object_head(v: ColumnOrName, *fields: str) -> Column:
+    """The named top-level fields of a JSON object as a struct of VARIANTs.
+
+    The struct is NULL exactly when the value is not an object (an empty
+    object gives a struct of NULLs), so it doubles as a cheap object test
+    that looks up only the named fields."""
+    spec = ", ".join(f"`{f}`: variant" for f in fields) if fields else "`_`: variant"
+    return F.try_variant_get(_col(v), "$", f"struct<{spec}>")
+
+
 def is_object(v: ColumnOrName) -> Column:
     """True when the VARIANT holds a JSON object (never NULL)."""
-    return F.coalesce(as_object_map(v).isNotNull(), F.lit(False))
+    return F.coalesce(object_head(v).isNotNull(), F.lit(False))
 
 
 def is_array(v: ColumnOrName) -> Column:

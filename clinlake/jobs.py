@@ -49,7 +49,7 @@ def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = N
     entries = bundles.kept_entries(files, listing, batch)
     stored = materialize(spark, landing.land_resources(entries).drop("resource"), "landed")
     # Bodies are canonical JSON written by landing, so they always parse.
-    return stored.withColumn("resource", F.parse_json("body"))
+    return stored.withColumn("resource", F.parse_json("body")).withColumn("readable", F.lit(True))
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> dict[str, DataFrame]:

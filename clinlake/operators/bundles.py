@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.codes import KEPT_RESOURCE_TYPES, resource_kind
-from clinlake.functions.json import get_string, get_text, is_json_document, is_object
+from clinlake.functions.json import get_text, is_json_document, is_object, object_head, variant_to_text
 
 # '<batch>/<file>': exactly one '/', so loose root files and nested files drop.
 _BATCH_FILE_PATTERN = r"^([^/]*)/([^/]+)$"
@@ -76,48 +76,77 @@ def describe_bundles(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _bad_file_counts(parsed: DataFrame) -> DataFrame:
+    """Per batch: files that are not one JSON document and the lowest such
+    path.  The check runs inside a partial aggregate (one row per batch per
+    task), so it is evaluated where the files are, never pushed into a scan
+    filter ahead of any redistribution."""
+    bad = ~F.col("is_document")
+    return parsed.groupBy("batch_name").agg(
+        F.count_if(bad).alias("bad_files"), F.min(F.when(bad, F.col("path"))).alias("first_bad_path")
+    )
+
+
 def malformed_batches(parsed: DataFrame) -> DataFrame:
     """Batches holding at least one file that is not one JSON document, with
     how many such files and the lowest such path."""
-    return (
-        parsed.filter(~F.col("is_document"))
-        .groupBy("batch_name")
-        .agg(F.count(F.lit(1)).alias("bad_files"), F.min("path").alias("first_bad_path"))
-    )
+    return _bad_file_counts(parsed).filter(F.col("bad_files") > 0)
 
 
 def without_failed_batches(parsed: DataFrame) -> DataFrame:
     """Drops every file of a batch that holds a malformed file: such a batch
     fails as a whole and contributes nothing."""
-    bad = parsed.filter(~F.col("is_document")).select("batch_name").distinct()
+    bad = malformed_batches(parsed).select("batch_name")
     return parsed.join(bad, "batch_name", "left_anti")
 
 
+def _entry_item(entry: Column) -> Column:
+    """One entry as ``struct(resource, resource_type, id)``: the resource when
+    it is an object, its ``resourceType`` as text and its ``id`` as a VARIANT
+    (so that the id's JSON type can be checked)."""
+    resource = F.try_variant_get(entry, "$.resource", "variant")
+    head = object_head(resource, "resourceType", "id")
+    return F.struct(
+        F.when(head.isNotNull(), resource).alias("resource"),
+        variant_to_text(head["resourceType"]).alias("resource_type"),
+        head["id"].alias("id_value"),
+    )
+
+
 def explode_entries(parsed: DataFrame) -> DataFrame:
     """One row per element of ``entry`` of every parsed bundle, with its 0-based
-    position; a bundle without ``entry`` gives no rows.  The ``resource`` of
-    the entry is extracted when it is an object."""
-    entries = F.col("bundle.entry")
-    keep = [c for c in parsed.columns if c not in ("bundle", "body")]
-    exploded = parsed.select(*keep, F.posexplode(entries).alias("position", "entry"))
-    resource = F.try_variant_get("entry", "$.resource", "variant")
-    return exploded.select(
-        *keep, F.col("position").cast("int").alias("position"), F.when(is_object(resource), resource).alias("resource")
-    ).withColumn("resource_type", get_text("resource", "resourceType"))
+    position; a bundle without ``entry`` (or not a document) gives no rows.
+
+    Each entry is described inside one array transform and then exploded
+    with the outer generator followed by a filter on the position: the parse
+    of the bundle is then evaluated once per file, after any spreading
+    exchange, instead of being copied into filters that Spark would infer
+    for a plain explode and push down to the scan."""
+    items = F.transform(F.col("bundle.entry"), _entry_item)
+    keep = [c for c in parsed.columns if c not in ("bundle", "body", "is_document")]
+    exploded = parsed.select(*keep, F.posexplode_outer(items).alias("position", "item"))
+    return exploded.filter(F.col("position").isNotNull()).select(
+        *keep,
+        F.col("position").cast("int").alias("position"),
+        F.col("item.resource").alias("resource"),
+        F.col("item.resource_type").alias("resource_type"),
+        F.col("item.id_value").alias("id_value"),
+    )
 
 
-def has_id(resource: Column | str) -> Column:
-    """True when the resource's ``id`` is a non-empty JSON string."""
-    rid = get_string(resource, "id")
-    return F.coalesce(rid != "", F.lit(False))
+def has_id(id_value: Column | str = "id_value") -> Column:
+    """True when an entry's ``id`` is a non-empty JSON string."""
+    v = F.col(id_value) if isinstance(id_value, str) else id_value
+    return F.coalesce((F.schema_of_variant(v) == "STRING") & (variant_to_text(v) != ""), F.lit(False))
 
 
 def filter_resources(entries: DataFrame, types: tuple[str, ...] = KEPT_RESOURCE_TYPES) -> DataFrame:
     """Keeps entries whose resource type is one of ``types`` (exact case) and
     whose id is a non-empty string; adds ``resource_id`` and ``kind``."""
-    return entries.filter(F.col("resource_type").isin(list(types)) & has_id("resource")).select(
-        *entries.columns,
-        get_string("resource", "id").alias("resource_id"),
+    kept = entries.filter(F.col("resource_type").isin(list(types)) & has_id())
+    return kept.select(
+        *[c for c in entries.columns if c != "id_value"],
+        variant_to_text("id_value").alias("resource_id"),
         resource_kind("resource_type").alias("kind"),
     )
 

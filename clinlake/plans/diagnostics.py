@@ -139,8 +139,8 @@ def timezone_shifted_onsets(landed: DataFrame) -> DataFrame:
 def resource_type_profile(entries: DataFrame) -> DataFrame:
     """Entries per batch and resource type as written, with ids, kept entries
     and distinct ids (entries of every parseable bundle, failing batches too)."""
-    rid = get_string("resource", "id")
-    with_id = has_id("resource")
+    rid = variant_to_text("id_value")
+    with_id = has_id("id_value")
     return entries.groupBy("batch_name", "resource_type").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count(F.when(with_id, F.lit(1))).alias("with_id"),

@@ -13,7 +13,8 @@ KINDS = tuple(RAW_TABLES)
 
 def raw_columns(objects: DataFrame) -> dict[str, list[FlatColumn]]:
     """The flattened columns of each kind's readable objects (one job)."""
-    found = discover_columns(objects.filter(F.col("resource").isNotNull()), "resource", by="kind")
+    readable = F.col("readable") if "readable" in objects.columns else F.col("resource").isNotNull()
+    found = discover_columns(objects.filter(readable), "resource", by="kind")
     return {kind: found.get(kind, []) for kind in KINDS}
 
 
@@ -21,8 +22,11 @@ def raw_table(objects: DataFrame, kind: str, columns: list[FlatColumn]) -> DataF
     """The raw rows of one kind: ``batch_name`` then the flattened columns.
 
     ``objects`` holds ``batch_name``, ``kind`` and ``resource`` (a VARIANT,
-    NULL for an unreadable object, which is skipped)."""
-    rows = objects.filter((F.col("kind") == kind) & F.col("resource").isNotNull())
+    NULL for an unreadable object, which is skipped).  A ``readable`` column,
+    when present, says which objects parse, so the parse is not repeated in
+    a filter."""
+    readable = F.col("readable") if "readable" in objects.columns else F.col("resource").isNotNull()
+    rows = objects.filter((F.col("kind") == kind) & readable)
     return flatten_objects(rows, columns, "resource", keep=("batch_name",))
 
 

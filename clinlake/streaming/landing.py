@@ -56,7 +56,7 @@ def land_micro_batch(files: DataFrame, listing: DataFrame, landing_path: str, sk
     """Land one micro-batch of arriving files; returns the rows written."""
     spark = files.sparkSession
     parsed = bundles.parse_bundles(bundles.select_batches(files, listing))
-    entries = bundles.filter_resources(bundles.explode_entries(parsed.filter("is_document")))
+    entries = bundles.filter_resources(bundles.explode_entries(parsed))
     won = landing.land_resources(entries, ARRIVAL_ORDER)
     new = won.join(landed_before(spark, landing_path, epoch_id), "object_key", "left_anti").select(
         "object_key", "batch_name", "kind", "resource_id", "body",
