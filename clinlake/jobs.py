@@ -43,11 +43,17 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
-    """Land every kept resource of every non-failing batch (ledger ignored) and
-    keep the result as a stored table."""
+    """Land every kept resource of every non-failing batch into a fresh
+    landing zone (ledger ignored: a fresh ledger is marked) and read the
+    landed objects back, with each body parsed as ``resource``."""
     files, listing = _files(spark, source_dir)
-    entries = bundles.kept_entries(files, listing, batch)
-    stored = materialize(spark, landing.land_resources(entries).drop("resource"), "landed")
+    store = _fresh_store(spark, "landing")
+    dirs = bundles.batch_directories(listing)
+    if batch is not None:
+        dirs = dirs.filter(F.col("batch_name") == F.lit(batch))
+    store.ledger.create()
+    ingest_plan.land_stage(store, files, listing, store.save_run_table("landing", "batches", dirs), "landing")
+    stored = store.read_landing().select("object_key", "batch_name", "kind", "resource_id", "body")
     # Bodies are canonical JSON written by landing, so they always parse.
     return stored.withColumn("resource", F.parse_json("body")).withColumn("readable", F.lit(True))
 

@@ -94,18 +94,25 @@ def land_stage(store: Store, files: DataFrame, listing: DataFrame, to_land: Data
     """Land the resources of the listed batches and mark them landed.
 
     A batch holding a file that is not one JSON document lands nothing and is
-    not marked.  Returns the landed batch names."""
+    not marked.  The failed batches are found once and kept as a small run
+    table, used both to drop their files and to leave them unmarked.
+    Returns the landed batch names."""
     batch_files = bundles.select_batches(files, listing).join(to_land, "batch_name", "left_semi")
     parsed = bundles.parse_bundles(batch_files)
-    entries = bundles.filter_resources(bundles.explode_entries(bundles.without_failed_batches(parsed)))
+    failed = store.save_run_table(run_id, "failed", bundles.malformed_batches(parsed).select("batch_name"))
+    good = parsed.join(failed, "batch_name", "left_anti")
+    entries = bundles.filter_resources(bundles.explode_entries(good))
     won = landing.land_resources(entries)
     existing = store.read_landing().select("object_key")
     new = won.join(existing, "object_key", "left_anti").select(
         "object_key", "resource_id", "body", F.localtimestamp().alias("written_at"), F.lit(run_id).alias("run_id"),
         "kind", "batch_name",
     )
-    new.write.mode("append").partitionBy("kind", "batch_name").parquet(store.landing)
-    failed = parsed.filter(~F.col("is_document")).select("batch_name").distinct()
+    # Rebalancing lets adaptive execution split a batch holding a large share
+    # of the objects across several writers and merge tiny batches.
+    new.hint("rebalance", "kind", "batch_name").write.mode("append").partitionBy("kind", "batch_name").parquet(
+        store.landing
+    )
     landed = to_land.join(failed, "batch_name", "left_anti")
     store.ledger.mark(landed, LANDED)
     return landed
@@ -127,7 +134,9 @@ def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None
         existing = store.read_raw(table)
         rows = evolve_schema(rows, existing.schema if existing is not None else None)
         if columns[kind]:
-            rows.write.mode("overwrite").partitionBy("batch_name").parquet(store.raw_path(table))
+            rows.hint("rebalance", "batch_name").write.mode("overwrite").partitionBy("batch_name").parquet(
+                store.raw_path(table)
+            )
     skipped = objects.filter(~F.col("readable")).groupBy("batch_name").count().collect()
     for r in skipped:
         log.warning("batch %r: skipped %d unreadable landed objects", r["batch_name"], r["count"])
