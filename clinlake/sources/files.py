@@ -36,20 +36,23 @@ def read_source_files(spark: SparkSession, root: str, batches: list[str] | None
 
     ``path`` is relative to the root.  Files are read whole, in parallel, one
     task per group of files; ``batches`` limits the read to those folders.
+    Spark's file sources never read files whose names start with ``_`` or
+    ``.``; such bundles must be renamed, or provided through a
+    ``bundle_files`` table, to be ingested.
     """
     root = root.rstrip("/")
+    hroot, fs = _filesystem(spark, root)
     if batches is None:
-        listing = list_root(spark, root)
-        batches = [r.entry_name for r in listing.filter("is_dir").select("entry_name").toLocalIterator()]
+        batches = [s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory()]
     if not batches:
         return spark.createDataFrame(
             [], "path string, body string, modified_at timestamp_ntz"
         )
-    hroot, fs = _filesystem(spark, root)
     qualified_root = fs.makeQualified(hroot).toString().rstrip("/")
     dirs = [f"{qualified_root}/{b}" for b in batches]
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(dirs)
-    rel = F.url_decode(F.replace(F.substring(F.col("path"), len(qualified_root) + 2, 1 << 20), F.lit("+"), F.lit("%2B")))
+    # The reader reports plain (not percent-encoded) paths.
+    rel = F.substring(F.col("path"), len(qualified_root) + 2, 1 << 20)
     return raw.select(
         rel.alias("path"),
         F.decode(F.col("content"), "UTF-8").alias("body"),
