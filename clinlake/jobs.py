@@ -43,17 +43,13 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
-    """Land every kept resource of every non-failing batch into a fresh
-    landing zone (ledger ignored: a fresh ledger is marked) and read the
-    landed objects back, with each body parsed as ``resource``."""
+    """The landed objects of every kept resource of every non-failing batch,
+    stored once in the shared work folder and read back with each body parsed
+    as ``resource``.  Reports share this; ``land_resources`` runs the full
+    landing stage with a ledger."""
     files, listing = _files(spark, source_dir)
-    store = _fresh_store(spark, "landing")
-    dirs = bundles.batch_directories(listing)
-    if batch is not None:
-        dirs = dirs.filter(F.col("batch_name") == F.lit(batch))
-    store.ledger.create()
-    ingest_plan.land_stage(store, files, listing, store.save_run_table("landing", "batches", dirs), "landing")
-    stored = store.read_landing().select("object_key", "batch_name", "kind", "resource_id", "body")
+    entries = bundles.kept_entries(files, listing, batch)
+    stored = materialize(spark, landing.land_resources(entries).drop("resource"), "landed")
     # Bodies are canonical JSON written by landing, so they always parse.
     return stored.withColumn("resource", F.parse_json("body")).withColumn("readable", F.lit(True))
 
@@ -103,8 +99,14 @@ def bundle_entries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def land_resources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed objects of a fresh landing zone, one per batch, kind and id."""
-    return landed_resources(spark, source_dir).select("object_key", "batch_name", "kind", "resource_id", "body")
+    """Land every batch into a fresh landing zone, partitioned by kind and
+    batch and marked in a fresh ledger; returns the landed objects, one per
+    batch, kind and id."""
+    files, listing = _files(spark, source_dir)
+    store = _fresh_store(spark, "landing")
+    store.ledger.create()
+    ingest_plan.land_stage(store, files, listing, bundles.batch_directories(listing), "landing")
+    return store.read_landing().select("object_key", "batch_name", "kind", "resource_id", "body")
 
 
 def read_landed(spark: SparkSession, source_dir: str, batch: str | None = None, kind: str | None = None) -> DataFrame:

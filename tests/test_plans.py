@@ -14,10 +14,10 @@ def formatted_plan(df) -> str:
 def test_marts_have_no_python_and_prune_columns(spark, small_dir):
     text = formatted_plan(jobs.mart_condition_by_gender(spark, small_dir))
     assert "Python" not in text and "ArrowEval" not in text
-    # Landed objects are partitioned by kind: conditions are read by
-    # partition pruning, and only the JSON body column is scanned.
-    assert "ReadSchema: struct<body:string>" in text
-    assert "PartitionFilters: [isnotnull(kind" in text and "(kind#" in text
+    # Only the kind and the JSON body of the landed objects are scanned, and
+    # the kind filter reaches the scan.
+    assert "ReadSchema: struct<kind:string,body:string>" in text
+    assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,condition)]" in text
 
 
 def test_single_batch_pushes_path_prefix(spark, small_dir):
