@@ -10,6 +10,8 @@ reproduced; pass another ``as_of`` to move it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from clinlake.operators import bundles, landing, ledger, quality
 from clinlake.plans import analytics, diagnostics, marts, models, raw, warehouse
 from clinlake.plans import ingest as ingest_plan
 
+log = logging.getLogger(__name__)
+
 # Run date pinned for reproducible age and activity reports.
 REPORT_DATE = "2026-01-01"
 
@@ -265,8 +269,13 @@ def batch_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unparseable_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Date fields that are present but not full dates or timestamps."""
-    return diagnostics.unparseable_dates(landed_resources(spark, source_dir))
+    """Date fields that are present but not full dates or timestamps.  Their
+    counts per batch and field are written next to the run as a table."""
+    bad = diagnostics.unparseable_dates(landed_resources(spark, source_dir))
+    counts_path = new_work_dir(spark, "unparseable-date-counts")
+    diagnostics.unparseable_date_counts(bad).write.parquet(counts_path)
+    log.info("unparseable date counts per batch and field: %s", counts_path)
+    return bad
 
 
 def timezone_shifted_onsets(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,11 +6,16 @@ decide which of them to materialise and where.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions.dates import parse_date
 from clinlake.plans import marts, models
 
+log = logging.getLogger(__name__)
+
 MODEL_ORDER = (
     "stg_patients",
     "stg_conditions",
@@ -108,9 +113,21 @@ def transform(store, concept: DataFrame, as_of: str | None, models: tuple[str, .
         write_table(build_model(name, inputs, as_of), path)
         inputs[name] = spark.read.parquet(path)
         paths[name] = path
+        if name == "stg_patients":
+            log.info("stg_patients: %d birth dates are present but not full dates",
+                     partial_birth_dates(inputs["raw_patients"]))
     return paths
 
 
+def partial_birth_dates(raw_patients: DataFrame) -> int:
+    """How many raw patients carry a birth date that is not a full date (and
+    so get a NULL ``birth_date`` in staging)."""
+    if "birthDate" not in raw_patients.columns:
+        return 0
+    text = models.raw_column(raw_patients, "birthDate", "string")
+    return raw_patients.filter(text.isNotNull() & parse_date(text).isNull()).count()
+
+
 def publishable(df: DataFrame) -> DataFrame:
     """A table with its VARIANT columns as JSON text, for targets without a
     JSON type."""
