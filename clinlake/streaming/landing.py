@@ -7,9 +7,9 @@ lowest entry position, wins, and keys landed by earlier micro-batches are
 skipped.  A file that does not parse is skipped and counted instead of
 failing its batch.
 
-Exactly once: a micro-batch writes only its own ``epoch=<id>`` partition,
-with dynamic partition overwrite, and compares against epochs before its
-own.  When Spark replays a micro-batch after a crash it rewrites the same
+Exactly once: a micro-batch writes only partitions of its own epoch
+(``kind=/batch_name=/epoch=<id>``), with dynamic partition overwrite, and
+compares against epochs before its own.  When Spark replays a micro-batch after a crash it rewrites the same
 partition with the same rows, so a restart never lands anything twice.
 """
 
@@ -43,11 +43,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def landed_before(spark: SparkSession, landing_path: str, epoch_id: int) -> DataFrame:
-    """Keys landed by micro-batches before ``epoch_id``."""
+    """Keys (with their batch) landed by micro-batches before ``epoch_id``.
+
+    The landing is partitioned by kind, batch and epoch, and callers join on
+    ``batch_name`` too, so dynamic partition pruning reads only the batches
+    of the micro-batch instead of everything landed so far."""
     if not _exists(spark, landing_path):
-        return spark.createDataFrame([], "object_key string")
+        return spark.createDataFrame([], "batch_name string, object_key string")
     return spark.read.schema(STREAM_LANDING_SCHEMA).parquet(landing_path).filter(F.col("epoch") < epoch_id).select(
-        "object_key"
+        "batch_name", "object_key"
     )
 
 
@@ -58,11 +62,13 @@ def land_micro_batch(files: DataFrame, listing: DataFrame, landing_path: str, sk
     parsed = bundles.parse_bundles(bundles.select_batches(files, listing))
     entries = bundles.filter_resources(bundles.explode_entries(parsed))
     won = landing.land_resources(entries, ARRIVAL_ORDER)
-    new = won.join(landed_before(spark, landing_path, epoch_id), "object_key", "left_anti").select(
+    new = won.join(landed_before(spark, landing_path, epoch_id), ["batch_name", "object_key"], "left_anti").select(
         "object_key", "batch_name", "kind", "resource_id", "body",
         F.col("modified_at").cast("timestamp_ntz").alias("arrived_at"), F.lit(epoch_id).cast("long").alias("epoch"),
     )
-    new.write.mode("overwrite").partitionBy("epoch").parquet(landing_path)
+    new.hint("rebalance", "kind", "batch_name").write.mode("overwrite").partitionBy("kind", "batch_name", "epoch").parquet(
+        landing_path
+    )
     skipped = parsed.filter(~F.col("is_document")).select(
         "path", "batch_name", F.col("modified_at").cast("timestamp_ntz"), F.lit(epoch_id).cast("long").alias("epoch")
     )
