@@ -81,14 +81,14 @@ def start_landing(files_stream: DataFrame, listing: DataFrame, landing_path: str
                   after_batch=None) -> StreamingQuery:
     """Start landing a stream of arriving files.
 
-    ``after_batch(landed_rows, epoch_id)``, when given, runs after each
-    micro-batch is landed (for example to load the landed batches)."""
+    ``after_batch(files, landed_rows, epoch_id)``, when given, runs after each
+    micro-batch is landed (for example to load the batches it touched)."""
     skipped_path = skipped_path or landing_path.rstrip("/") + "_skipped"
 
     def run(batch: DataFrame, epoch_id: int) -> None:
         landed = land_micro_batch(batch, listing, landing_path, skipped_path, epoch_id)
         if after_batch is not None:
-            after_batch(landed, epoch_id)
+            after_batch(batch, landed, epoch_id)
 
     writer = files_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if trigger:
@@ -141,17 +141,20 @@ def start_condition_summary(spark: SparkSession, landing_path: str, output_path:
 def start_ingest(files_stream: DataFrame, listing: DataFrame, store, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Streaming land-and-load: each micro-batch lands its files, then loads
-    every landed object of the batches it touched into the raw tables
-    (replacing those batches' partitions) and marks them landed and loaded
-    in the store's ledger.  Replays rewrite the same partitions and marks."""
+    every landed object of the batches its files belong to into the raw
+    tables (replacing those batches' partitions) and marks them landed and
+    loaded in the store's ledger.  Replays rewrite the same partitions and
+    marks.  A batch folder no file has arrived from stays unmarked."""
     from clinlake.operators.ledger import LANDED
     from clinlake.plans.ingest import load_stage
 
     landing_path = f"{store.root}/stream_landing"
     spark = files_stream.sparkSession
 
-    def load(landed_now: DataFrame, epoch_id: int) -> None:
-        touched = landed_now.select("batch_name").distinct()
+    def load(files: DataFrame, landed_now: DataFrame, epoch_id: int) -> None:
+        # Every batch a file of this micro-batch belongs to is (re)loaded
+        # from all of its landed objects and marked, new keys or not.
+        touched = bundles.select_batches(files, listing).select("batch_name").distinct()
         path = f"{store.root}/runs/epoch-{epoch_id}/batches"
         touched.write.mode("overwrite").parquet(path)
         touched = spark.read.parquet(path)
