@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs in this process, so a folder on
+        # this machine is shared by all of them.
+        path = tempfile.mkdtemp(prefix="clinlake-work-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir (or call "
