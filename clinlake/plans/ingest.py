@@ -137,9 +137,13 @@ def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None
             rows.hint("rebalance", "batch_name").write.mode("overwrite").partitionBy("batch_name").parquet(
                 store.raw_path(table)
             )
-    skipped = objects.filter(~F.col("readable")).groupBy("batch_name").count().collect()
-    for r in skipped:
-        log.warning("batch %r: skipped %d unreadable landed objects", r["batch_name"], r["count"])
+    # Skipped objects are logged per batch as a table, never collected.
+    skipped = objects.filter(~F.col("readable")).groupBy("batch_name").agg(F.count(F.lit(1)).alias("skipped"))
+    skipped_path = f"{store.root}/runs/skipped-{uuid.uuid4().hex}"
+    skipped.write.parquet(skipped_path)
+    total = store.spark.read.parquet(skipped_path).agg(F.sum("skipped")).first()[0] or 0
+    if total:
+        log.warning("skipped %d unreadable landed objects; counts per batch in %s", total, skipped_path)
     store.ledger.mark(to_load, LOADED)
 
 
