@@ -1,4 +1,4 @@
-"""Clinical reports beyond the five original marts.
+"""Clinical reports beyond the five standard marts.
 
 All are aggregations over the OMOP-style tables.  Exact distinct counts use
 Spark's two-phase distinct aggregation; the approximate ones use

@@ -1,7 +1,7 @@
 """Reporting marts over the OMOP-style tables, rebuilt on every run.
 
 Ages are calendar ages relative to ``as_of`` (default: today), ignoring
-birthdays, as the original reports do; pass ``as_of`` for reproducible
+birthdays, by the definition of these reports; pass ``as_of`` for reproducible
 results.  Sorted marts use a total order: the documented key first, then
 the group keys as tie breakers.
 """
@@ -51,7 +51,7 @@ def mart_condition_prevalence_snomed(conditions: DataFrame, concepts: DataFrame)
 
 def mart_condition_by_gender(conditions: DataFrame, concepts: DataFrame, persons: DataFrame) -> DataFrame:
     """Occurrences per original gender text, code and concept name; a person
-    id present in two batches doubles its rows, as in the original report."""
+    id present in two batches doubles its rows, by design of this report."""
     joined = attach_person(attach_concept(conditions, concepts), persons)
     out = count_by(
         joined, F.col("gender_source_value").alias("gender"), F.col("condition_source_value").alias("snomed_code"),

@@ -113,7 +113,7 @@ def omop_condition_occurrence(stg: DataFrame, status_from: str = STATUS_FROM_COD
     concept id is NULL; the source value is the first diagnosis code.
 
     ``status_from`` picks the coding the status concept is read from.  The
-    default reads it from the diagnosis coding, as the original models do,
+    default reads it from the diagnosis coding, as the established model defines it,
     which gives 0 for every real diagnosis code; ``clinical_status_coding``
     gives the documented meaning (active / resolved).
     """
