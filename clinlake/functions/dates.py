@@ -2,9 +2,9 @@
 
 The staging rules keep local wall-clock time: a UTC offset or ``Z`` is
 dropped without converting, so ``2019-03-01T23:30:00-07:00`` stays on
-1 March.  Text that is not a full date or timestamp becomes NULL (the
-reference pipeline would abort instead); Spark's plain casts would accept
-partial dates such as ``2019-03``, so every parse is guarded by a pattern.
+1 March.  Text that is not a full date or timestamp becomes NULL rather
+than aborting a run; Spark's plain casts would accept partial dates such
+as ``2019-03``, so every parse is guarded by a pattern.
 """
 
 from __future__ import annotations
