@@ -545,3 +545,14 @@ def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame
         return spark.read.parquet(f"{work}/{name}")
 
     return identity_clusters(patients, save)
+
+
+def patients_without_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons no condition occurrence refers to."""
+    t = warehouse_tables(spark, source_dir)
+    return analytics.patients_without_conditions(t["omop_person"], t["omop_condition_occurrence"])
+
+
+def first_condition_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's earliest recorded condition."""
+    return analytics.first_condition_per_patient(warehouse_tables(spark, source_dir)["omop_condition_occurrence"])

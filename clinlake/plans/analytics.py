@@ -189,3 +189,33 @@ def approx_age_quantiles(persons: DataFrame, as_of: str | None, quantiles: tuple
     qs = ages.agg(F.percentile_approx("age", list(quantiles), QUANTILE_ACCURACY).alias("a"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("q"), F.col("a").alias("age"))
     return qs.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("age").cast("int"))
+
+
+def patients_without_conditions(persons: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Person rows whose id no condition occurrence refers to (exact text),
+    for example patients whose conditions were never exported."""
+    referenced = conditions.select(F.col("person_id").alias("_pid")).filter(F.col("_pid").isNotNull()).distinct()
+    return persons.join(referenced, persons["person_id"] == referenced["_pid"], "left_anti").select(
+        "person_id", "gender_source_value", "year_of_birth"
+    )
+
+
+def first_condition_per_patient(conditions: DataFrame) -> DataFrame:
+    """Each person id's earliest condition by onset date (ties: lowest
+    occurrence id, then lowest code, NULL first), from occurrences with a
+    person and an onset date.  A
+    partial ``min_by`` aggregate, so a patient with many conditions sends one
+    candidate per task through the shuffle."""
+    dated = conditions.filter(F.col("person_id").isNotNull() & F.col("condition_start_date").isNotNull())
+    first = dated.groupBy("person_id").agg(
+        F.min_by(
+            F.struct("condition_occurrence_id", "condition_source_value", "condition_start_date"),
+            F.struct("condition_start_date", "condition_occurrence_id", "condition_source_value"),
+        ).alias("f")
+    )
+    return first.select(
+        "person_id",
+        F.col("f.condition_occurrence_id").alias("condition_occurrence_id"),
+        F.col("f.condition_source_value").alias("snomed_code"),
+        F.col("f.condition_start_date").alias("condition_start_date"),
+    )

@@ -578,3 +578,17 @@ SELECT coalesce(e.object_key, a.object_key) AS object_key, coalesce(e.batch_name
 FROM expected e FULL OUTER JOIN actual a ON a.object_key = e.object_key
 WHERE a.object_key IS NULL OR e.object_key IS NULL OR NOT a.readable OR e.body <> a.body
 """
+
+PATIENTS_WITHOUT_CONDITIONS = _MODEL_CTES + """
+SELECT person_id, gender_source_value, year_of_birth FROM omop_person p
+WHERE NOT EXISTS (SELECT 1 FROM omop_condition_occurrence o WHERE o.person_id = p.person_id)
+"""
+
+FIRST_CONDITION_PER_PATIENT = _MODEL_CTES + """
+SELECT person_id, condition_occurrence_id, condition_source_value AS snomed_code, condition_start_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY condition_start_date, condition_occurrence_id,
+                                                      condition_source_value NULLS FIRST) AS rn
+    FROM omop_condition_occurrence
+    WHERE person_id IS NOT NULL AND condition_start_date IS NOT NULL
+) WHERE rn = 1
+"""

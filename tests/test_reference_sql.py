@@ -58,6 +58,8 @@ CASES = {
     "ingest_batches": (jobs.ingest_batches, ref.INGEST_BATCHES),
     "load_landed": (jobs.load_landed, ref.LOAD_LANDED),
     "landing_zone_reconcile": (jobs.landing_zone_reconcile, ref.LANDING_ZONE_RECONCILE),
+    "patients_without_conditions": (jobs.patients_without_conditions, ref.PATIENTS_WITHOUT_CONDITIONS),
+    "first_condition_per_patient": (jobs.first_condition_per_patient, ref.FIRST_CONDITION_PER_PATIENT),
 }
 
 
