@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.codes import batch_of_key, id_of_key, kind_of_key, resource_key
-from clinlake.functions.json import canonical_json, get_text, is_object
+from clinlake.functions.json import canonical_json, get_text, is_json_document, is_object
 
 LANDING_KEY = ("batch_name", "kind", "resource_id")
 
@@ -55,8 +55,7 @@ def landed_view(objects: DataFrame) -> DataFrame:
     if "kind" not in cols:
         out = out.withColumn("kind", kind_of_key("object_key"))
     doc = F.try_parse_json("body")
-    is_doc = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("\n,0]"))) == 2
-    out = out.withColumn("resource", F.when(is_doc & is_object(doc), doc))
+    out = out.withColumn("resource", F.when(is_json_document("body") & is_object(doc), doc))
     return (
         out.withColumn("readable", F.col("resource").isNotNull())
         .withColumn("resource_type", get_text("resource", "resourceType"))
