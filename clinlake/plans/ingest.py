@@ -29,6 +29,7 @@ from clinlake.operators import bundles, landing
 from clinlake.operators.flatten import evolve_schema
 from clinlake.operators.ledger import LANDED, LOADED, Ledger
 from clinlake.plans import raw
+from clinlake.plans.warehouse import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -129,14 +130,17 @@ def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None
         source.join(to_load, "batch_name", "left_semi").select("object_key", "body", "kind", "batch_name")
     )
     columns = raw.raw_columns(objects)
+    writes = []
     for kind, table in raw.RAW_TABLES.items():
+        if not columns[kind]:
+            continue
         rows = raw.raw_table(objects, kind, columns[kind])
         existing = store.read_raw(table)
         rows = evolve_schema(rows, existing.schema if existing is not None else None)
-        if columns[kind]:
-            rows.hint("rebalance", "batch_name").write.mode("overwrite").partitionBy("batch_name").parquet(
-                store.raw_path(table)
-            )
+        writer = rows.hint("rebalance", "batch_name").write.mode("overwrite").partitionBy("batch_name")
+        writes.append(lambda w=writer, path=store.raw_path(table): w.parquet(path))
+    # The two raw tables are independent writes.
+    run_concurrently(writes)
     # Skipped objects are logged per batch as a table, never collected.
     skipped = objects.filter(~F.col("readable")).groupBy("batch_name").agg(F.count(F.lit(1)).alias("skipped"))
     skipped_path = f"{store.root}/runs/skipped-{uuid.uuid4().hex}"

@@ -97,26 +97,51 @@ def table_counts(spark, paths: dict[str, str], fmt: str = "parquet") -> DataFram
     return out
 
 
+# Models whose inputs are all built once the previous levels are; the models
+# of one level are independent and are written concurrently.
+MODEL_LEVELS = (
+    ("stg_patients", "stg_conditions", "omop_concept"),
+    ("omop_person", "omop_condition_occurrence"),
+    ("mart_condition_summary", "mart_condition_prevalence", "mart_condition_by_gender",
+     "mart_patient_demographics", "mart_patient_age_distribution"),
+)
+
+# Spark jobs submitted at once from one run (each from its own thread).
+MODEL_THREADS = 4
+
+
+def run_concurrently(tasks, threads: int = MODEL_THREADS) -> list:
+    """Runs independent Spark actions from a small thread pool, so that small
+    jobs overlap instead of leaving the cluster idle between them."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def transform(store, concept: DataFrame, as_of: str | None, models: tuple[str, ...] = MODEL_ORDER) -> dict[str, str]:
     """Rebuild the models in dependency order, each read from the stored
-    tables written before it.  A raw table that no batch has created yet
-    reads as an empty table, so its staging model is empty, not an error.
-    Returns the stored path of each model."""
+    tables written before it; the models of one level are written
+    concurrently.  A raw table that no batch has created yet reads as an
+    empty table, so its staging model is empty, not an error.  Returns the
+    stored path of each model."""
     spark = store.spark
     inputs: dict[str, DataFrame] = {"concept": concept}
     for table in ("raw_patients", "raw_conditions"):
         t = store.read_raw(table)
         inputs[table] = t if t is not None else spark.createDataFrame([], "batch_name string")
     paths = {}
-    for name in models:
-        path = store.model_path(name)
-        write_table(build_model(name, inputs, as_of), path)
-        inputs[name] = spark.read.parquet(path)
-        paths[name] = path
-        if name == "stg_patients":
-            log.info("stg_patients: %d birth dates are present but not full dates",
-                     partial_birth_dates(inputs["raw_patients"]))
-    return paths
+    for level in MODEL_LEVELS:
+        names = [n for n in level if n in models]
+        built = {n: build_model(n, inputs, as_of) for n in names}
+        run_concurrently([lambda n=n: write_table(built[n], store.model_path(n)) for n in names])
+        for n in names:
+            inputs[n] = spark.read.parquet(store.model_path(n))
+            paths[n] = store.model_path(n)
+    if "stg_patients" in paths:
+        log.info("stg_patients: %d birth dates are present but not full dates",
+                 partial_birth_dates(inputs["raw_patients"]))
+    return {n: paths[n] for n in MODEL_ORDER if n in paths}
 
 
 def partial_birth_dates(raw_patients: DataFrame) -> int:
@@ -146,19 +171,25 @@ def publish_tables(tables: dict[str, DataFrame], target: str, fmt: str = "parque
     """Copy tables to a warehouse target, replacing each whole with all its rows
     and columns; the target schema follows the data.  ``fmt='jdbc'`` writes
     ``<target>`` tables through JDBC with ``jdbc_options`` (url, driver...).
-    Returns rows written per table, counted from the target."""
+    The copies are independent and run concurrently.  Returns rows written
+    per table, counted from the target."""
     spark = next(iter(tables.values())).sparkSession
-    out = None
-    for name, df in tables.items():
+    opts = dict(jdbc_options or {})
+
+    def copy(name: str, df: DataFrame) -> None:
         data = publishable(df)
         if fmt == "jdbc":
-            opts = dict(jdbc_options or {})
-            data.write.mode("overwrite").format("jdbc").options(**opts).option("dbtable", name).option("truncate", "false").save()
+            data.write.mode("overwrite").format("jdbc").options(**opts).option("dbtable", name).save()
+        else:
+            data.write.mode("overwrite").format(fmt).save(f"{target.rstrip('/')}/{name}")
+
+    run_concurrently([lambda n=n, d=d: copy(n, d) for n, d in tables.items()])
+    out = None
+    for name in tables:
+        if fmt == "jdbc":
             back = spark.read.format("jdbc").options(**opts).option("dbtable", name).load()
         else:
-            path = f"{target.rstrip('/')}/{name}"
-            data.write.mode("overwrite").format(fmt).save(path)
-            back = spark.read.format(fmt).load(path)
+            back = spark.read.format(fmt).load(f"{target.rstrip('/')}/{name}")
         part = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), F.col("rows").cast("long"))
         out = part if out is None else out.unionByName(part)
     return out
