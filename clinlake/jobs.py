@@ -311,19 +311,34 @@ def batch_field_presence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- quality ---------------------------------------------------------------
 
+CHECKED_MODELS = ("stg_patients", "stg_conditions", "omop_person", "omop_condition_occurrence", "omop_concept")
+
+
+def checked_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five tested models, written once (concurrently) to the shared work
+    folder: the data tests scan each table several times, and reading stored
+    columns is far cheaper than deriving the models from JSON every time."""
+    t = warehouse_tables(spark, source_dir)
+    work = new_work_dir(spark, "checked-models")
+    warehouse.run_concurrently(
+        [lambda n=n: warehouse.write_table(t[n], f"{work}/{n}") for n in CHECKED_MODELS]
+    )
+    return {n: spark.read.parquet(f"{work}/{n}") for n in CHECKED_MODELS}
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failure count of each of the 24 declared data tests."""
-    return quality.quality_report(warehouse_tables(spark, source_dir))
+    return quality.quality_report(checked_models(spark, source_dir))
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows breaking a declared not-null test, one per row and column."""
-    return quality.not_null_failures(warehouse_tables(spark, source_dir))
+    return quality.not_null_failures(checked_models(spark, source_dir))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key values held by several rows of a keyed OMOP table."""
-    return quality.duplicate_keys(warehouse_tables(spark, source_dir))
+    return quality.duplicate_keys(checked_models(spark, source_dir))
 
 
 def unaccepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
