@@ -311,19 +311,23 @@ def batch_field_presence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- quality ---------------------------------------------------------------
 
-CHECKED_MODELS = ("stg_patients", "stg_conditions", "omop_person", "omop_condition_occurrence", "omop_concept")
+# Models the data tests scan several times (not-null, unique, accepted values
+# and the relationship between them); the others are scanned once.
+REPEATEDLY_CHECKED = ("omop_person", "omop_condition_occurrence")
 
 
 def checked_models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The five tested models, written once (concurrently) to the shared work
-    folder: the data tests scan each table several times, and reading stored
-    columns is far cheaper than deriving the models from JSON every time."""
+    """The tested models.  Those scanned several times are written once
+    (concurrently) to the shared work folder, because reading stored columns
+    is far cheaper than deriving them from the landed JSON for every check."""
     t = warehouse_tables(spark, source_dir)
     work = new_work_dir(spark, "checked-models")
     warehouse.run_concurrently(
-        [lambda n=n: warehouse.write_table(t[n], f"{work}/{n}") for n in CHECKED_MODELS]
+        [lambda n=n: warehouse.write_table(t[n], f"{work}/{n}") for n in REPEATEDLY_CHECKED]
     )
-    return {n: spark.read.parquet(f"{work}/{n}") for n in CHECKED_MODELS}
+    out = {n: t[n] for n in ("stg_patients", "stg_conditions", "omop_concept")}
+    out.update({n: spark.read.parquet(f"{work}/{n}") for n in REPEATEDLY_CHECKED})
+    return out
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
