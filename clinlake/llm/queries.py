@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm import language_id, mixing, quality, token_counts, token_store, url_filter, warc
+from clinlake.llm import near_duplicates as near_duplicate_search
 from clinlake.llm.tables import read_table
 from clinlake.session import new_work_dir
 
@@ -77,3 +78,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.judge_quality(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their two-word shingles."""
+    found = near_duplicate_search.find_near_duplicates(read_table(spark, source_dir, "documents"), words=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
