@@ -121,10 +121,8 @@ def judge_quality(docs: DataFrame, text: str = "text", measures: str = "measures
                   rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with the struct column ``measures``, which also holds
     ``base_failed`` and ``kept``."""
-    with_measures = docs.withColumn(measures, text_measures(F.col(text)))
-    m = F.col(measures)
-    return with_measures.withColumn(measures, m.withField("base_failed", base_failed(m)).withField(
-        "kept", ~base_failed(m) & rule_verdict(m, rules)))
+    return docs.withColumn(measures, let(text_measures(F.col(text)), lambda m: m.withField("base_failed", base_failed(m)).withField(
+        "kept", ~base_failed(m) & rule_verdict(m, rules))))
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import language_id, mixing, quality, token_counts, token_store, url_filter, warc
+from clinlake.llm import decontamination, language_id, mixing, quality, token_counts, token_store, url_filter, warc
 from clinlake.llm import near_duplicates as near_duplicate_search
 from clinlake.llm.tables import read_table
 from clinlake.session import new_work_dir
@@ -84,3 +84,8 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their two-word shingles."""
     found = near_duplicate_search.find_near_duplicates(read_table(spark, source_dir, "documents"), words=2)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, exactly or slightly edited."""
+    return decontamination.find_passages(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
