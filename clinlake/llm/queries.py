@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontamination, language_id, mixing, quality, token_counts, token_store, url_filter, warc
+from clinlake.llm import decontamination, language_id, mixing, quality, repeated_text, token_counts, token_store, url_filter, warc
 from clinlake.llm import near_duplicates as near_duplicate_search
 from clinlake.llm.tables import read_table
 from clinlake.session import new_work_dir
@@ -89,3 +89,10 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, exactly or slightly edited."""
     return decontamination.find_passages(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def repeated_text_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings seen earlier."""
+    cut = repeated_text.cut_repeats(read_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -45,12 +45,24 @@ def slices(offsets: np.ndarray, limit: int) -> list[tuple[int, int]]:
     return out
 
 
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix sums of byte codes times powers of a base, and the inverse powers.
+
+    ``(total[b] - total[a]) * shift[a]`` is the polynomial hash of bytes a to b.
+    """
+    total = np.zeros(len(data) + 1, np.uint64)
+    powers, shift = np.full(len(data), _BASE), np.full(len(data), _INVERSE)
+    powers[:1] = shift[:1] = 1
+    np.multiply.accumulate(powers, out=powers)
+    np.multiply.accumulate(shift, out=shift)
+    np.cumsum(powers * _BYTE_CODES[data], out=total[1:])
+    return total, shift
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (A-Z lower-cased), and each text's n + 1 word offsets.
 
     A word is a run of bytes outside ``separators``; it never crosses texts.
-    Prefix sums of byte codes times powers of a base give every word's
-    polynomial hash at once.
     """
     inside = ~separators[data]
     starts = inside.copy()
@@ -62,15 +74,5 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     tails = offsets[1:][offsets[1:] > 0] - 1
     ends[tails] = inside[tails]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    powers = np.full(len(data), _BASE)
-    total = np.zeros(len(data) + 1, np.uint64)
-    if len(data):
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-        powers *= _BYTE_CODES[_LOWER[data]]
-        np.cumsum(powers, out=total[1:])
-    shift = np.full(len(data), _INVERSE)
-    if len(data):
-        shift[0] = 1
-        np.multiply.accumulate(shift, out=shift)
+    total, shift = byte_sums(_LOWER[data])
     return mix((total[last] - total[first]) * shift[first]), np.searchsorted(first, offsets)
