@@ -27,15 +27,16 @@ def tempered_weights(docs: DataFrame, source: str = "source", exponent: float =
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
-def repetition_rates(docs: DataFrame, weights: DataFrame, source: str = "source", epochs: float = 1.0) -> DataFrame:
-    """``source, rate``: mean copies per row, so that the expected mixture has
+def repetition_rates(docs: DataFrame, weights: DataFrame, source: str = "source", epochs: float = 1.0) -> list[tuple]:
+    """``(source, rate)``: mean copies per row, so that the expected mixture has
     ``epochs`` times the corpus rows in the proportions of ``weights``."""
-    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n"))
-    known = sizes.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source"))).select(
-        "s.source", "n", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"))
-    totals = known.agg(F.sum("weight").alias("all_weight")).crossJoin(sizes.agg(F.sum("n").alias("all_n")))
-    return known.crossJoin(F.broadcast(totals)).select(
-        "source", F.coalesce(F.try_divide(F.col("weight") * F.col("all_n") * epochs, F.col("all_weight") * F.col("n")), F.lit(0.0)).alias("rate"))
+    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.count("*").alias("n")).alias("s")
+    rows = sizes.join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left").select(
+        "s.source", "n", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("weight")).limit(MAX_SOURCES + 1).collect()
+    if len(rows) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
+    per_weight = epochs * sum(r["n"] for r in rows) / (sum(r["weight"] for r in rows) or 1)
+    return [(r["source"], per_weight * r["weight"] / r["n"]) for r in rows]
 
 
 def _poisson_steps(rate: float) -> list[float]:
@@ -56,12 +57,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: str = "doc_id", text:
     ``weights`` (source, weight) holds one row per source; it is a small
     table of settings, checked against ``MAX_SOURCES``.
     """
-    rates = repetition_rates(docs, weights, source, epochs).limit(MAX_SOURCES + 1).collect()
-    if len(rates) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    spark = docs.sparkSession
-    table = spark.createDataFrame(
-        [(r["source"], _poisson_steps(r["rate"])) for r in rates if r["rate"] > 0],
+    table = docs.sparkSession.createDataFrame(
+        [(name, _poisson_steps(rate)) for name, rate in repetition_rates(docs, weights, source, epochs) if rate > 0],
         f"source {docs.schema[source].dataType.simpleString()}, steps array<double>")
     # 53 hash bits make a uniform number in [0, 1).
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"row.{key}"), F.col(f"row.{text}")), 11) * F.lit(2.0**-53)
