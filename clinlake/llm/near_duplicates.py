@@ -33,13 +33,15 @@ from clinlake.llm.vectors import mix, slices, text_bytes, word_hashes
 from clinlake.operators.components import connected_components
 
 ROWS, BANDS = 5, 36
+LONG_ROWS, LONG_BANDS = 10, 120
 SKETCH_BITS = 512
 #: Chance that a band misses every band, or its sketch, at the threshold.
 MISSED = 1e-6
 
 _random = np.random.default_rng(5)
-_FLIPS = _random.integers(0, 2**32, ROWS * BANDS, dtype=np.uint64).astype(np.uint32)
-_FACTORS = _random.integers(0, 2**32, ROWS * BANDS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+_FUNCTIONS = LONG_ROWS * LONG_BANDS
+_FLIPS = _random.integers(0, 2**32, _FUNCTIONS, dtype=np.uint64).astype(np.uint32)
+_FACTORS = _random.integers(0, 2**32, _FUNCTIONS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
 def most_differing_bits(similarity: float) -> int:
@@ -71,19 +73,27 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield hashes[:0]
 
 
-def minhash(shingles: np.ndarray) -> np.ndarray:
+def minhash(shingles: np.ndarray, functions: int) -> np.ndarray:
     """One sample per hash function: the smallest scrambled shingle."""
-    low = shingles.astype(np.uint32)
-    best = np.full(len(_FLIPS), 2**32 - 1, np.uint32)
-    for at in range(0, len(low), 2048):
-        np.minimum(best, ((low[at:at + 2048] ^ _FLIPS[:, None]) * _FACTORS[:, None]).min(1), out=best)
+    low, flips, factors = shingles.astype(np.uint32), _FLIPS[:functions, None], _FACTORS[:functions, None]
+    best = np.full(functions, 2**32 - 1, np.uint32)
+    step = 400_000 // functions
+    for at in range(0, len(low), step):
+        np.minimum(best, ((low[at:at + step] ^ flips) * factors).min(1), out=best)
     return best
 
 
+def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
+    """One number for each band of consecutive samples."""
+    keys = np.arange(bands, dtype=np.uint64)
+    for column in samples.reshape(bands, -1).T:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
+    return keys.view(np.int64)
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """``id, n, same, sketch, bands`` per row of ``docs`` (id, text)."""
     place = np.arange(ROWS * BANDS, dtype=np.uint64) << np.uint64(32)
-    band = np.arange(BANDS, dtype=np.uint64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,13 +105,10 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                     sketches.append(None)
                     bands.append(None)
                     continue
-                samples = minhash(s)
+                samples = minhash(s, ROWS * BANDS)
                 bits = np.bincount((mix(samples + place) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
-                key = band
-                for column in samples.reshape(BANDS, ROWS).T:
-                    key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
-                bands.append(key.view(np.int64))
+                bands.append(band_keys(samples, BANDS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(sketches, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
                 names=["id", "n", "same", "sketch", "bands"])
@@ -167,7 +174,7 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     # Then all pairs that would still join different groups.
     u, v = labels.select(F.col("id").alias("u"), F.col("label").alias("lu")), labels.select(F.col("id").alias("v"), F.col("label").alias("lv"))
     rest = starred.join(u, "u").join(v, "v").filter("lu != lv").select("u", "v")
-    more = stored(_confirmed(rest.unionByName(close(_across(members, labels)).select("u", "v")).distinct(), sets, percent), "late-links")
+    more = stored(_confirmed(rest.unionByName(close(_across(members, labels, sets)).select("u", "v")).distinct(), sets, percent), "late-links")
     labels = stored(_labelled(wanted, links.unionByName(more), save), "labels")
 
     merged = distinct.select("same", "n", "rep").join(labels, distinct["rep"] == labels["id"], "left").select(
@@ -177,17 +184,28 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
-def _across(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of band members in different groups, each pair once per band.
+def _across(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of different groups that share a long band.
 
-    The largest group of a band is compared with the others, and the others
-    among themselves; pairs within a group are never made.
+    Only members of bands that join several groups take part, and pairs within
+    a group are never made: the largest group of a long band meets the others,
+    and the others meet each other.
     """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [band_keys(minhash(s.values.to_numpy().view(np.uint64), _FUNCTIONS), LONG_BANDS) for s in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["id", "bands"])
+
+    def joining(bands: DataFrame) -> DataFrame:
+        return bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("band")
+
     placed = members.filter("members > 2").select("band", "id").join(labels, "id")
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("band")
-    placed = placed.join(mixed, "band")
-    sizes = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("label", "n").alias("main"))
+    crowded = placed.join(joining(placed), "band").select("id").distinct()
+    signed = sets.join(crowded, "id", "left_semi").mapInArrow(sign, "id bigint, bands array<bigint>")
+    placed = stored(signed.select("id", F.explode("bands").alias("band")).join(labels, "id"), "long-bands")
+    placed = placed.join(joining(placed), "band")
+    main = placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("label", "n").alias("main"))
     minor = placed.join(main, "band").filter("label != main").select("band", F.col("id").alias("u"), F.col("label").alias("lu"), "main")
     other = placed.select("band", F.col("id").alias("v"), F.col("label").alias("lv"))
     return minor.join(other, "band").filter("lu != lv AND (lv = main OR u < v)").select("u", "v").distinct()

@@ -177,8 +177,8 @@ def _texts_of(passages: DataFrame, rows: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])], names=["doc", "start", "n", "owner", "bytes"])
 
     places = passages.groupBy("doc").agg(F.collect_list(F.struct("start", "n", "owner")).alias("places"))
-    unique = rows.join(places, rows["id"] == places["doc"]).select("doc", "text", "places")
-    return unique.mapInArrow(cut, "doc bigint, start bigint, n bigint, owner bigint, bytes binary").dropDuplicates(["doc", "start"])
+    cuts = rows.join(places, rows["id"] == places["doc"]).select("doc", "text", "places")
+    return cuts.mapInArrow(cut, "doc bigint, start bigint, n bigint, owner bigint, bytes binary")
 
 
 def _split_windows(passages: DataFrame) -> DataFrame:
