@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from clinlake.llm.vectors import mix, slices, text_bytes, word_hashes
 
@@ -151,12 +152,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", it
     document with at most a fifth of its words edited."""
     found = None
     kinds = f"key {docs.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}, edits bigint, end_word bigint"
+    kind = to_arrow_type(benchmark.schema[item].dataType)
     for ids, texts in _blocks(benchmark, item, text):
         shared = docs.sparkSession.sparkContext.broadcast((ids, texts))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, texts = shared.value
-            passages, kind = Passages(texts), pa.array(ids).type if ids else pa.int64()
+            passages = Passages(texts)
             for batch in batches:
                 rows = list(passages.find(batch.column(1)))
                 if rows:
