@@ -16,25 +16,18 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# VARIANT values are limited to 16 MiB; larger texts are checked by the
-# streaming tokenizer alone.
-VARIANT_SIZE_LIMIT = 16 * 1024 * 1024
-
-
 def is_json_document(body: ColumnOrName) -> Column:
-    """True when the text is exactly one JSON document.
+    """True when the text is exactly one JSON document, whatever its size.
 
-    The text is wrapped as ``[<text>\\n,0]`` and tokenized: only a single
-    complete value followed by nothing else yields an array of exactly two
-    elements (``try_parse_json`` alone would accept trailing text).  The
-    tokenizer tolerates single quotes and raw control characters, so texts
-    that fit in a VARIANT must also pass the strict VARIANT parser.
+    The strict VARIANT parser accepts text after a complete document, so the
+    text is also tokenized inside an array and inside an object: only a single
+    value fills both.  Text that closes one wrapping early breaks the other.
     Empty, truncated and non-JSON text give false, never NULL.
     """
     b = _col(body)
-    wrapped = F.json_array_length(F.concat(F.lit("["), b, F.lit("\n,0]")))
-    strict = (F.length(b) >= VARIANT_SIZE_LIMIT) | F.try_parse_json(b).isNotNull()
-    return F.coalesce((wrapped == 2) & strict, F.lit(False))
+    in_array = F.json_array_length(F.concat(F.lit("["), b, F.lit("\n,0]"))) == 2
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"document":'), b, F.lit("\n}")))) == 1
+    return F.coalesce(in_array & in_object & F.try_parse_json(b).isNotNull(), F.lit(False))
 
 
 def parse_document(body: ColumnOrName) -> Column:
@@ -86,6 +79,19 @@ def json_path(keys: list[str] | tuple[str, ...]) -> str:
     return "$" + "".join(parts)
 
 
+def value_at(v: ColumnOrName, keys: tuple[str, ...]) -> Column:
+    """The VARIANT at a key path.  Paths can't quote a key that holds both
+    quote characters; such a key is looked up in the object's map."""
+    value, plain = _col(v), []
+    for key in keys:
+        if '"' in key and "'" in key:
+            value = F.get(F.map_values(F.map_filter(as_object_map(F.try_variant_get(value, json_path(plain), "variant")), lambda k, _: k == key)), F.lit(0))
+            plain = []
+        else:
+            plain.append(key)
+    return F.try_variant_get(value, json_path(plain), "variant")
+
+
 def get_variant(v: ColumnOrName, *keys: str) -> Column:
     """The value at a key path as a VARIANT; NULL when absent or JSON null."""
     value = F.try_variant_get(_col(v), json_path(keys), "variant")

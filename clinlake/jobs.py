@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clinlake.session import configure, new_work_dir
 from clinlake.sources import tables as src
 from clinlake.operators import bundles, landing, ledger, quality
+from clinlake.operators.aggregates import sort_by, sort_within
 from clinlake.plans import analytics, diagnostics, marts, models, raw, warehouse
 from clinlake.plans import ingest as ingest_plan
 
@@ -136,12 +137,31 @@ def raw_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_tables(spark, source_dir)["raw_conditions"]
 
 
+#: How the sorted marts are read back.
+_MODEL_ORDER = {
+    "mart_condition_summary": lambda df: sort_by(df, "count", True, ("snomed_code", "concept_name")),
+    "mart_condition_prevalence": lambda df: sort_by(df, "patient_count", True, ("snomed_code", "concept_name")),
+    "mart_condition_by_gender": lambda df: sort_within(df, "gender", "count", ("snomed_code", "concept_name")),
+    "mart_patient_age_distribution": lambda df: sort_by(df, "age", False),
+}
+
+
+def _stored_model(name: str, model: DataFrame, path: str | None) -> DataFrame:
+    path = path or f"{new_work_dir(model.sparkSession, 'model')}/{name}"
+    warehouse.write_table(model, path)
+    stored = model.sparkSession.read.schema(model.schema).parquet(path)
+    return _MODEL_ORDER.get(name, lambda df: df)(stored)
+
+
 def _model(name: str):
-    def job(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> DataFrame:
-        return warehouse_tables(spark, source_dir, as_of)[name]
+    def job(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE, path: str | None = None) -> DataFrame:
+        return _stored_model(name, warehouse_tables(spark, source_dir, as_of)[name], path)
 
     job.__name__ = name
-    job.__doc__ = f"The ``{name}`` model of a full refresh over every batch."
+    job.__doc__ = f"""The ``{name}`` model of a full refresh over every batch.
+
+    The table at ``path`` (by default a new one in the work folder) is replaced,
+    and the stored rows are returned."""
     return job
 
 
@@ -156,10 +176,10 @@ mart_patient_demographics = _model("mart_patient_demographics")
 mart_patient_age_distribution = _model("mart_patient_age_distribution")
 
 
-def omop_concept(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The vocabulary with typed validity dates."""
+def omop_concept(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """The vocabulary with typed validity dates, stored at ``path`` and read back."""
     configure(spark)
-    return models.omop_concept(src.read_input(spark, source_dir, src.CONCEPT_SEED))
+    return _stored_model("omop_concept", models.omop_concept(src.read_input(spark, source_dir, src.CONCEPT_SEED)), path)
 
 
 def omop_condition_occurrence_clinical_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -491,9 +511,13 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of: str | None = RE
     """Full refresh: vocabulary, ingest of every batch, the ten models written;
     rows per written table."""
     store, paths = _built_store(spark, source_dir, as_of, "warehouse")
-    tables = {t: store.raw_path(t) for t in raw.RAW_TABLES.values()}
-    tables.update(paths)
-    return warehouse.table_counts(spark, tables)
+    counts = warehouse.table_counts(spark, paths)
+    for table in raw.RAW_TABLES.values():
+        rows = store.read_raw(table)
+        # No batch held such a resource: the table is empty and has no files.
+        rows = spark.range(0) if rows is None else rows
+        counts = counts.unionByName(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows"))
+    return counts
 
 
 def transform_models(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.functions.json import as_object_map, is_json_container, is_object, json_path
+from clinlake.functions.json import as_object_map, is_json_container, is_object, value_at, variant_to_text
 
 # Top-level flattened columns the raw tables never keep.
 IGNORED_FIELDS = ("extension", "identifier", "text_status", "text_div")
@@ -33,14 +33,24 @@ DEFAULT_MAX_DEPTH = 4
 
 SEPARATOR = "_"
 
+# Columns that the raw tables add themselves; a key of that name gets a suffix.
+RESERVED_NAMES = ("batch_name",)
+
 
 @dataclass(frozen=True)
 class FlatColumn:
-    """One flattened column: its key path, name and whether it holds JSON."""
+    """One flattened column: its key path, name and whether it holds JSON.
+
+    ``others`` are further key paths with the same name (a key may hold ``_``);
+    the first path with a value fills the column.  ``opened``: some rows hold
+    an object here, whose fields are columns of their own.
+    """
 
     path: tuple[str, ...]
     name: str
     is_json: bool
+    others: tuple[tuple[str, ...], ...] = ()
+    opened: bool = False
 
 
 def unfold_paths(objects: DataFrame, resource_col: str = "resource", keep: tuple[str, ...] = (),
@@ -113,20 +123,22 @@ def discover_columns(objects: DataFrame, resource_col: str = "resource", by: str
             break
         max_depth *= 2
     out: dict[str | None, dict[str, FlatColumn]] = {}
+    parents = {(r[by] if by else None, tuple(r["path"][:n])) for r in rows for n in range(1, len(r["path"]))}
     for r in sorted(rows, key=lambda r: tuple(r["path"])):
         key = r[by] if by else None
         path = tuple(r["path"])
         name = column_name(path)
         if len(path) == 0 or name in IGNORED_FIELDS:
             continue
+        if name in RESERVED_NAMES:
+            name += SEPARATOR
         cols = out.setdefault(key, {})
-        if name in cols:
-            # Two paths collapse to one name (a key holding '_'): one column
-            # that is JSON when either is.
-            prev = cols[name]
-            cols[name] = FlatColumn(prev.path, name, prev.is_json or bool(r["is_json"]))
-            continue
-        cols[name] = FlatColumn(path, name, bool(r["is_json"]))
+        opened = (key, path) in parents
+        prev = cols.get(name)
+        if prev is None:
+            cols[name] = FlatColumn(path, name, bool(r["is_json"]), (), opened)
+        else:
+            cols[name] = FlatColumn(prev.path, name, prev.is_json or bool(r["is_json"]), (*prev.others, path), prev.opened or opened)
     return {k: sorted(v.values(), key=lambda c: c.name) for k, v in out.items()}
 
 
@@ -139,12 +151,13 @@ def flatten_objects(objects: DataFrame, columns: list[FlatColumn], resource_col:
     """
     exprs = []
     for c in columns:
-        path = json_path(c.path)
-        if c.is_json:
-            v = F.try_variant_get(resource_col, path, "variant")
-            exprs.append(F.when(~F.is_variant_null(v), v).alias(c.name))
-        else:
-            exprs.append(F.try_variant_get(resource_col, path, "string").alias(c.name))
+        values = []
+        for path in (c.path, *c.others):
+            v = value_at(resource_col, path)
+            present = ~F.is_variant_null(v)
+            v = F.when(present & ~is_object(v) if c.opened else present, v)
+            values.append(v if c.is_json else variant_to_text(v))
+        exprs.append((F.coalesce(*values) if len(values) > 1 else values[0]).alias(c.name))
     return objects.select(*keep, *exprs)
 
 

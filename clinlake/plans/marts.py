@@ -17,20 +17,24 @@ from clinlake.operators.relational import attach_concept, attach_person
 
 
 def mart_condition_summary(conditions: DataFrame, concepts: DataFrame) -> DataFrame:
-    """Occurrences per diagnosis code and concept name, most frequent first."""
-    joined = attach_concept(conditions, concepts)
-    out = count_by(joined, F.col("condition_source_value").alias("snomed_code"), "concept_name")
+    """Occurrences per diagnosis code and concept name, most frequent first.
+
+    Codes are counted before the vocabulary is joined, here and below, so a
+    frequent code reaches the join as a single row.
+    """
+    counted = count_by(conditions, "condition_source_value")
+    out = attach_concept(counted, concepts).groupBy(F.col("condition_source_value").alias("snomed_code"), "concept_name").agg(
+        F.sum("count").alias("count"))
     return sort_by(out, "count", True, ("snomed_code", "concept_name"))
 
 
 def condition_prevalence(conditions: DataFrame, concepts: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Distinct patients and occurrences per code and concept name, by patient
     count descending.  Orphan person ids count as patients."""
-    joined = attach_concept(conditions, concepts, vocabulary)
-    out = count_distinct_by(
-        joined, [F.col("condition_source_value").alias("snomed_code"), "concept_name"], "person_id",
-        "patient_count", "total_occurrences",
-    )
+    counted = count_distinct_by(conditions, ["condition_source_value"], "person_id", "patient_count", "total_occurrences")
+    # Concepts with equal code and name repeat the occurrences, not the patients.
+    out = attach_concept(counted, concepts, vocabulary).groupBy(F.col("condition_source_value").alias("snomed_code"), "concept_name").agg(
+        F.max("patient_count").alias("patient_count"), F.sum("total_occurrences").alias("total_occurrences"))
     return sort_by(out, "patient_count", True, ("snomed_code", "concept_name"))
 
 
@@ -52,11 +56,11 @@ def mart_condition_prevalence_snomed(conditions: DataFrame, concepts: DataFrame)
 def mart_condition_by_gender(conditions: DataFrame, concepts: DataFrame, persons: DataFrame) -> DataFrame:
     """Occurrences per original gender text, code and concept name; a person
     id present in two batches doubles its rows, by design of this report."""
-    joined = attach_person(attach_concept(conditions, concepts), persons)
-    out = count_by(
-        joined, F.col("gender_source_value").alias("gender"), F.col("condition_source_value").alias("snomed_code"),
-        "concept_name",
-    )
+    per_person = attach_person(count_by(conditions, "person_id", "condition_source_value"), persons)
+    per_code = per_person.groupBy("gender_source_value", "condition_source_value").agg(F.sum("count").alias("count"))
+    out = attach_concept(per_code, concepts).groupBy(
+        F.col("gender_source_value").alias("gender"), F.col("condition_source_value").alias("snomed_code"), "concept_name"
+    ).agg(F.sum("count").alias("count"))
     return sort_within(out, "gender", "count", ("snomed_code", "concept_name"))
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 #   Python's json module.
 # - Batch names such as "007" must stay text when read back from partition
 #   folders, so partition values are never type-inferred.
+# - JSON keys that differ only in case are different columns.
 # - Overwriting a partitioned table replaces only the partitions written.
 REQUIRED_SQL_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.sql.caseSensitive": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 

@@ -36,9 +36,9 @@ def read_source_files(spark: SparkSession, root: str, batches: list[str] | None
 
     ``path`` is relative to the root.  Files are read whole, in parallel, one
     task per group of files; ``batches`` limits the read to those folders.
-    Spark's file sources never read files whose names start with ``_`` or
-    ``.``; such bundles must be renamed, or provided through a
-    ``bundle_files`` table, to be ingested.
+    A file that can't be read as text has a NULL body, so its batch fails as
+    malformed and no other does: this holds for bytes that aren't UTF-8, and
+    for names starting with ``_`` or ``.``, which Spark's file sources skip.
     """
     root = root.rstrip("/")
     hroot, fs = _filesystem(spark, root)
@@ -52,9 +52,21 @@ def read_source_files(spark: SparkSession, root: str, batches: list[str] | None
     dirs = [f"{qualified_root}/{b}" for b in batches]
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(dirs)
     # The reader reports plain (not percent-encoded) paths.
-    rel = F.substring(F.col("path"), len(qualified_root) + 2, 1 << 20)
-    return raw.select(
+    rel = F.substr(F.col("path"), F.lit(len(qualified_root) + 2))
+    text = F.col("content").cast("string")
+    files = raw.select(
         rel.alias("path"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
+        F.when(F.is_valid_utf8(text), text).alias("body"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
+    path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    skipped = [
+        (f"{b}/{s.getPath().getName()}", s.getModificationTime() / 1000)
+        for b in batches for s in fs.listStatus(path_type(f"{qualified_root}/{b}"))
+        if s.isFile() and s.getPath().getName().startswith(("_", "."))
+    ]
+    if not skipped:
+        return files
+    unread = spark.createDataFrame(skipped, "path string, seconds double").select(
+        "path", F.lit(None).cast("string").alias("body"), F.timestamp_seconds("seconds").cast("timestamp_ntz").alias("modified_at"))
+    return files.unionByName(unread)

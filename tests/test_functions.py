@@ -50,3 +50,14 @@ def test_concepts_and_references(spark):
     assert one_column(spark, ["a/b c/patient/p1.json"], codes.batch_of_key) == ["a/b c"]
     assert one_column(spark, [19700101, 20991231], dates.parse_compact_date, "int") == [
         datetime.date(1970, 1, 1), datetime.date(2099, 12, 31)]
+
+
+def test_json_document_rule_is_the_same_at_every_size(spark):
+    from clinlake.functions.json import is_json_document
+
+    small = [("{'a': 1}", False), ('{"a":1},0]garbage', False), ('{"a":1}}garbage', False), ('{"a":1} x', False), ('{"a":1}\n ', True), ("", False), (None, False)]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(small)], "i int, t string")
+    assert [r[1] for r in df.select("i", is_json_document("t")).orderBy("i").collect()] == [ok for _, ok in small]
+    filler = F.repeat(F.lit("x"), F.lit(17 * 1024 * 1024))
+    large = spark.range(1).select(is_json_document(F.concat(F.lit("{'a': '"), filler, F.lit("'}"))), is_json_document(F.concat(F.lit('{"a": "'), filler, F.lit('"}'))))
+    assert tuple(large.first()) == (False, True)

@@ -118,3 +118,29 @@ def test_staging_handles_partial_dates_and_spaces(spark, edge):
     assert persons["p8"]["birth_date"] is None and persons["p8"]["gender_concept_id"] == 0
     orphans = [r["person_id"] for r in jobs.orphan_conditions(spark, edge).collect()]
     assert orphans == ["Patient/p1"]
+
+
+def test_odd_keys_stop_no_batch(spark, tmp_path):
+    # Keys made up to collide: by case, with the batch column, by joined path,
+    # and with both quote characters; one field is a list here, an object there.
+    odd = [
+        patient("p1", "male", Gender="M", batch_name="x", maritalStatus={"text": "nested"}, contact=[{"a": 1}]),
+        patient("p2", "male", maritalStatus_text="flat", contact={"n": "one"}, **{"a'b\"c": "quoted"}),
+    ]
+    folder = write_snapshot(str(tmp_path), {"odd/1.json": bundle(*odd), "good/1.json": bundle(patient("p3", "female"))}, ["odd", "good"],
+                            concepts=concept_rows((1, "Alpha", "111")))
+    rows = {r["id"]: r for r in jobs.raw_patients(spark, folder).collect()}
+    assert set(rows) == {"p1", "p2", "p3"}
+    assert (rows["p1"]["gender"], rows["p1"]["Gender"], rows["p1"]["batch_name"], rows["p1"]["batch_name_"]) == ("male", "M", "odd", "x")
+    assert (rows["p1"]["maritalStatus_text"], rows["p2"]["maritalStatus_text"]) == ("nested", "flat")
+    assert rows["p2"]["a'b\"c"] == "quoted"
+    assert rows["p1"]["contact"] is not None and rows["p2"]["contact"] is None and rows["p2"]["contact_n"] == "one"
+    written = {r["table_name"]: r["rows"] for r in jobs.build_warehouse(spark, folder).collect()}
+    assert len(written) == 12 and written["raw_patients"] == 3 and written["raw_conditions"] == 0
+
+
+def test_model_is_stored_and_replaced(spark, edge, tmp_path):
+    path = str(tmp_path / "stg_patients")
+    for _ in range(2):
+        returned = jobs.stg_patients(spark, edge, path=path)
+        assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, returned.collect()))

@@ -12,7 +12,7 @@ def formatted_plan(df) -> str:
 
 
 def test_marts_have_no_python_and_prune_columns(spark, small_dir):
-    text = formatted_plan(jobs.mart_condition_by_gender(spark, small_dir))
+    text = formatted_plan(jobs.warehouse_tables(spark, small_dir)["mart_condition_by_gender"])
     assert "Python" not in text and "ArrowEval" not in text
     # Only the kind and the JSON body of the landed objects are scanned, and
     # the kind filter reaches the scan.
@@ -20,6 +20,19 @@ def test_marts_have_no_python_and_prune_columns(spark, small_dir):
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,condition)]" in text
 
 
+def test_codes_are_counted_before_the_vocabulary_is_joined(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tables = jobs.warehouse_tables(spark, small_dir)
+        for name in ("mart_condition_summary", "mart_condition_prevalence"):
+            tree = formatted_plan(tables[name]).split("\n\n")[0]
+            assert tree.index("Join") < tree.rindex("HashAggregate")
+            assert "HashAggregate" in tree[tree.index("Join"):]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_single_batch_pushes_path_prefix(spark, small_dir):
     text = formatted_plan(jobs.select_batches(spark, small_dir, "00003"))
     assert "StringStartsWith(path,00003/)" in text

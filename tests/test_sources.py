@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from clinlake.functions.json import is_json_document
 from clinlake.operators import bundles
 from clinlake.sources.files import list_root, read_source_files
 from clinlake.sources.vocabulary import read_vocabulary
@@ -29,6 +30,21 @@ def test_source_root_round_trip(spark, tmp_path):
     assert sorted(r["batch_name"] for r in selected) == sorted(BATCHES)
 
 
+def test_unreadable_files_fail_only_their_batch(spark, tmp_path):
+    for name in ("good", "hidden", "bytes"):
+        os.makedirs(tmp_path / name)
+        (tmp_path / name / "ok.json").write_text('{"entry": []}')
+    (tmp_path / "hidden" / "_h.json").write_text("{}")
+    (tmp_path / "hidden" / ".dot").write_text("{}")
+    (tmp_path / "bytes" / "latin.json").write_bytes('{"a": "é"}'.encode("latin-1"))  # deliberately not UTF-8
+    files = read_source_files(spark, str(tmp_path))
+    bodies = {r["path"]: r["body"] for r in files.collect()}
+    assert len(bodies) == 6
+    assert {p for p, b in bodies.items() if b is None} == {"hidden/_h.json", "hidden/.dot", "bytes/latin.json"}
+    valid = files.select("path", is_json_document("body").alias("ok")).collect()
+    assert {r["path"].split("/")[0] for r in valid if not r["ok"]} == {"hidden", "bytes"}
+
+
 def test_vocabulary_keeps_codes_as_text(spark, tmp_path):
     path = tmp_path / "concept.csv"
     path.write_text(
