@@ -10,7 +10,9 @@ Groups of copies are never expanded into pairs.  Equal sets are one document
 from the start.  Within a band, every member is compared with one
 representative; the links found so merge most groups at once.  Only where a
 band still joins different groups are its members compared across them, the
-smaller groups against the rest.
+smaller groups against the rest.  Members that hold too many shingles of their
+own to reach the threshold with anyone are left out first, which spares a crowd
+of loosely similar texts most of its pairs and loses no link.
 
 Defined results: a NULL, empty or blank text has an empty set and links with
 nothing; a text shorter than a shingle is one shingle; repeated rows have equal
@@ -20,7 +22,7 @@ sets and are linked; only key and text are read.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -34,7 +36,9 @@ from clinlake.operators.components import connected_components
 
 ROWS, BANDS = 5, 36
 LONG_ROWS, LONG_BANDS = 10, 120
-SKETCH_BITS = 512
+SKETCH_BITS, LONG_SKETCH_BITS = 512, 1024
+#: Times that members without a possible partner are taken out of a crowd.
+PRUNING_ROUNDS = 2
 #: Chance that a band misses every band, or its sketch, at the threshold.
 MISSED = 1e-6
 
@@ -44,13 +48,12 @@ _FLIPS = _random.integers(0, 2**32, _FUNCTIONS, dtype=np.uint64).astype(np.uint3
 _FACTORS = _random.integers(0, 2**32, _FUNCTIONS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
-def most_differing_bits(similarity: float) -> int:
+def most_differing_bits(similarity: float, samples: int = ROWS * BANDS, bits: int = SKETCH_BITS) -> int:
     """Sketch bits that two sets of this similarity may differ in, but for a
     chance below ``MISSED``: 5 standard deviations of samples and of bits."""
-    samples = ROWS * BANDS
     apart = samples * (1 - similarity) + 5 * math.sqrt(samples * similarity * (1 - similarity))
-    share = (1 - math.exp(-4 * apart / SKETCH_BITS)) / 2
-    return math.ceil(SKETCH_BITS * share + 5 * math.sqrt(SKETCH_BITS * share * (1 - share)) / 2)
+    share = (1 - math.exp(-4 * apart / bits)) / 2
+    return math.ceil(bits * share + 5 * math.sqrt(bits * share * (1 - share)) / 2)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -91,10 +94,14 @@ def band_keys(samples: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def odd_sketch(samples: np.ndarray, bits: int) -> np.ndarray:
+    """For each bit, whether an odd number of samples falls on it; packed."""
+    places = mix(samples + (np.arange(len(samples), dtype=np.uint64) << np.uint64(32))) % np.uint64(bits)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, words: int) -> DataFrame:
     """``id, n, same, sketch, bands`` per row of ``docs`` (id, text)."""
-    place = np.arange(ROWS * BANDS, dtype=np.uint64) << np.uint64(32)
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, same, sketches, bands = [], [], [], []
@@ -106,8 +113,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                     bands.append(None)
                     continue
                 samples = minhash(s, ROWS * BANDS)
-                bits = np.bincount((mix(samples + place) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+                sketches.append(odd_sketch(samples, SKETCH_BITS))
                 bands.append(band_keys(samples, BANDS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(sketches, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
@@ -124,8 +130,8 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(sets, "id bigint, shingles array<bigint>")
 
 
-def _differing_bits(a: Column, b: Column) -> Column:
-    return reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)])
+def _differing_bits(a: Column, b: Column, bits: int = SKETCH_BITS) -> Column:
+    return reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(bits // 64)])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -169,13 +175,15 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     # First each member's likeliest pair: it settles nearly every group.
     nearest = starred.groupBy("u").agg(F.min_by("v", "bits").alias("v"))
     links = stored(_confirmed(nearest, sets, percent), "links")
-    labels = stored(_labelled(wanted, links, save), "labels")
+    labels = stored(_merged(wanted.select("id", F.col("id").alias("label")), links, save), "labels")
 
-    # Then all pairs that would still join different groups.
+    # Then the other pairs that would still join different groups; only what
+    # these leave apart is compared across whole bands.
     u, v = labels.select(F.col("id").alias("u"), F.col("label").alias("lu")), labels.select(F.col("id").alias("v"), F.col("label").alias("lv"))
     rest = starred.join(u, "u").join(v, "v").filter("lu != lv").select("u", "v")
-    more = stored(_confirmed(rest.unionByName(close(_across(members, labels, sets)).select("u", "v")).distinct(), sets, percent), "late-links")
-    labels = stored(_labelled(wanted, links.unionByName(more), save), "labels")
+    labels = stored(_merged(labels, stored(_confirmed(rest, sets, percent), "more-links"), save), "labels")
+    last = stored(_confirmed(_across(members, labels, sets, percent), sets, percent), "late-links")
+    labels = stored(_merged(labels, last, save), "labels")
 
     merged = distinct.select("same", "n", "rep").join(labels, distinct["rep"] == labels["id"], "left").select(
         "same", "n", F.coalesce("label", "rep").alias("component"))
@@ -184,8 +192,8 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
-def _across(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of different groups that share a long band.
+def _across(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a long band and may be similar enough.
 
     Only members of bands that join several groups take part, and pairs within
     a group are never made: the largest group of a long band meets the others,
@@ -194,26 +202,63 @@ def _across(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [band_keys(minhash(s.values.to_numpy().view(np.uint64), _FUNCTIONS), LONG_BANDS) for s in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], names=["id", "bands"])
-
-    def joining(bands: DataFrame) -> DataFrame:
-        return bands.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("band")
+            samples = [minhash(s.values.to_numpy().view(np.uint64), _FUNCTIONS) for s in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([len(s) for s in batch.column(2)], pa.int64()),
+                 pa.array([odd_sketch(x, LONG_SKETCH_BITS) for x in samples], pa.list_(pa.int64())),
+                 pa.array([band_keys(x, LONG_BANDS) for x in samples], pa.list_(pa.int64()))],
+                names=["id", "set", "n", "sketch", "bands"])
 
     placed = members.filter("members > 2").select("band", "id").join(labels, "id")
-    crowded = placed.join(joining(placed), "band").select("id").distinct()
-    signed = sets.join(crowded, "id", "left_semi").mapInArrow(sign, "id bigint, bands array<bigint>")
-    placed = stored(signed.select("id", F.explode("bands").alias("band")).join(labels, "id"), "long-bands")
-    placed = placed.join(joining(placed), "band")
-    main = placed.groupBy("band", "label").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("label", "n").alias("main"))
-    minor = placed.join(main, "band").filter("label != main").select("band", F.col("id").alias("u"), F.col("label").alias("lu"), "main")
-    other = placed.select("band", F.col("id").alias("v"), F.col("label").alias("lv"))
-    return minor.join(other, "band").filter("lu != lv AND (lv = main OR u < v)").select("u", "v").distinct()
-
-
-def _labelled(nodes: DataFrame, links: DataFrame, save) -> DataFrame:
-    found = connected_components(links, save)
-    return nodes.join(found.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+    joining = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("band")
+    crowded = placed.join(joining, "band").select("id").distinct()
+    crowd = stored(sets.join(crowded, "id", "left_semi").select("id", F.xxhash64("shingles").alias("set"), "shingles"), "crowd")
+    signed = stored(crowd.mapInArrow(sign, "id bigint, set bigint, n bigint, sketch array<bigint>, bands array<bigint>"), "long-signatures")
+    placed = signed.select("id", "set", "n", F.explode("bands").alias("band")).join(labels, "id")
+    for _ in range(PRUNING_ROUNDS):
+        placed = stored(_with_partners(placed, crowd, percent), "long-bands")
+
+    main = placed.groupBy("band", "label").agg(F.count("*").alias("k")).groupBy("band").agg(F.max_by("label", "k").alias("main"))
+    sketched = placed.join(signed.select("set", "sketch").dropDuplicates(["set"]), "set")
+    u = sketched.join(main, "band").filter("label != main").select(
+        "band", "main", F.col("id").alias("u"), F.col("label").alias("lu"), F.col("n").alias("nu"), F.col("shared").alias("cu"), F.col("sketch").alias("su"))
+    v = sketched.select(
+        F.col("band").alias("place"), F.col("id").alias("v"), F.col("label").alias("lv"), F.col("n").alias("nv"), F.col("shared").alias("cv"), F.col("sketch").alias("sv"))
+    least = most_differing_bits(percent / 100, _FUNCTIONS, LONG_SKETCH_BITS)
+    near = (F.col("band") == F.col("place")) & F.expr("lu != lv AND (lv = main OR u < v)") & _reaches(
+        F.least("cu", "cv"), F.col("nu"), F.col("nv"), percent) & (_differing_bits(F.col("su"), F.col("sv"), LONG_SKETCH_BITS) <= least)
+    return u.join(v, near).select("u", "v").distinct()
+
+
+def _reaches(common: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with ``common`` ones are similar enough."""
+    return 100 * common >= percent * (n + m - common)
+
+
+def _with_partners(placed: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``placed`` whose set could link with another group of the band.
+
+    A shingle that no other set of the crowd holds is in no intersection.  So
+    ``shared``, the number of the other shingles, bounds what a set can have in
+    common with a partner; the best size of a partner is ``shared`` too, or the
+    nearest size that the band has.
+    """
+    held = crowd.join(placed.select("set").distinct(), "set", "left_semi").select("set", F.explode("shingles").alias("shingle"))
+    own = held.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last")).filter("set = last").groupBy("set").agg(F.count("*").alias("own"))
+    bands = placed.groupBy("band").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("smallest"), F.max("n").alias("largest")).filter("low != high")
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    size = F.greatest("smallest", F.least("shared", "largest"))
+    return placed.select("id", "set", "n", "band", "label").join(own, "set", "left").withColumn("shared", shared).join(bands, "band").filter(
+        _reaches(F.least("shared", size), F.col("n"), size, percent)).select("id", "set", "n", "band", "label", "shared")
+
+
+def _merged(labels: DataFrame, links: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``labels`` (id, label) after joining the groups that ``links`` connect."""
+    u, v = labels.select(F.col("id").alias("u"), F.col("label").alias("lu")), labels.select(F.col("id").alias("v"), F.col("label").alias("lv"))
+    groups = links.join(u, "u").join(v, "v").select(F.col("lu").alias("u"), F.col("lv").alias("v")).distinct()
+    found = connected_components(groups, save).select(F.col("node").alias("label"), F.col("label").alias("smallest"))
+    return labels.join(found, "label", "left").select("id", F.coalesce("smallest", "label").alias("label"))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:

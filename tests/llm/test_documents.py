@@ -55,6 +55,21 @@ def test_near_duplicates(docs, size):
         assert {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    """Many edits of one text, most of them too far apart to be linked."""
+    base = prose(7, 150)
+    rows = [(i, edited(base, i, i % 9)) for i in range(250)]
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, t in rows for w in [t.split()]}
+    label = {i: i for i in sets}
+    for a, b in itertools.combinations(sets, 2):
+        if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((label[a], label[b]))
+            label = {k: low if v == high else v for k, v in label.items()}
+    assert 50 < len(set(label.values())) < 200
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == label
+
+
 def test_repeated_text(docs):
     seen, want = set(), {}
     for r in docs.orderBy("doc_id").collect():
