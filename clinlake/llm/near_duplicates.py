@@ -7,12 +7,13 @@ differ tell the size of the difference of the samples, which discards pairs
 that only share a band by chance.  What remains is confirmed on the full sets.
 
 Groups of copies are never expanded into pairs.  Equal sets are one document
-from the start.  Within a band, every member is compared with one
-representative; the links found so merge most groups at once.  Only where a
-band still joins different groups are its members compared across them, the
-smaller groups against the rest.  Members that hold too many shingles of their
-own to reach the threshold with anyone are left out first, which spares a crowd
-of loosely similar texts most of its pairs and loses no link.
+from the start.  Every band has a hub, the member that shares most bands with
+others, and each member is first compared with the hubs of its bands only; the
+links found settle most groups.  Where a band still joins different groups, its
+members are described by their differences from the hub.  Two similar members
+that are not both similar to the hub must differ from it in the same places, so
+only members that share one of their rarest differences are compared.  This
+spares a crowd of loosely similar texts its pairs and loses no link.
 
 Defined results: a NULL, empty or blank text has an empty set and links with
 nothing; a text shorter than a shingle is one shingle; repeated rows have equal
@@ -22,12 +23,12 @@ sets and are linked; only key and text are read.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.llm.tables import stored
@@ -35,20 +36,17 @@ from clinlake.llm.vectors import mix, slices, text_bytes, word_hashes
 from clinlake.operators.components import connected_components
 
 ROWS, BANDS = 5, 36
-LONG_ROWS, LONG_BANDS = 10, 120
-SKETCH_BITS, LONG_SKETCH_BITS = 512, 1024
-#: Times that members without a possible partner are taken out of a crowd.
-PRUNING_ROUNDS = 2
+SKETCH_BITS = 512
 #: Chance that a band misses every band, or its sketch, at the threshold.
 MISSED = 1e-6
 
 _random = np.random.default_rng(5)
-_FUNCTIONS = LONG_ROWS * LONG_BANDS
+_FUNCTIONS = ROWS * BANDS
 _FLIPS = _random.integers(0, 2**32, _FUNCTIONS, dtype=np.uint64).astype(np.uint32)
 _FACTORS = _random.integers(0, 2**32, _FUNCTIONS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
-def most_differing_bits(similarity: float, samples: int = ROWS * BANDS, bits: int = SKETCH_BITS) -> int:
+def most_differing_bits(similarity: float, samples: int = _FUNCTIONS, bits: int = SKETCH_BITS) -> int:
     """Sketch bits that two sets of this similarity may differ in, but for a
     chance below ``MISSED``: 5 standard deviations of samples and of bits."""
     apart = samples * (1 - similarity) + 5 * math.sqrt(samples * similarity * (1 - similarity))
@@ -76,7 +74,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield hashes[:0]
 
 
-def minhash(shingles: np.ndarray, functions: int) -> np.ndarray:
+def minhash(shingles: np.ndarray, functions: int = _FUNCTIONS) -> np.ndarray:
     """One sample per hash function: the smallest scrambled shingle."""
     low, flips, factors = shingles.astype(np.uint32), _FLIPS[:functions, None], _FACTORS[:functions, None]
     best = np.full(functions, 2**32 - 1, np.uint32)
@@ -112,7 +110,7 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
                     sketches.append(None)
                     bands.append(None)
                     continue
-                samples = minhash(s, ROWS * BANDS)
+                samples = minhash(s)
                 sketches.append(odd_sketch(samples, SKETCH_BITS))
                 bands.append(band_keys(samples, BANDS))
             yield pa.RecordBatch.from_arrays(
@@ -152,38 +150,29 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     distinct = stored(groups, "distinct-sets")
     least = most_differing_bits(percent / 100)
 
-    # Members of every band that several different sets share.
+    # Members of every band that several different sets share, with its hub.
     band_rows = distinct.select(F.col("rep").alias("id"), F.explode("bands").alias("band"))
-    # The representative differs from band to band, so that a member meets several.
-    centre = F.min(F.struct(F.xxhash64("id", "band").alias("order"), F.col("id").alias("id")))["id"]
-    shared = band_rows.groupBy("band").agg(centre.alias("centre"), F.count("*").alias("members")).filter("members > 1")
-    members = stored(band_rows.join(shared, "band"), "band-members")
+    crowds = band_rows.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    placed = stored(band_rows.join(crowds, "band"), "band-rows")
+    standing = placed.groupBy("id").agg(F.sum("members").alias("standing"))
+    hubs = placed.join(standing, "id").groupBy("band").agg(F.max(F.struct("standing", "id"))["id"].alias("hub"))
+    members = stored(placed.join(hubs, "band"), "band-members")
     sketches = distinct.select(F.col("rep").alias("id"), "sketch", "n")
 
     def close(pairs: DataFrame) -> DataFrame:
-        """Pairs that the sketches and sizes allow, with their distance."""
+        """Pairs that the sketches and sizes allow."""
         s = sketches.select(F.col("id").alias("u"), F.col("sketch").alias("su"), F.col("n").alias("nu"))
         t = sketches.select(F.col("id").alias("v"), F.col("sketch").alias("sv"), F.col("n").alias("nv"))
-        return pairs.join(s, "u").join(t, "v").withColumn("bits", _differing_bits(F.col("su"), F.col("sv"))).filter(
-            (F.col("bits") <= least) & (100 * F.least("nu", "nv") >= percent * F.greatest("nu", "nv"))).select("u", "v", "bits")
+        return pairs.join(s, "u").join(t, "v").filter(
+            (_differing_bits(F.col("su"), F.col("sv")) <= least) & (100 * F.least("nu", "nv") >= percent * F.greatest("nu", "nv"))).select("u", "v")
 
-    starred = stored(close(members.filter("id != centre").select(F.col("id").alias("u"), F.col("centre").alias("v")).distinct()), "band-pairs")
     wanted = members.select("id").distinct()
     sets = stored(_sets(rows.join(wanted, "id", "left_semi"), words), "shingle-sets")
-    save = lambda df, name: stored(df, name)
-
-    # First each member's likeliest pair: it settles nearly every group.
-    nearest = starred.groupBy("u").agg(F.min_by("v", "bits").alias("v"))
-    links = stored(_confirmed(nearest, sets, percent), "links")
-    labels = stored(_merged(wanted.select("id", F.col("id").alias("label")), links, save), "labels")
-
-    # Then the other pairs that would still join different groups; only what
-    # these leave apart is compared across whole bands.
-    u, v = labels.select(F.col("id").alias("u"), F.col("label").alias("lu")), labels.select(F.col("id").alias("v"), F.col("label").alias("lv"))
-    rest = starred.join(u, "u").join(v, "v").filter("lu != lv").select("u", "v")
-    labels = stored(_merged(labels, stored(_confirmed(rest, sets, percent), "more-links"), save), "labels")
-    last = stored(_confirmed(_across(members, labels, sets, percent), sets, percent), "late-links")
-    labels = stored(_merged(labels, last, save), "labels")
+    starred = close(members.filter("id != hub").select(F.col("id").alias("u"), F.col("hub").alias("v")).distinct())
+    links = stored(_confirmed(starred, sets, percent), "links")
+    labels = stored(_merged(wanted.select("id", F.col("id").alias("label")), links), "labels")
+    late = stored(_confirmed(_across(members, labels, sets, percent), sets, percent), "late-links")
+    labels = stored(_merged(labels, late), "labels")
 
     merged = distinct.select("same", "n", "rep").join(labels, distinct["rep"] == labels["id"], "left").select(
         "same", "n", F.coalesce("label", "rep").alias("component"))
@@ -193,71 +182,49 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def _across(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups that share a long band and may be similar enough.
-
-    Only members of bands that join several groups take part, and pairs within
-    a group are never made: the largest group of a long band meets the others,
-    and the others meet each other.
+    """Pairs of different groups that share a band and may be similar enough.
+
+    Let ``a`` and ``b`` be the numbers of differences of two sets from their
+    hub.  Similar sets differ from each other in at most ``apart`` shingles, so
+    they share at least ``common = (a + b - apart) / 2`` of these differences.
+    With the rarest first, one of those is among the first ``a - common + 1``
+    and the first ``b - common + 1``.  ``common`` is above 0 unless both sets
+    are similar to the hub, and then they are in one group already.
     """
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            samples = [minhash(s.values.to_numpy().view(np.uint64), _FUNCTIONS) for s in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(s) for s in batch.column(2)], pa.int64()),
-                 pa.array([odd_sketch(x, LONG_SKETCH_BITS) for x in samples], pa.list_(pa.int64())),
-                 pa.array([band_keys(x, LONG_BANDS) for x in samples], pa.list_(pa.int64()))],
-                names=["id", "set", "n", "sketch", "bands"])
-
-    placed = members.filter("members > 2").select("band", "id").join(labels, "id")
+    placed = members.filter("members > 2").select("band", "hub", "id").join(labels, "id")
     joining = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("band")
-    crowded = placed.join(joining, "band").select("id").distinct()
-    crowd = stored(sets.join(crowded, "id", "left_semi").select("id", F.xxhash64("shingles").alias("set"), "shingles"), "crowd")
-    signed = stored(crowd.mapInArrow(sign, "id bigint, set bigint, n bigint, sketch array<bigint>, bands array<bigint>"), "long-signatures")
-    placed = signed.select("id", "set", "n", F.explode("bands").alias("band")).join(labels, "id")
-    for _ in range(PRUNING_ROUNDS):
-        placed = stored(_with_partners(placed, crowd, percent), "long-bands")
-
-    main = placed.groupBy("band", "label").agg(F.count("*").alias("k")).groupBy("band").agg(F.max_by("label", "k").alias("main"))
-    sketched = placed.join(signed.select("set", "sketch").dropDuplicates(["set"]), "set")
-    u = sketched.join(main, "band").filter("label != main").select(
-        "band", "main", F.col("id").alias("u"), F.col("label").alias("lu"), F.col("n").alias("nu"), F.col("shared").alias("cu"), F.col("sketch").alias("su"))
-    v = sketched.select(
-        F.col("band").alias("place"), F.col("id").alias("v"), F.col("label").alias("lv"), F.col("n").alias("nv"), F.col("shared").alias("cv"), F.col("sketch").alias("sv"))
-    least = most_differing_bits(percent / 100, _FUNCTIONS, LONG_SKETCH_BITS)
-    near = (F.col("band") == F.col("place")) & F.expr("lu != lv AND (lv = main OR u < v)") & _reaches(
-        F.least("cu", "cv"), F.col("nu"), F.col("nv"), percent) & (_differing_bits(F.col("su"), F.col("sv"), LONG_SKETCH_BITS) <= least)
-    return u.join(v, near).select("u", "v").distinct()
-
-
-def _reaches(common: Column, n: Column, m: Column, percent: int) -> Column:
-    """Whether sets of ``n`` and ``m`` shingles with ``common`` ones are similar enough."""
-    return 100 * common >= percent * (n + m - common)
-
-
-def _with_partners(placed: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``placed`` whose set could link with another group of the band.
-
-    A shingle that no other set of the crowd holds is in no intersection.  So
-    ``shared``, the number of the other shingles, bounds what a set can have in
-    common with a partner; the best size of a partner is ``shared`` too, or the
-    nearest size that the band has.
-    """
-    held = crowd.join(placed.select("set").distinct(), "set", "left_semi").select("set", F.explode("shingles").alias("shingle"))
-    own = held.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("last")).filter("set = last").groupBy("set").agg(F.count("*").alias("own"))
-    bands = placed.groupBy("band").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.min("n").alias("smallest"), F.max("n").alias("largest")).filter("low != high")
-    shared = F.col("n") - F.coalesce("own", F.lit(0))
-    size = F.greatest("smallest", F.least("shared", "largest"))
-    return placed.select("id", "set", "n", "band", "label").join(own, "set", "left").withColumn("shared", shared).join(bands, "band").filter(
-        _reaches(F.least("shared", size), F.col("n"), size, percent)).select("id", "set", "n", "band", "label", "shared")
-
-
-def _merged(labels: DataFrame, links: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    crowd = placed.join(joining, "band").select("hub", "id", "label").distinct()
+    hub_sets = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("core"))
+    apart = stored(crowd.join(sets, "id").join(hub_sets, "hub").select(
+        "hub", "id", "label", F.size("shingles").alias("n"),
+        F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles")).alias("differences")), "differences")
+
+    each = apart.select("hub", "id", "label", "n", F.size("differences").alias("size"), F.explode("differences").alias("difference"))
+    # A difference that no other member has is rarest, and pairs it with nobody.
+    known = each.groupBy("hub", "difference").agg(F.count("*").alias("holders")).filter("holders > 1")
+    member = Window.partitionBy("hub", "id")
+    ranked = each.join(known, ["hub", "difference"]).withColumn(
+        "place", F.col("size") - F.count("*").over(member) + F.row_number().over(member.orderBy("holders", "difference")))
+    first = stored(ranked.filter(F.col("place") <= 1 + _most_apart(F.col("n"), F.col("n") * 100 / percent, percent)), "rare-differences")
+
+    u = first.select("hub", "difference", *[F.col(c).alias(f"{c}_u") for c in ("id", "label", "n", "size", "place")])
+    v = first.select("hub", "difference", *[F.col(c).alias(f"{c}_v") for c in ("id", "label", "n", "size", "place")])
+    common = F.ceil((F.col("size_u") + F.col("size_v") - _most_apart(F.col("n_u"), F.col("n_v"), percent)) / 2)
+    near = F.expr("id_u < id_v AND label_u != label_v") & (
+        F.col("place_u") <= F.col("size_u") - common + 1) & (F.col("place_v") <= F.col("size_v") - common + 1)
+    return u.join(v, ["hub", "difference"]).filter(near).select(F.col("id_u").alias("u"), F.col("id_v").alias("v")).distinct()
+
+
+def _most_apart(n: Column, m: Column, percent: int) -> Column:
+    """Shingles that only one of two similar sets of ``n`` and ``m`` can hold."""
+    return F.floor((100 - percent) * (n + m) / (100 + percent))
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` (id, label) after joining the groups that ``links`` connect."""
     u, v = labels.select(F.col("id").alias("u"), F.col("label").alias("lu")), labels.select(F.col("id").alias("v"), F.col("label").alias("lv"))
     groups = links.join(u, "u").join(v, "v").select(F.col("lu").alias("u"), F.col("lv").alias("v")).distinct()
-    found = connected_components(groups, save).select(F.col("node").alias("label"), F.col("label").alias("smallest"))
+    found = connected_components(groups, stored).select(F.col("node").alias("label"), F.col("label").alias("smallest"))
     return labels.join(found, "label", "left").select("id", F.coalesce("smallest", "label").alias("label"))
 
 
