@@ -5,6 +5,9 @@ repetition figures of a text with built-in functions; ``RULES`` is a table of
 thresholds on their ratios, and ``rule_verdict`` turns such a table into a
 single boolean column.  Nothing is shuffled and no user function runs.
 
+Few stop words are no fault by themselves: the text may be short or in a
+language without a list.  They reject a text only with another sign of junk.
+
 Defined results: a NULL, empty or blank text has zero words and fails the base
 rule; repeated rows are judged one by one; other columns are never read.
 """
@@ -26,28 +29,38 @@ WINDOW = 5
 
 # Very common words of English, Spanish, French and German: running text in
 # any of them holds several per hundred words, menus and word lists hardly any.
+# Words are compared in lower case and without the punctuation around them.
 STOP_WORDS = (
     "the of and to in is that for with was on are by as it this be from or an at "
     "de la que el en y los se del las un por con una su para es no al lo "
     "le les des et du une est dans qui pour pas au sur ne ce il "
     "der die und den von zu das mit sich des auf ist im dem nicht ein eine er"
 ).split()
+PUNCTUATION = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»‹›“”„‘’‚¿¡…–—"
 
 
 class Rule(NamedTuple):
-    """Keep a text while ``low <= numerator / denominator <= high``."""
+    """Keep a text while ``low <= numerator / denominator <= high``.
+
+    With ``signs``, a ratio out of bounds rejects a text only if one of these
+    rules fails too.
+    """
 
     numerator: str
     denominator: str
     low: float
     high: float
+    signs: tuple[Rule, ...] = ()
 
 
 RULES = (
     Rule("word_chars", "n_words", 2.0, 15.0),
     Rule("n_symbols", "n_words", 0.0, 0.25),
-    Rule("n_stop_words", "n_words", 0.02, 1.0),
     Rule("n_dup_lines", "n_lines", 0.0, 0.5),
+    Rule("n_stop_words", "n_words", 0.02, 1.0, signs=(
+        Rule("n_symbols", "n_words", 0.0, 0.125),
+        Rule("n_dup_lines", "n_lines", 0.0, 0.25),
+    )),
 )
 
 
@@ -99,7 +112,7 @@ def text_measures(text: Column) -> Column:
             (F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
             F.size(rows).cast("long").alias("n_lines"),
-            F.size(F.filter(words, lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         )))
 
     return let(F.split(text, f"[{BLANK}]"), of_pieces)
@@ -113,8 +126,12 @@ def base_failed(m: Column) -> Column:
 def rule_verdict(m: Column, rules: Sequence[Rule] = RULES) -> Column:
     """True where the measures ``m`` meet every rule; a ratio with an empty
     denominator fails."""
-    checks = [F.coalesce(F.try_divide(m[r.numerator], m[r.denominator]).between(r.low, r.high), F.lit(False)) for r in rules]
-    return reduce(lambda a, b: a & b, checks, F.lit(True))
+
+    def met(r: Rule) -> Column:
+        within = F.coalesce(F.try_divide(m[r.numerator], m[r.denominator]).between(r.low, r.high), F.lit(False))
+        return within | rule_verdict(m, r.signs) if r.signs else within
+
+    return reduce(lambda a, b: a & b, map(met, rules), F.lit(True))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", measures: str = "measures",

@@ -114,6 +114,14 @@ def test_quality_measures(spark, docs):
     assert quality.keep_good_documents(docs).columns == docs.columns
 
 
+def test_few_stop_words_need_another_sign_of_junk(spark):
+    # Made-up texts: stop words with capitals and punctuation, a language without a list, and menus.
+    texts = {"De, " + prose(1, 9): (1, True), "«AT» " + prose(2, 9) + " (que)": (2, True), prose(3, 60): (0, True),
+             " | ".join(prose(4, 60).split()): (0, False), prose(5, 60).replace(" ", " * ", 12): (0, False), "The " + prose(5, 60).replace(" ", " * ", 12) + " end of it.": (3, True)}
+    rows = {r.text: (r.measures.n_stop_words, r.measures.kept) for r in quality.judge_quality(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert rows == texts
+
+
 def test_passages_found_after_edits(spark, docs):
     items = {i: prose(500 + i, 15 + i) for i in range(40)}
     benchmark = spark.createDataFrame([*items.items(), (90, None), (91, ""), (92, "too short")], "item_id int, text string")
