@@ -1,14 +1,10 @@
-"""Benchmark passages in training documents, found by CGK embedding.
+"""Benchmark passages in training documents, found by unedited pieces.
 
-A CGK random walk reads a sequence of words and repeats each one a random
-number of times, decided by the word itself; after an edit the walks over two
-similar passages soon fall into step again, so few edits become few positions
-that differ.  Every repetition samples some positions of the walk and looks
-them up in a table of the benchmark's passages.  Each hit is then confirmed by
-the exact edit distance, counted in words, between item and document.
-
-Walks start at every ``STRIDE``-th word of a document and at every word of an
-item, so one of them lines up wherever the passage stands.
+An item that may have ``k`` of its words edited is cut into ``k + 1`` pieces.
+Every edit spoils one piece at most, so wherever the item stands, at least one
+piece stands there word for word.  The pieces are looked up at every word of a
+document, and each hit is confirmed by the exact edit distance, counted in
+words, between item and document.  No passage within the bound is missed.
 
 Defined results: words are runs of letters and digits, without case of A-Z; a
 NULL or empty text holds no passage; an item of fewer than ``LEAST_WORDS``
@@ -28,7 +24,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from clinlake.llm.vectors import mix, slices, text_bytes, word_hashes
 
-REPETITIONS, STEPS, SAMPLES, STRIDE = 6, 16, 8, 5
 LEAST_WORDS = 12
 EDITED_SHARE = 0.2
 #: Benchmark text held by an executor at once; larger benchmarks go in blocks.
@@ -38,25 +33,15 @@ _FILTER_BITS = 22
 _SEPARATORS = np.ones(128, bool)
 _SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _SEPARATORS = np.concatenate([_SEPARATORS, np.zeros(128, bool)])
-_random = np.random.default_rng(2)
-_SAMPLED = [np.sort(_random.choice(STEPS, SAMPLES, replace=False)) for _ in range(REPETITIONS)]
-
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, repetition: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sampled positions of the walks from ``starts`` as one number each,
-    and the furthest word that each read."""
-    moves = mix(words + np.uint64(repetition + 1)).astype(np.uint16)
-    at, last, top = starts.copy(), starts, len(words) - 1
-    keys = np.full(len(starts), repetition + 1, np.uint64)
-    sampled = set(_SAMPLED[repetition].tolist())
-    for step in range(max(sampled) + 1):
-        if step in sampled:
-            keys = (keys ^ words[at]) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(29)
-            last = at.copy()
-        at += (moves[at] >> np.uint16(step)) & np.uint16(1)
-        np.minimum(at, top, out=at)
-    return keys, last
+
+
+def run_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """One number for each run of ``length`` successive words."""
+    n = max(0, len(words) - length + 1)
+    keys = np.full(n, length, np.uint64)
+    for k in range(length):
+        keys = mix(keys ^ words[k:k + n])
+    return keys
 
 
 def edit_distance(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
@@ -79,23 +64,22 @@ class Passages:
         words, ends = word_hashes(data, offsets, _SEPARATORS)
         self.items = [words[a:b] for a, b in zip(ends[:-1], ends[1:])]
         self.words = [set(item.tolist()) for item in self.items]
-        keys, items, places = [], [], []
+        pieces = {}
         for i, item in enumerate(self.items):
             if len(item) < LEAST_WORDS:
                 continue
-            padded = np.append(item, np.zeros(STEPS, np.uint64))
-            for r in range(REPETITIONS):
-                found, last = walk_keys(padded, np.arange(len(item)), r)
-                inside = np.flatnonzero(last < len(item))
-                keys.append(found[inside])
-                items.append(np.full(len(inside), i))
-                places.append(inside)
-        join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
-        keys = join(keys, np.uint64)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.item, self.place = keys[order], join(items, np.int64)[order], join(places, np.int64)[order]
-        self.seen = np.zeros(1 << _FILTER_BITS, bool)
-        self.seen[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
+            n = int(len(item) * EDITED_SHARE) + 1
+            cuts = [len(item) * k // n for k in range(n + 1)]
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                pieces.setdefault(end - start, []).append((i, start))
+        #: By length of the pieces: their keys in order, items and places.
+        self.tables = {}
+        for length, found in pieces.items():
+            keys = np.concatenate([run_keys(self.items[i][start:start + length], length) for i, start in found])
+            order = np.argsort(keys, kind="stable")
+            seen = np.zeros(1 << _FILTER_BITS, bool)
+            seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
+            self.tables[length] = keys[order], *np.array(found)[order].T, seen
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """``text, item, edits, end word`` of every passage found, once per
@@ -103,18 +87,18 @@ class Passages:
         data, offsets = text_bytes(texts)
         for a, b in slices(offsets, 4_000_000):
             words, ends = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], _SEPARATORS)
-            for text, item, edits, end in self._find(words, ends) if len(words) and len(self.keys) else ():
+            for text, item, edits, end in self._find(words, ends) if len(words) else ():
                 yield a + text, item, edits, end
 
     def _find(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        starts, hits = np.arange(0, len(words), STRIDE), []
-        for r in range(REPETITIONS):
-            keys, _ = walk_keys(words, starts, r)
-            likely = np.flatnonzero(self.seen[keys >> np.uint64(64 - _FILTER_BITS)])
-            low, high = np.searchsorted(self.keys, keys[likely], "left"), np.searchsorted(self.keys, keys[likely], "right")
+        hits = []
+        for length, (table, items, places, seen) in self.tables.items():
+            keys = run_keys(words, length)
+            likely = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
+            low, high = np.searchsorted(table, keys[likely], "left"), np.searchsorted(table, keys[likely], "right")
             some = high > low
-            for w, x, y in zip(starts[likely[some]], low[some], high[some]):
-                hits.append(np.stack([self.item[x:y], w - self.place[x:y], np.full(y - x, w)], 1))
+            for w, x, y in zip(likely[some], low[some], high[some]):
+                hits.append(np.stack([items[x:y], w - places[x:y], np.full(y - x, w)], 1))
         if not hits:
             return
         item, begin, word = np.concatenate(hits).T

@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from clinlake.llm import decontamination, language_id, near_duplicates, quality, repeated_text
@@ -136,6 +137,21 @@ def test_passages_found_after_edits(spark, docs):
     assert decontamination.find_passages(planted, benchmark.limit(0)).count() == 0
 
 
+def test_passages_found_at_the_full_edit_share():
+    """Every length of item, with a fifth of its words replaced, left out or added."""
+    r = random.Random(5)
+    for n in [*range(12, 41), 60, 100]:
+        for trial in range(12):
+            item, edits = prose(1000 * n + trial, n), n // 5
+            words = item.split()
+            # Evenly spread edits leave the shortest unedited runs.
+            places = [(k + 1) * n // (edits + 1) for k in range(edits)] if trial < 3 else r.sample(range(n), edits)
+            for place in sorted(places, reverse=True):
+                words[place:place + 1] = ([f"x{place}"], [], [f"x{place}", words[place]])[trial % 3]
+            text = f"{prose(-n, 30 + trial)} {' '.join(words)} {prose(n, 30)}"
+            assert [x[:2] for x in decontamination.Passages([item]).find(pa.array(["", text]))] == [(1, 0)], (n, trial)
+
+
 def test_languages(spark):
     # Two made-up languages with different letters and word shapes.
     a = lambda i: prose(i, 60)
