@@ -8,12 +8,15 @@ words, between item and document.  No passage within the bound is missed.
 
 Defined results: words are runs of letters and digits, without case of A-Z; a
 NULL or empty text holds no passage; an item of fewer than ``LEAST_WORDS``
-words can't be told from common phrases and is never found; repeated items are
-found each, repeated rows are judged one by one; empty tables match nothing.
+words is found only word for word; one of fewer than ``TELLING_WORDS`` can't be
+told from common phrases, so it isn't looked up: a warning counts these items
+and ``items_too_short`` lists them; repeated items are found each, repeated rows
+are judged one by one; empty tables match nothing.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from clinlake.llm.vectors import mix, slices, text_bytes, word_hashes
 
-LEAST_WORDS = 12
+LEAST_WORDS, TELLING_WORDS = 12, 4
 EDITED_SHARE = 0.2
 #: Benchmark text held by an executor at once; larger benchmarks go in blocks.
 BLOCK_BYTES = 16_000_000
@@ -35,6 +38,11 @@ _SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _SEPARATORS = np.concatenate([_SEPARATORS, np.zeros(128, bool)])
 
 
+def edits_allowed(n_words: int) -> int:
+    """How many words of an item may be edited."""
+    return int(n_words * EDITED_SHARE) if n_words >= LEAST_WORDS else 0
+
+
 def run_keys(words: np.ndarray, length: int) -> np.ndarray:
     """One number for each run of ``length`` successive words."""
     n = max(0, len(words) - length + 1)
@@ -66,9 +74,9 @@ class Passages:
         self.words = [set(item.tolist()) for item in self.items]
         pieces = {}
         for i, item in enumerate(self.items):
-            if len(item) < LEAST_WORDS:
+            if len(item) < TELLING_WORDS:
                 continue
-            n = int(len(item) * EDITED_SHARE) + 1
+            n = edits_allowed(len(item)) + 1
             cuts = [len(item) * k // n for k in range(n + 1)]
             for start, end in zip(cuts[:-1], cuts[1:]):
                 pieces.setdefault(end - start, []).append((i, start))
@@ -110,7 +118,7 @@ class Passages:
             if (t, i) in done:
                 continue
             passage = self.items[i]
-            allowed = int(len(passage) * EDITED_SHARE)
+            allowed = edits_allowed(len(passage))
             start = max(int(ends[t]), diagonal * 4 - allowed)
             region = words[start:min(int(ends[t + 1]), diagonal * 4 + 4 + len(passage) + allowed)]
             if len(self.words[i].difference(region.tolist())) > allowed:
@@ -121,6 +129,18 @@ class Passages:
                 yield t, i, edits, start + end - int(ends[t])
 
 
+def items_too_short(benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``benchmark`` that have words, but too few to be looked up."""
+    n_words = F.size(F.regexp_extract_all(F.col(text), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
+    return benchmark.filter(n_words.between(1, TELLING_WORDS - 1))
+
+
+def _warn_of_short_items(benchmark: DataFrame, text: str) -> None:
+    n = items_too_short(benchmark, text).count()
+    if n:
+        warnings.warn(f"{n} benchmark items of fewer than {TELLING_WORDS} words are not looked up; items_too_short lists them", stacklevel=3)
+
+
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list, list[str]]]:
     """The benchmark's ids and texts, in blocks of bounded size."""
     rows = benchmark.filter(F.col(text).isNotNull()).select(F.col(item).alias("item"), F.col(text).alias("text"))
@@ -133,7 +153,8 @@ def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list,
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """``key, item, edits, end_word``: every benchmark item that stands in a
-    document with at most a fifth of its words edited."""
+    document with at most a fifth of its words edited, short items unedited."""
+    _warn_of_short_items(benchmark, text)
     found = None
     kinds = f"key {docs.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}, edits bigint, end_word bigint"
     kind = to_arrow_type(benchmark.schema[item].dataType)
@@ -157,6 +178,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", it
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with unchanged columns."""
+    _warn_of_short_items(benchmark, text)
     column = docs.columns.index(text)
     for _, texts in _blocks(benchmark, item, text):
         shared = docs.sparkSession.sparkContext.broadcast(texts)

@@ -152,6 +152,20 @@ def test_passages_found_at_the_full_edit_share():
             assert [x[:2] for x in decontamination.Passages([item]).find(pa.array(["", text]))] == [(1, 0)], (n, trial)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = {n: prose(40 + n, n) for n in range(1, 12)}
+    benchmark = spark.createDataFrame([*items.items(), (90, None), (91, " ?")], "item_id int, text string")
+    texts = [(n, f"{prose(-n, 20)}, {t.upper()}! {prose(n, 20)}") for n, t in items.items()]
+    texts += [(n + 100, f"{prose(-n, 20)} {edited(t, n, 1)} {prose(n, 20)}") for n, t in items.items()] + [(n + 200, t) for n, t in items.items()]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    with pytest.warns(UserWarning, match="3 benchmark items"):
+        found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {(n + k, n, 0) for n in range(4, 12) for k in (0, 200)}
+    assert {r.item_id for r in decontamination.items_too_short(benchmark).collect()} == {1, 2, 3}
+    with pytest.warns(UserWarning, match="3 benchmark items"):
+        assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - len(found)
+
+
 def test_languages(spark):
     # Two made-up languages with different letters and word shapes.
     a = lambda i: prose(i, 60)
