@@ -232,6 +232,10 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", w
     """``docs`` with one row of each near-duplicate group.
 
     Rows are told apart by key; of rows that repeat the kept key one stays.
+    Rows without a key can't repeat one and all stay.
     """
     gone = find_near_duplicates(docs, key, text, words, percent).filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone"))
-    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    left = docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    # A sort-merge join has dealt out and sorted the rows by key already.
+    nth = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return left.withColumn("_nth", nth).filter((F.col("_nth") == 1) | F.col(key).isNull()).drop("_nth")

@@ -56,6 +56,14 @@ def test_near_duplicates(docs, size):
         assert {r.doc_id for r in kept.collect()} == set(label.values())
 
 
+def test_rows_that_repeat_a_key(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50))]
+    twice = spark.createDataFrame([*rows, *rows, (None, prose(4, 50)), (None, prose(5, 50))], "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(twice)
+    assert kept.columns == twice.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], (None, prose(4, 50)), (None, prose(5, 50))], key=str)
+
+
 def test_near_duplicates_in_a_crowd(spark):
     """Many edits of one text, most of them too far apart to be linked."""
     base = prose(7, 150)
