@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import decontamination, language_id, mixing, quality, repeated_text, token_counts, token_store, url_filter, warc
+from clinlake.llm import decontamination, language_id, mixing, quality, repeated_text, target_sampling, token_counts, token_store, url_filter, warc
 from clinlake.llm import near_duplicates as near_duplicate_search
+from clinlake.llm import nearest_neighbours as neighbour_search
 from clinlake.llm.tables import read_table
 from clinlake.session import new_work_dir
 
@@ -96,3 +97,16 @@ def repeated_text_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = repeated_text.cut_repeats(read_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def nearest_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding among all others."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    index = neighbour_search.build_index(vectors)
+    return neighbour_search.search_index(vectors.filter(F.col("vec_id") % 20 == 0), index)
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    ranked = target_sampling.rank_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
