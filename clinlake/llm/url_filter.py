@@ -12,6 +12,7 @@ training table without both labels gives a model that allows everything.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,19 +26,23 @@ from clinlake.llm.tables import let
 SLOTS = 4096
 NGRAM = 4
 
-# A made-up starting table: words that hosts and paths of unwanted pages carry,
-# and words that ordinary sites carry.  Each gives one labelled URL per shape.
-UNWANTED_WORDS = (
-    "casino casino-win poker slots jackpot roulette free-bets bets betting lottery cheap-pills pills viagra cialis "
-    "pharmacy-deal ads ads-track adserver banner-ads tracker click-track popunder xxx porn sex-cams escort hot-singles "
-    "free-download-crack keygen warez payday-loan quick-cash get-rich replica-watches miracle-diet"
+# A starting table of made-up addresses: subjects of sites that a text corpus
+# does without, and of sites that it wants, in the same surroundings.
+UNWANTED_SUBJECTS = (
+    "casino poker slots roulette jackpot betting lottery gambling sportsbook viagra cialis pills steroids porn xxx "
+    "adult escort webcam nudes hookup warez keygen cracked torrents malware phishing spam adserver popup clickbait "
+    "payday loans replica counterfeit doorway linkfarm"
 ).split()
-ORDINARY_WORDS = (
-    "news weather library museum university science history garden kitchen recipes travel music sports archive "
-    "journal blog wiki forum docs maps health schools council theatre bridge station harbour mountain river thought "
-    "nation other weather-report there than station-guide reader winter training"
+WANTED_SUBJECTS = (
+    "news weather library museum university science history garden kitchen recipes travel music athletics archive "
+    "journal encyclopedia forum documentation maps health school council theatre bridge harbour mountain river "
+    "astronomy chemistry grammar poetry painting railway farming fishing carpentry parliament hospital orchestra "
+    "newspaper textbook dictionary geology sailing cycling chess knitting birds forest bakery pottery lighthouse "
+    "translation mathematics philosophy engineering architecture photography volunteers neighbourhood"
 ).split()
-SHAPES = ("http://{}.example/", "https://www.{}.example/en/1207.html", "https://m.{}.example/de/3311", "http://blog.{}.example/fr/77/", "https://{}.example/es/9")
+SURROUNDINGS = (
+    "http://{}.test", "https://{}.test/about", "https://the{}.test/index.php", "http://my-{}.test/list/spring", "https://{}online.test/articles/first-steps",
+    "http://best{}.test/offers", "https://shop.test/{}", "http://pages.test/{}/introduction", "https://{}-guide.test/questions", "http://{}24.test/home")
 
 
 class UrlRule(NamedTuple):
@@ -54,7 +59,7 @@ class UrlRule(NamedTuple):
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The starting table as ``url, unwanted`` (1 or 0)."""
-    rows = [(shape.format(word), label) for label, words in ((1, UNWANTED_WORDS), (0, ORDINARY_WORDS)) for word in words for shape in SHAPES]
+    rows = [(around.format(subject), label) for label, subjects in ((1, UNWANTED_SUBJECTS), (0, WANTED_SUBJECTS)) for subject in subjects for around in SURROUNDINGS]
     return spark.createDataFrame(rows, "url string, unwanted int")
 
 
@@ -77,9 +82,11 @@ def ngram_slots(host: Column, path: Column) -> Column:
         lambda i: F.pmod(F.xxhash64(F.substr(text, i, F.lit(NGRAM))), F.lit(SLOTS)).cast("int")))
 
 
-def train(labelled: DataFrame, url: str = "url", label: str = "unwanted", penalty: float = 1e-3) -> list[float]:
+def train(labelled: DataFrame, url: str = "url", label: str = "unwanted", penalty: float = 1e-4, share: float = 0.05) -> list[float]:
     """Weights of the slots, and the intercept last.
 
+    ``share`` is the expected share of unwanted pages: the intercept is moved
+    from the table's share to it, so that hosts unlike any labelled one pass.
     The labelled table is small by definition; only the weight vector, whose
     length is fixed, comes back to the driver.
     """
@@ -87,11 +94,14 @@ def train(labelled: DataFrame, url: str = "url", label: str = "unwanted", penalt
     dense = let(ngram_slots(host, path), lambda slots: F.transform(
         F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.array_contains(slots, i).cast("double")))
     rows = labelled.filter(F.col(label).isNotNull()).select(array_to_vector(dense).alias("features"), F.col(label).cast("double").alias("label")).cache()
-    if rows.select("label").distinct().count() < 2:
-        return [0.0] * SLOTS + [-1.0]
-    model = LogisticRegression(regParam=penalty, maxIter=100, standardization=False).fit(rows)
-    rows.unpersist()
-    return [*map(float, model.coefficients), float(model.intercept)]
+    try:
+        found = rows.agg(F.avg("label")).first()[0]
+        if not found or found == 1:
+            return [0.0] * SLOTS + [-1.0]
+        model = LogisticRegression(regParam=penalty, maxIter=100, standardization=False).fit(rows)
+    finally:
+        rows.unpersist()
+    return [*map(float, model.coefficients), float(model.intercept) + math.log(share / (1 - share) / (found / (1 - found)))]
 
 
 def unwanted_probability(host: Column, path: Column, weights: Sequence[float]) -> Column:

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 
+from pyspark.sql import functions as F
+
 from clinlake.llm import url_filter, warc
 from clinlake.llm.url_filter import UrlRule
 
@@ -27,6 +29,17 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES, weights).count() == 0
 
 
+def test_error_on_held_out_urls(spark):
+    labelled = url_filter.labelled_urls(spark)
+    held_out = F.crc32("url") % 5 == 0
+    weights = url_filter.train(labelled.filter(~held_out))
+    asked = labelled.filter(held_out).withColumnRenamed("unwanted", "label")
+    judged = url_filter.judge_urls(asked, (), weights, key="label").toArrow()
+    labels, verdicts = judged["label"].to_pylist(), judged["verdict"].to_pylist()
+    blocked = [sum(v == "block" for x, v in zip(labels, verdicts) if x == label) / labels.count(label) for label in (0, 1)]
+    assert blocked[0] <= 0.02 and blocked[1] >= 0.9, blocked
+
+
 def test_captures_round_trip(spark, tmp_path):
     bodies = ["<p>a</p>", None, "", "<p>a</p>", "x\r\n\r\nWARC/1.1\r\n\r\n", "é" * 9000, "<p>a</p>", "line\nbreak\r\n"]
     pages = spark.createDataFrame([(i + 5, f"http://h/{i}", b, "clash") for i, b in enumerate(bodies)], "page_id long, url string, html string, digest string").repartition(3)
