@@ -23,6 +23,7 @@ UUID_REFERENCE_PREFIX = "urn:uuid:"
 
 # Resource types kept by ingest, and the landing folder ("kind") of each.
 KEPT_RESOURCE_TYPES = ("Patient", "Condition")
+ENCOUNTER = "Encounter"
 
 
 def strip_reference(c: ColumnOrName) -> Column:

@@ -15,11 +15,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.functions.codes import ENCOUNTER, KEPT_RESOURCE_TYPES
 from clinlake.session import configure, new_work_dir
 from clinlake.sources import tables as src
 from clinlake.operators import bundles, landing, ledger, quality
 from clinlake.operators.aggregates import sort_by, sort_within
-from clinlake.plans import analytics, diagnostics, marts, models, raw, warehouse
+from clinlake.plans import analytics, diagnostics, epidemiology, marts, models, raw, warehouse
 from clinlake.plans import ingest as ingest_plan
 
 log = logging.getLogger(__name__)
@@ -47,13 +48,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
+def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = None,
+                     types: tuple[str, ...] = KEPT_RESOURCE_TYPES) -> DataFrame:
     """The landed objects of every kept resource of every non-failing batch,
     stored once in the shared work folder and read back with each body parsed
     as ``resource``.  Reports share this; ``land_resources`` runs the full
     landing stage with a ledger."""
     files, listing = _files(spark, source_dir)
-    entries = bundles.kept_entries(files, listing, batch)
+    entries = bundles.kept_entries(files, listing, batch, types)
     stored = materialize(spark, landing.land_resources(entries).drop("resource"), "landed")
     # Bodies are canonical JSON written by landing, so they always parse.
     return stored.withColumn("resource", F.parse_json("body")).withColumn("readable", F.lit(True))
@@ -194,6 +196,23 @@ def mart_condition_prevalence_snomed(spark: SparkSession, source_dir: str) -> Da
     return marts.mart_condition_prevalence_snomed(t["omop_condition_occurrence"], t["omop_concept"])
 
 
+def map_condition_concepts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The standard vocabulary concept of every condition, 0 if none."""
+    t = warehouse_tables(spark, source_dir)
+    return models.map_condition_concepts(t["stg_conditions"], t["omop_concept"])
+
+
+def omop_visit_occurrence(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Visits from Encounter resources with the conditions diagnosed in them.
+
+    Encounters are landed together with the other kinds, from one parse of each
+    bundle; the table at ``path`` (by default a new one) is replaced."""
+    landed = landed_resources(spark, source_dir, types=(*KEPT_RESOURCE_TYPES, ENCOUNTER))
+    conditions = raw.raw_table(landed, "condition", raw.raw_columns(landed.filter(F.col("kind") == "condition"))["condition"])
+    visits = models.omop_visit_occurrence(landed.filter(F.col("kind") == "encounter"), models.stg_conditions(conditions))
+    return _stored_model("omop_visit_occurrence", visits, path)
+
+
 # ---- reports over the models ----------------------------------------------
 
 def gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,6 +278,22 @@ def concept_code_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.concept_code_collisions(omop_concept(spark, source_dir))
 
 
+def condition_eras(spark: SparkSession, source_dir: str, gap_days: int = epidemiology.ERA_GAP_DAYS) -> DataFrame:
+    """Continuous eras of each patient's diagnoses."""
+    return epidemiology.condition_eras(warehouse_tables(spark, source_dir)["omop_condition_occurrence"], gap_days)
+
+
+def condition_incidence_by_age(spark: SparkSession, source_dir: str, as_of: str = REPORT_DATE) -> DataFrame:
+    """New patients per code and age against those still at risk."""
+    t = warehouse_tables(spark, source_dir, as_of)
+    return epidemiology.condition_incidence_by_age(t["omop_condition_occurrence"], t["omop_person"], as_of)
+
+
+def condition_comorbidity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of codes that occur in the same patients, with their lift."""
+    return epidemiology.condition_comorbidity(warehouse_tables(spark, source_dir)["omop_condition_occurrence"])
+
+
 def approx_patients_per_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct patients per code."""
     return analytics.approx_patients_per_code(warehouse_tables(spark, source_dir)["omop_condition_occurrence"])

@@ -151,10 +151,11 @@ def filter_resources(entries: DataFrame, types: tuple[str, ...] = KEPT_RESOURCE_
     )
 
 
-def kept_entries(files: DataFrame, listing: DataFrame, batch: str | None = None) -> DataFrame:
-    """Kept Patient and Condition entries of every batch that does not fail:
+def kept_entries(files: DataFrame, listing: DataFrame, batch: str | None = None,
+                 types: tuple[str, ...] = KEPT_RESOURCE_TYPES) -> DataFrame:
+    """Kept entries (Patients and Conditions) of every batch that does not fail:
     ``path, position, batch_name, resource_type, resource_id, kind, resource``
     plus the other file columns.  Copies across files and batches all stay."""
     parsed = parse_bundles(select_batches(files, listing, batch))
-    return filter_resources(explode_entries(without_failed_batches(parsed)))
+    return filter_resources(explode_entries(without_failed_batches(parsed)), types)
 

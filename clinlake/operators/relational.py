@@ -37,3 +37,15 @@ def new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     keys and keys repeated within the source all pass."""
     t = target.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
     return source.join(t, source[key] == t["_k"], "left_anti")
+
+
+def first_match(rows: DataFrame, codes: str, lookup: DataFrame, code: str, value: str) -> DataFrame:
+    """Adds ``value`` of the first element of the array ``codes`` that the lookup
+    holds, the lowest one if it holds the element several times, else NULL.
+
+    Every distinct array is looked up once and the result joined back, so no
+    row is ever multiplied and repeated rows stay apart."""
+    lowest = lookup.filter(F.col(code).isNotNull()).groupBy(F.col(code).alias("_code")).agg(F.min(value).alias(value))
+    elements = rows.select(codes).distinct().select(codes, F.posexplode(codes).alias("_place", "_code"))
+    found = elements.join(lowest, "_code").groupBy(codes).agg(F.min_by(value, "_place").alias(value))
+    return rows.join(found, codes, "left")

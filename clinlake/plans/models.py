@@ -20,6 +20,8 @@ from clinlake.functions.codes import (
     strip_reference,
 )
 from clinlake.functions.dates import date_parts, parse_compact_date, parse_date, parse_local_timestamp, split_timestamp
+from clinlake.functions.json import get_text
+from clinlake.operators.relational import first_match
 
 
 def raw_column(raw: DataFrame, name: str, to: str) -> Column:
@@ -150,3 +152,42 @@ def omop_concept(concept: DataFrame) -> DataFrame:
         parse_compact_date("valid_end_date").alias("valid_end_date"),
         F.col("invalid_reason").cast("string").alias("invalid_reason"),
     )
+
+
+UNMAPPED_CONCEPT = 0
+
+
+def map_condition_concepts(stg: DataFrame, concept: DataFrame) -> DataFrame:
+    """The standard concept of every staged condition.
+
+    The diagnosis codings are tried in their order, whatever their code system;
+    the first code that a standard concept carries decides, and 0 stands for
+    none.  A code that several standard concepts carry gives the lowest id."""
+    codings = F.try_variant_get("code_coding", F.lit("$"), "array<variant>")
+    coded = stg.select(
+        F.col("id").alias("condition_occurrence_id"), F.col("subject_reference").alias("person_id"),
+        first_code("code_coding").alias("condition_source_value"),
+        F.transform(codings, lambda c: F.try_variant_get(c, F.lit("$.code"), "string")).alias("_codes"))
+    standard = concept.filter(F.col("standard_concept") == "S").select("concept_code", "concept_id")
+    mapped = first_match(coded, "_codes", standard, "concept_code", "concept_id")
+    return mapped.select("condition_occurrence_id", "person_id", "condition_source_value",
+                         F.coalesce("concept_id", F.lit(UNMAPPED_CONCEPT)).cast("long").alias("condition_concept_id"))
+
+
+def omop_visit_occurrence(encounters: DataFrame, stg_conditions: DataFrame) -> DataFrame:
+    """Visits from landed Encounter resources (``batch_name, resource``), each
+    with the number of staged conditions that refer to it.
+
+    References are counted before the join, so an encounter with many conditions
+    and an id landed by several batches multiply nothing."""
+    def text(*keys: str) -> Column:
+        return get_text("resource", *keys)
+
+    visits = encounters.select(
+        "batch_name", text("id").alias("visit_occurrence_id"), strip_reference(text("subject", "reference")).alias("person_id"),
+        parse_local_timestamp(text("period", "start")).alias("visit_start"), parse_local_timestamp(text("period", "end")).alias("visit_end"),
+        text("class", "code").alias("visit_source_value"))
+    referring = stg_conditions.filter(F.col("encounter_reference").isNotNull()).groupBy(
+        F.col("encounter_reference").alias("visit_occurrence_id")).agg(F.count(F.lit(1)).alias("conditions"))
+    return visits.join(referring, "visit_occurrence_id", "left").select(
+        *visits.columns, F.coalesce("conditions", F.lit(0)).cast("long").alias("conditions"))

@@ -592,3 +592,92 @@ SELECT person_id, condition_occurrence_id, condition_source_value AS snomed_code
     WHERE person_id IS NOT NULL AND condition_start_date IS NOT NULL
 ) WHERE rn = 1
 """
+
+MAP_CONDITION_CONCEPTS = _MODEL_CTES + """
+, numbered AS (
+    SELECT row_number() OVER () AS n, id, subject_reference, code_coding,
+           CASE WHEN json_type(code_coding) = 'ARRAY' THEN json_extract(code_coding, '$[*]') ELSE [] END AS codings
+    FROM stg_conditions
+),
+codes AS (
+    SELECT n, unnest(codings) AS coding, generate_subscripts(codings, 1) AS place FROM numbered
+),
+matches AS (
+    SELECT n, place, concept_id FROM codes JOIN omop_concept ON concept_code = json_extract_string(coding, '$.code') AND standard_concept = 'S'
+)
+SELECT id AS condition_occurrence_id, subject_reference AS person_id, json_extract_string(code_coding, '$[0].code') AS condition_source_value,
+       CAST(coalesce((SELECT concept_id FROM matches m WHERE m.n = c.n ORDER BY place, concept_id LIMIT 1), 0) AS BIGINT) AS condition_concept_id
+FROM numbered c
+"""
+
+CONDITION_ERAS = _MODEL_CTES + """
+, occurrences AS (
+    SELECT person_id, condition_source_value AS snomed_code, condition_start_date AS starts,
+           greatest(condition_start_date, coalesce(condition_end_date, condition_start_date)) AS ends
+    FROM omop_condition_occurrence
+    WHERE person_id IS NOT NULL AND condition_source_value IS NOT NULL AND condition_start_date IS NOT NULL
+),
+-- An era opens on each start date that no earlier occurrence reaches.
+opening AS (
+    SELECT DISTINCT person_id, snomed_code, starts FROM occurrences o
+    WHERE NOT EXISTS (SELECT 1 FROM occurrences e WHERE e.person_id = o.person_id AND e.snomed_code = o.snomed_code
+                      AND e.starts < o.starts AND e.ends + 30 >= o.starts)
+)
+SELECT o.person_id, o.snomed_code, p.starts AS era_start, max(o.ends) AS era_end, count(*) AS occurrences
+FROM occurrences o ASOF JOIN opening p ON p.person_id = o.person_id AND p.snomed_code = o.snomed_code AND o.starts >= p.starts
+GROUP BY 1, 2, 3
+"""
+
+CONDITION_INCIDENCE_BY_AGE = _MODEL_CTES + """
+, born AS (
+    SELECT person_id, min(year_of_birth) AS born FROM omop_person WHERE person_id IS NOT NULL AND year_of_birth IS NOT NULL GROUP BY 1
+),
+onsets AS (
+    SELECT person_id, condition_source_value AS snomed_code, CAST(min(year(condition_start_date)) - any_value(born) AS INTEGER) AS age
+    FROM omop_condition_occurrence JOIN born USING (person_id)
+    WHERE condition_source_value IS NOT NULL AND condition_start_date <= DATE '2026-01-01' AND year(condition_start_date) >= born
+    GROUP BY 1, 2
+),
+new AS (SELECT snomed_code, age, count(*) AS new_patients FROM onsets GROUP BY 1, 2),
+counted AS (
+    SELECT snomed_code, age, new_patients,
+           (SELECT count(*) FROM born WHERE 2026 - born >= n.age)
+           - (SELECT count(*) FROM onsets o JOIN born b USING (person_id)
+              WHERE o.snomed_code = n.snomed_code AND o.age < n.age AND 2026 - b.born >= n.age) AS at_risk
+    FROM new n
+)
+SELECT snomed_code, age, new_patients, at_risk, new_patients / at_risk AS incidence FROM counted
+"""
+
+CONDITION_COMORBIDITY = _MODEL_CTES + """
+, has AS (
+    SELECT DISTINCT person_id, condition_source_value AS code FROM omop_condition_occurrence
+    WHERE person_id IS NOT NULL AND condition_source_value IS NOT NULL
+),
+patients AS (SELECT code, count(*) AS n FROM has GROUP BY 1),
+pairs AS (
+    SELECT a.code AS code_a, b.code AS code_b, count(*) AS patients_both
+    FROM has a JOIN has b ON a.person_id = b.person_id AND a.code < b.code GROUP BY 1, 2
+)
+SELECT code_a, code_b, a.n AS patients_a, b.n AS patients_b, patients_both,
+       CAST(patients_both AS DOUBLE) * (SELECT count(DISTINCT person_id) FROM has) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN patients a ON a.code = code_a JOIN patients b ON b.code = code_b
+"""
+
+OMOP_VISIT_OCCURRENCE = _LANDING_TEMPLATE.replace("{file_filter}", "TRUE").replace("('Patient', 'Condition')", "('Patient', 'Condition', 'Encounter')") + r"""
+, referring AS (
+    SELECT replace(json_extract_string(resource, '$.encounter.reference'), 'urn:uuid:', '') AS id, count(*) AS n
+    FROM landed WHERE kind = 'condition' GROUP BY 1
+),
+texts AS (
+    SELECT *, json_extract_string(resource, '$.period.start') AS starts, json_extract_string(resource, '$.period.end') AS ends
+    FROM landed WHERE kind = 'encounter'
+)
+SELECT batch_name, resource_id AS visit_occurrence_id, replace(json_extract_string(resource, '$.subject.reference'), 'urn:uuid:', '') AS person_id,
+       CASE WHEN regexp_matches(starts, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$')
+            THEN TRY_CAST(replace(regexp_extract(starts, '^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?)', 1), 'T', ' ') AS TIMESTAMP) END AS visit_start,
+       CASE WHEN regexp_matches(ends, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$')
+            THEN TRY_CAST(replace(regexp_extract(ends, '^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?)?)', 1), 'T', ' ') AS TIMESTAMP) END AS visit_end,
+       json_extract_string(resource, '$.class.code') AS visit_source_value, CAST(coalesce(n, 0) AS BIGINT) AS conditions
+FROM texts LEFT JOIN referring ON referring.id = resource_id
+"""
