@@ -16,18 +16,29 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Field that is filled when a text is not what its schema says.
+BROKEN = "_broken"
+# No leniency towards what isn't JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": BROKEN}
+
+
+def is_single_value(body: ColumnOrName) -> Column:
+    """True when the text fills an array as one element: parsers stop at the end
+    of a complete document and overlook text after it.  Only tokenizes."""
+    return F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("\n,0]"))) == 2
+
+
 def is_json_document(body: ColumnOrName) -> Column:
     """True when the text is exactly one JSON document, whatever its size.
 
-    The strict VARIANT parser accepts text after a complete document, so the
-    text is also tokenized inside an array and inside an object: only a single
-    value fills both.  Text that closes one wrapping early breaks the other.
-    Empty, truncated and non-JSON text give false, never NULL.
+    The text is parsed strictly as the value of a field, and tokenized inside an
+    array: only a single value fills both, and text that closes one wrapping
+    early breaks the other.  No VARIANT is built, so its size limit doesn't
+    apply.  Empty, truncated and non-JSON text give false, never NULL.
     """
-    b = _col(body)
-    in_array = F.json_array_length(F.concat(F.lit("["), b, F.lit("\n,0]"))) == 2
-    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"document":'), b, F.lit("\n}")))) == 1
-    return F.coalesce(in_array & in_object & F.try_parse_json(b).isNotNull(), F.lit(False))
+    wrapped = F.concat(F.lit('{"document":'), _col(body), F.lit("\n}"))
+    field = F.from_json(wrapped, f"struct<document: string, {BROKEN}: string>", STRICT)
+    return F.coalesce(is_single_value(body) & field[BROKEN].isNull(), F.lit(False))
 
 
 def parse_document(body: ColumnOrName) -> Column:

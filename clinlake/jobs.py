@@ -22,6 +22,7 @@ from clinlake.operators import bundles, landing, ledger, quality
 from clinlake.operators.aggregates import sort_by, sort_within
 from clinlake.plans import analytics, diagnostics, epidemiology, marts, models, raw, warehouse
 from clinlake.plans import ingest as ingest_plan
+from clinlake.plans import refresh as refresh_plan
 
 log = logging.getLogger(__name__)
 
@@ -167,7 +168,18 @@ def _model(name: str):
     return job
 
 
-stg_patients = _model("stg_patients")
+def stg_patients(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Staged patients of a full refresh over every batch.
+
+    The table at ``path`` (by default a new one in the work folder) is replaced,
+    and the stored rows are returned.  Birth dates that aren't full dates are
+    counted while it is written; the log has their number."""
+    watched, partial = warehouse.watch_birth_dates(warehouse_tables(spark, source_dir)["raw_patients"])
+    stored = _stored_model("stg_patients", models.stg_patients(watched), path)
+    warehouse.log_partial_birth_dates(partial)
+    return stored
+
+
 stg_conditions = _model("stg_conditions")
 omop_person = _model("omop_person")
 omop_condition_occurrence = _model("omop_condition_occurrence")
@@ -506,6 +518,13 @@ def resume_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_plan.ingest(store, files, listing)
 
 
+def refresh_changed_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed batches with files added or changed since, brought up to date in
+    the snapshot's landing zone, raw tables and ledger; what changed in each."""
+    files, listing = _files(spark, source_dir)
+    return refresh_plan.refresh(_resumed_store(spark, source_dir, "refresh"), files, listing)
+
+
 def reingest_single_batch(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
     """Resumed ingest of one named batch only.  Without a name, the first
     batch folder in binary order is used."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.functions.codes import KEPT_RESOURCE_TYPES, resource_kind
-from clinlake.functions.json import get_text, is_json_document, is_object, object_head, variant_to_text
+from clinlake.functions.json import BROKEN, STRICT, get_text, is_json_document, is_object, is_single_value, object_head, variant_to_text
 
 # '<batch>/<file>': exactly one '/', so loose root files and nested files drop.
 _BATCH_FILE_PATTERN = r"^([^/]*)/([^/]+)$"
@@ -47,17 +47,20 @@ def select_batches(files: DataFrame, listing: DataFrame, batch: str | None = Non
 
 # Only these top-level fields of a bundle are read.  Each entry becomes its
 # own VARIANT, so a bundle larger than one VARIANT can hold still parses.
-BUNDLE_SCHEMA = "struct<type: variant, entry: array<variant>>"
+BUNDLE_SCHEMA = f"struct<type: variant, entry: array<variant>, {BROKEN}: string>"
 
 
 def parse_bundles(batch_files: DataFrame) -> DataFrame:
     """Adds ``is_document`` (the body is exactly one JSON document) and
     ``bundle`` (``type`` and ``entry`` of the parsed body; NULL when the body
-    is not a document).  A non-array ``entry`` reads as NULL."""
-    ok = is_json_document("body")
-    return batch_files.withColumn("is_document", ok).withColumn(
-        "bundle", F.when(F.col("is_document"), F.from_json("body", BUNDLE_SCHEMA))
-    )
+    is not a document).  A non-array ``entry`` reads as NULL.
+
+    One strict parse gives both; only a text that doesn't fit a bundle's schema
+    is looked at again, to tell other JSON from no JSON."""
+    parsed = batch_files.withColumn("bundle", F.from_json("body", BUNDLE_SCHEMA, STRICT))
+    fits = F.col("bundle").isNotNull() & F.col(f"bundle.{BROKEN}").isNull()
+    is_document = F.when(fits, F.coalesce(is_single_value("body"), F.lit(False))).otherwise(is_json_document("body"))
+    return parsed.withColumn("is_document", is_document).withColumn("bundle", F.when(F.col("is_document"), F.col("bundle")))
 
 
 def describe_bundles(parsed: DataFrame) -> DataFrame:

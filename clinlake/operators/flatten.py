@@ -17,7 +17,7 @@ shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,16 +34,17 @@ DEFAULT_MAX_DEPTH = 4
 SEPARATOR = "_"
 
 # Columns that the raw tables add themselves; a key of that name gets a suffix.
-RESERVED_NAMES = ("batch_name",)
+RESERVED_NAMES = ("batch_name", "row_removed")
 
 
 @dataclass(frozen=True)
 class FlatColumn:
     """One flattened column: its key path, name and whether it holds JSON.
 
-    ``others`` are further key paths with the same name (a key may hold ``_``);
-    the first path with a value fills the column.  ``opened``: some rows hold
-    an object here, whose fields are columns of their own.
+    ``others`` are further key paths with the same name (a key may hold ``_``):
+    an object's first value under these paths fills the column, its second one
+    a column of its own (``nth`` 1) and so on, so none is lost.  ``opened``: some
+    rows hold an object here, whose fields are columns of their own.
     """
 
     path: tuple[str, ...]
@@ -51,6 +52,7 @@ class FlatColumn:
     is_json: bool
     others: tuple[tuple[str, ...], ...] = ()
     opened: bool = False
+    nth: int = 0
 
 
 def unfold_paths(objects: DataFrame, resource_col: str = "resource", keep: tuple[str, ...] = (),
@@ -139,6 +141,13 @@ def discover_columns(objects: DataFrame, resource_col: str = "resource", by: str
             cols[name] = FlatColumn(path, name, bool(r["is_json"]), (), opened)
         else:
             cols[name] = FlatColumn(prev.path, name, prev.is_json or bool(r["is_json"]), (*prev.others, path), prev.opened or opened)
+    for cols in out.values():
+        for c in [c for c in cols.values() if c.others]:
+            name = c.name
+            for nth in range(1, len(c.others) + 1):
+                while name in cols:
+                    name += SEPARATOR
+                cols[name] = replace(c, name=name, nth=nth)
     return {k: sorted(v.values(), key=lambda c: c.name) for k, v in out.items()}
 
 
@@ -157,7 +166,8 @@ def flatten_objects(objects: DataFrame, columns: list[FlatColumn], resource_col:
             present = ~F.is_variant_null(v)
             v = F.when(present & ~is_object(v) if c.opened else present, v)
             values.append(v if c.is_json else variant_to_text(v))
-        exprs.append((F.coalesce(*values) if len(values) > 1 else values[0]).alias(c.name))
+        filled = F.get(F.filter(F.array(*values), lambda v: v.isNotNull()), F.lit(c.nth)) if c.others else values[0]
+        exprs.append(filled.alias(c.name))
     return objects.select(*keep, *exprs)
 
 

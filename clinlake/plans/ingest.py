@@ -6,7 +6,14 @@ The store is one folder:
   ``batch_name``: ``object_key, resource_id, body, written_at, run_id``;
 * ``ledger/``   - the batch ledger as a log of stage marks;
 * ``raw/raw_patients/``, ``raw/raw_conditions/`` - raw tables, Parquet
-  partitioned by ``batch_name``, read with merged schemas.
+  partitioned by ``batch_name``;
+* ``raw/raw_patients_columns/`` and its like - the columns of a raw table in the
+  order in which loads added them, so that no reader has to open old files to
+  learn the schema.
+
+A partition can only be replaced, not emptied: what a refresh takes away is
+marked as removed (``removed`` in landed objects, ``row_removed`` in raw rows)
+and skipped by every reader.
 
 Landing appends only keys the landing zone lacks, so it never rewrites an
 object and a rerun after a crash lands nothing twice.  Loading overwrites
@@ -19,10 +26,12 @@ only sees batch names and schemas.
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinlake.functions.codes import batch_of_key, id_of_key, kind_of_key
 from clinlake.operators import bundles, landing
@@ -34,9 +43,23 @@ from clinlake.plans.warehouse import run_concurrently
 log = logging.getLogger(__name__)
 
 LANDING_SCHEMA = (
-    "object_key string, resource_id string, body string, written_at timestamp_ntz, run_id string, "
+    "object_key string, resource_id string, body string, written_at timestamp_ntz, run_id string, removed boolean, "
     "kind string, batch_name string"
 )
+COLUMNS_SCHEMA = "name string, type string, load long, place int"
+
+# Up to so many batches are named in a partition filter; beyond that a join
+# alone selects them, and every partition is listed.
+MOST_NAMED_BATCHES = 10_000
+
+
+def in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The rows of the listed batches.  A table partitioned by ``batch_name`` is
+    read only where these batches are stored."""
+    names = [r[0] for r in batches.select("batch_name").distinct().limit(MOST_NAMED_BATCHES + 1).collect()]
+    if len(names) <= MOST_NAMED_BATCHES:
+        return rows.filter(F.col("batch_name").isin(names))
+    return rows.join(batches, "batch_name", "left_semi")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -64,13 +87,33 @@ class Store:
     def read_landing(self) -> DataFrame:
         if not _exists(self.spark, self.landing):
             return self.spark.createDataFrame([], LANDING_SCHEMA)
-        return self.spark.read.schema(LANDING_SCHEMA).parquet(self.landing)
+        return self.spark.read.schema(LANDING_SCHEMA).parquet(self.landing).filter("removed IS NULL").drop("removed")
 
-    def read_raw(self, table: str) -> DataFrame | None:
-        path = self.raw_path(table)
+    def raw_schema(self, table: str) -> T.StructType | None:
+        """The columns of a raw table, from its catalog alone."""
+        path = f"{self.raw_path(table)}_columns"
         if not _exists(self.spark, path):
             return None
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        rows = self.spark.read.schema(COLUMNS_SCHEMA).parquet(path).orderBy("load", "place").collect()
+        # A crashed load may have listed its columns before; the first type stays.
+        first = {}
+        for r in rows:
+            first.setdefault(r["name"], r["type"])
+        return T.StructType([T.StructField(name, T._parse_datatype_json_string(kind)) for name, kind in first.items()])
+
+    def add_raw_columns(self, table: str, schema: T.StructType) -> None:
+        """List the columns that the raw table doesn't have yet."""
+        known = self.raw_schema(table)
+        new = [f for f in schema.fields if known is None or f.name not in known.names]
+        if new:
+            rows = [(f.name, f.dataType.json(), time.time_ns(), i) for i, f in enumerate(new)]
+            self.spark.createDataFrame(rows, COLUMNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}_columns")
+
+    def read_raw(self, table: str) -> DataFrame | None:
+        path, schema = self.raw_path(table), self.raw_schema(table)
+        if schema is None or not _exists(self.spark, path):
+            return None
+        return self.spark.read.schema(schema).parquet(path).filter("row_removed IS NULL").drop("row_removed")
 
     def save_run_table(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
         """Write a small per-run table (such as a batch set) and read it back."""
@@ -91,20 +134,22 @@ class Store:
         ).write.mode("append").partitionBy("kind", "batch_name").parquet(self.landing)
 
 
-def land_stage(store: Store, files: DataFrame, listing: DataFrame, to_land: DataFrame, run_id: str) -> DataFrame:
+def land_stage(store: Store, files: DataFrame, listing: DataFrame, to_land: DataFrame, run_id: str,
+               batch: str | None = None) -> DataFrame:
     """Land the resources of the listed batches and mark them landed.
 
     A batch holding a file that is not one JSON document lands nothing and is
     not marked.  The failed batches are found once and kept as a small run
-    table, used both to drop their files and to leave them unmarked.
+    table, used both to drop their files and to leave them unmarked.  With
+    ``batch``, only that batch's files are scanned.
     Returns the landed batch names."""
-    batch_files = bundles.select_batches(files, listing).join(to_land, "batch_name", "left_semi")
+    batch_files = bundles.select_batches(files, listing, batch).join(to_land, "batch_name", "left_semi")
     parsed = bundles.parse_bundles(batch_files)
     failed = store.save_run_table(run_id, "failed", bundles.malformed_batches(parsed).select("batch_name"))
     good = parsed.join(failed, "batch_name", "left_anti")
     entries = bundles.filter_resources(bundles.explode_entries(good))
     won = landing.land_resources(entries)
-    existing = store.read_landing().select("object_key")
+    existing = in_batches(store.read_landing(), to_land).select("object_key")
     new = won.join(existing, "object_key", "left_anti").select(
         "object_key", "resource_id", "body", F.localtimestamp().alias("written_at"), F.lit(run_id).alias("run_id"),
         "kind", "batch_name",
@@ -119,6 +164,17 @@ def land_stage(store: Store, files: DataFrame, listing: DataFrame, to_land: Data
     return landed
 
 
+def _clear_emptied(store: Store, table: str, rows: DataFrame, to_load: DataFrame) -> None:
+    """Batches that had raw rows and have none now get one row marked as removed
+    in their place, since a write replaces no partition it has no rows for."""
+    stored = store.read_raw(table)
+    had = None if stored is None else in_batches(stored, to_load).select("batch_name").distinct()
+    if had is None or had.isEmpty():
+        return
+    had.join(rows.select("batch_name").distinct(), "batch_name", "left_anti").select(F.lit(True).alias("row_removed"), "batch_name").write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_name").parquet(store.raw_path(table))
+
+
 def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None) -> None:
     """Load every landed object of the listed batches into the raw tables and
     mark the batches loaded.  Unreadable objects are skipped and counted.
@@ -127,16 +183,17 @@ def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None
     store's landing zone."""
     source = store.read_landing() if landed is None else landed
     objects = landing.landed_view(
-        source.join(to_load, "batch_name", "left_semi").select("object_key", "body", "kind", "batch_name")
+        in_batches(source, to_load).select("object_key", "body", "kind", "batch_name")
     )
     columns = raw.raw_columns(objects)
     writes = []
     for kind, table in raw.RAW_TABLES.items():
+        _clear_emptied(store, table, objects.filter((F.col("kind") == kind) & F.col("readable")), to_load)
         if not columns[kind]:
             continue
         rows = raw.raw_table(objects, kind, columns[kind])
-        existing = store.read_raw(table)
-        rows = evolve_schema(rows, existing.schema if existing is not None else None)
+        rows = evolve_schema(rows, store.raw_schema(table))
+        store.add_raw_columns(table, T.StructType([*rows.schema.fields, T.StructField("row_removed", T.BooleanType())]))
         writer = rows.hint("rebalance", "batch_name").write.mode("overwrite").partitionBy("batch_name")
         writes.append(lambda w=writer, path=store.raw_path(table): w.parquet(path))
     # The two raw tables are independent writes.
@@ -170,7 +227,7 @@ def ingest(store: Store, files: DataFrame, listing: DataFrame, batch: str | None
     to_land = store.save_run_table(
         run_id, "to_land", dirs.join(state.filter(F.col(LANDED)).select("batch_name"), "batch_name", "left_anti")
     )
-    land_stage(store, files, listing, to_land, run_id)
+    land_stage(store, files, listing, to_land, run_id, batch)
 
     state = store.ledger.state()
     to_load = store.save_run_table(
@@ -178,16 +235,16 @@ def ingest(store: Store, files: DataFrame, listing: DataFrame, batch: str | None
         dirs.join(state.filter(F.col(LANDED) & ~F.col(LOADED)).select("batch_name"), "batch_name", "left_semi"),
     )
     load_stage(store, to_load)
-    return ingest_report(store, dirs, to_load, run_id)
+    return ingest_report(store, dirs, to_land, to_load, run_id)
 
 
-def ingest_report(store: Store, dirs: DataFrame, loaded_now: DataFrame, run_id: str) -> DataFrame:
+def ingest_report(store: Store, dirs: DataFrame, landed_now: DataFrame, loaded_now: DataFrame, run_id: str) -> DataFrame:
     """Per batch folder: ledger flags now and what run ``run_id`` added: new
     landed objects, raw rows written and unreadable objects skipped (the last
     two only for the batches this run loaded)."""
     state = store.ledger.state()
     landed = store.read_landing()
-    new_objects = landed.filter(F.col("run_id") == run_id).groupBy("batch_name").agg(
+    new_objects = in_batches(landed, landed_now).filter(F.col("run_id") == run_id).groupBy("batch_name").agg(
         F.count(F.lit(1)).alias("new_objects")
     )
     report = dirs.join(state, "batch_name", "left").join(new_objects, "batch_name", "left")
@@ -197,9 +254,9 @@ def ingest_report(store: Store, dirs: DataFrame, loaded_now: DataFrame, run_id:
         if t is None:
             report = report.withColumn(name, F.lit(None).cast("long"))
             continue
-        counts = t.join(loaded_now, "batch_name", "left_semi").groupBy("batch_name").agg(F.count(F.lit(1)).alias(name))
+        counts = in_batches(t, loaded_now).groupBy("batch_name").agg(F.count(F.lit(1)).alias(name))
         report = report.join(counts, "batch_name", "left")
-    view = landing.landed_view(landed.join(loaded_now, "batch_name", "left_semi").drop("resource_id"))
+    view = landing.landed_view(in_batches(landed, loaded_now).drop("resource_id"))
     skipped = view.filter(~F.col("readable")).groupBy("batch_name").agg(F.count(F.lit(1)).alias("skipped"))
     report = report.join(skipped, "batch_name", "left")
     zero = F.lit(0).cast("long")

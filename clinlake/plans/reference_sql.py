@@ -681,3 +681,27 @@ SELECT batch_name, resource_id AS visit_occurrence_id, replace(json_extract_stri
        json_extract_string(resource, '$.class.code') AS visit_source_value, CAST(coalesce(n, 0) AS BIGINT) AS conditions
 FROM texts LEFT JOIN referring ON referring.id = resource_id
 """
+
+REFRESH_CHANGED_BATCHES = _LANDING_CTES + r"""
+, late AS (
+    SELECT b.batch_name, count(*) AS late_files
+    FROM batch_files b JOIN batch_tracking t ON t.batch_name = b.batch_name
+    WHERE t.landed AND b.modified_at > t.landed_at GROUP BY 1
+),
+before AS (
+    SELECT object_key, regexp_extract(object_key, '^(.*)/([^/]*)/([^/]*)$', 1) AS batch_name,
+           CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN CAST(json_extract(TRY_CAST(body AS JSON), '$') AS VARCHAR) END AS body
+    FROM landed_objects
+),
+changes AS (
+    SELECT coalesce(l.batch_name, b.batch_name) AS batch_name,
+           CASE WHEN b.object_key IS NULL THEN 'inserted' WHEN l.object_key IS NULL THEN 'removed'
+                WHEN b.body = CAST(l.resource AS VARCHAR) THEN 'unchanged' ELSE 'updated' END AS change
+    FROM landed l FULL OUTER JOIN before b ON b.object_key = l.object_key
+)
+SELECT l.batch_name, l.batch_name NOT IN (SELECT batch_name FROM bad_batches) AS refreshed, l.late_files,
+       count(*) FILTER (refreshed AND change = 'inserted') AS inserted, count(*) FILTER (refreshed AND change = 'updated') AS updated,
+       count(*) FILTER (refreshed AND change = 'unchanged') AS unchanged, count(*) FILTER (refreshed AND change = 'removed') AS removed
+FROM late l LEFT JOIN changes c ON c.batch_name = l.batch_name
+GROUP BY 1, 2, 3
+"""

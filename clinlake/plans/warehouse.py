@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clinlake.functions.dates import parse_date
@@ -131,6 +131,8 @@ def transform(store, concept: DataFrame, as_of: str | None, models: tuple[str, .
         t = store.read_raw(table)
         inputs[table] = t if t is not None else spark.createDataFrame([], "batch_name string")
     paths = {}
+    watched, partial = watch_birth_dates(inputs["raw_patients"])
+    inputs["raw_patients"] = watched
     for level in MODEL_LEVELS:
         names = [n for n in level if n in models]
         built = {n: build_model(n, inputs, as_of) for n in names}
@@ -139,18 +141,25 @@ def transform(store, concept: DataFrame, as_of: str | None, models: tuple[str, .
             inputs[n] = spark.read.parquet(store.model_path(n))
             paths[n] = store.model_path(n)
     if "stg_patients" in paths:
-        log.info("stg_patients: %d birth dates are present but not full dates",
-                 partial_birth_dates(inputs["raw_patients"]))
+        log_partial_birth_dates(partial)
     return {n: paths[n] for n in MODEL_ORDER if n in paths}
 
 
-def partial_birth_dates(raw_patients: DataFrame) -> int:
-    """How many raw patients carry a birth date that is not a full date (and
-    so get a NULL ``birth_date`` in staging)."""
+def watch_birth_dates(raw_patients: DataFrame) -> tuple[DataFrame, Observation | None]:
+    """The raw patients, and what counts their birth dates that aren't full dates
+    (and so are NULL in staging) while the first job reads them."""
     if "birthDate" not in raw_patients.columns:
-        return 0
+        return raw_patients, None
     text = models.raw_column(raw_patients, "birthDate", "string")
-    return raw_patients.filter(text.isNotNull() & parse_date(text).isNull()).count()
+    seen = Observation()
+    return raw_patients.observe(seen, F.count_if(text.isNotNull() & parse_date(text).isNull()).alias("partial")), seen
+
+
+def log_partial_birth_dates(seen: Observation | None) -> int:
+    """Log and return the count, once the watched rows have been written."""
+    partial = seen.get.get("partial", 0) if seen else 0
+    log.info("stg_patients: %d birth dates are present but not full dates", partial)
+    return partial
 
 
 def publishable(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ partition with the same rows, so a restart never lands anything twice.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinlake.functions.codes import first_code
 from clinlake.functions.json import get_variant
 from clinlake.operators import bundles, landing
+from clinlake.plans.ingest import in_batches
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +34,17 @@ STREAM_LANDING_SCHEMA = (
     "arrived_at timestamp_ntz, epoch long"
 )
 SKIPPED_SCHEMA = "path string, batch_name string, modified_at timestamp_ntz, epoch long"
+EPOCH_COUNTS_SCHEMA = "snomed_code string, count long, epoch long"
 ARRIVAL_ORDER = ("modified_at", "path", "position")
 
 
+Listing = DataFrame | Callable[[], DataFrame]
+
+
+def _listed(listing: Listing) -> DataFrame:
+    return listing() if callable(listing) else listing
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,27 +52,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
-def landed_before(spark: SparkSession, landing_path: str, epoch_id: int) -> DataFrame:
+def landed_before(spark: SparkSession, landing_path: str, epoch_id: int, batches: DataFrame) -> DataFrame:
     """Keys (with their batch) landed by micro-batches before ``epoch_id``.
 
-    The landing is partitioned by kind, batch and epoch, and callers join on
-    ``batch_name`` too, so dynamic partition pruning reads only the batches
-    of the micro-batch instead of everything landed so far."""
+    The landing is partitioned by kind, batch and epoch: only the folders of
+    ``batches`` are read, not everything landed so far."""
     if not _exists(spark, landing_path):
         return spark.createDataFrame([], "batch_name string, object_key string")
-    return spark.read.schema(STREAM_LANDING_SCHEMA).parquet(landing_path).filter(F.col("epoch") < epoch_id).select(
-        "batch_name", "object_key"
-    )
+    before = spark.read.schema(STREAM_LANDING_SCHEMA).parquet(landing_path).filter(F.col("epoch") < epoch_id)
+    return in_batches(before, batches).select("batch_name", "object_key")
 
 
 def land_micro_batch(files: DataFrame, listing: DataFrame, landing_path: str, skipped_path: str,
                      epoch_id: int) -> DataFrame:
     """Land one micro-batch of arriving files; returns the rows written."""
     spark = files.sparkSession
-    parsed = bundles.parse_bundles(bundles.select_batches(files, listing))
+    batch_files = bundles.select_batches(files, listing)
+    parsed = bundles.parse_bundles(batch_files)
     entries = bundles.filter_resources(bundles.explode_entries(parsed))
     won = landing.land_resources(entries, ARRIVAL_ORDER)
-    new = won.join(landed_before(spark, landing_path, epoch_id), ["batch_name", "object_key"], "left_anti").select(
+    new = won.join(landed_before(spark, landing_path, epoch_id, batch_files), ["batch_name", "object_key"], "left_anti").select(
         "object_key", "batch_name", "kind", "resource_id", "body",
         F.col("modified_at").cast("timestamp_ntz").alias("arrived_at"), F.lit(epoch_id).cast("long").alias("epoch"),
     )
@@ -76,17 +85,19 @@ def land_micro_batch(files: DataFrame, listing: DataFrame, landing_path: str, sk
     return spark.read.schema(STREAM_LANDING_SCHEMA).parquet(landing_path).filter(F.col("epoch") == epoch_id)
 
 
-def start_landing(files_stream: DataFrame, listing: DataFrame, landing_path: str, checkpoint: str,
+def start_landing(files_stream: DataFrame, listing: Listing, landing_path: str, checkpoint: str,
                   skipped_path: str | None = None, trigger: dict | None = None,
                   after_batch=None) -> StreamingQuery:
     """Start landing a stream of arriving files.
 
+    ``listing`` may be a function that lists the root anew, called for each
+    micro-batch: batch folders created after the start then count as well.
     ``after_batch(files, landed_rows, epoch_id)``, when given, runs after each
     micro-batch is landed (for example to load the batches it touched)."""
     skipped_path = skipped_path or landing_path.rstrip("/") + "_skipped"
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        landed = land_micro_batch(batch, listing, landing_path, skipped_path, epoch_id)
+        landed = land_micro_batch(batch, _listed(listing), landing_path, skipped_path, epoch_id)
         if after_batch is not None:
             after_batch(batch, landed, epoch_id)
 
@@ -115,30 +126,42 @@ def condition_code_counts(landed: DataFrame) -> DataFrame:
     return conditions.groupBy(code.alias("snomed_code")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def count_epochs(spark: SparkSession, landing_path: str, counts_path: str, epochs: list[int]) -> None:
+    """Count the landed conditions of the given epochs and replace what was
+    stored for them.  An epoch without any gets a count of 0."""
+    landed = read_stream_landing(spark, landing_path).filter(F.col("epoch").isin(epochs))
+    code = first_code(get_variant(F.parse_json("body"), "code", "coding"))
+    is_condition = F.col("kind") == "condition"
+    counts = landed.groupBy(F.when(is_condition, code).alias("snomed_code"), "epoch").agg(F.count_if(is_condition).alias("count"))
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(counts_path)
+
+
 def start_condition_summary(spark: SparkSession, landing_path: str, output_path: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Keep a running count of landed conditions per first diagnosis code.
 
-    The landing table is read as a file stream, so each landed file is
-    counted once; the counts live in the aggregation's state store and the
-    whole result replaces the output table after every micro-batch."""
-    landed = spark.readStream.schema(STREAM_LANDING_SCHEMA).parquet(landing_path)
-
-    def write(counts: DataFrame, epoch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(output_path)
-
-    writer = (
-        condition_code_counts(landed)
-        .writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-    )
+    New files of the landing table only tell which of its epochs to count: the
+    counts are stored per epoch, next to the output, and replace earlier ones of
+    the same epoch.  So an epoch that the landing writes again after a crash,
+    under new file names, isn't counted twice.  The sums over all epochs replace
+    the output table after every micro-batch."""
+    # A landing that is written again may have replaced a file seen before.
+    arrived = spark.readStream.schema(STREAM_LANDING_SCHEMA).option("ignoreMissingFiles", "true").parquet(landing_path)
+    counts_path = output_path.rstrip("/") + "_by_epoch"
+
+    def write(rows: DataFrame, _: int) -> None:
+        epochs = [r["epoch"] for r in rows.select("epoch").distinct().collect()]
+        count_epochs(spark, landing_path, counts_path, epochs)
+        counts = spark.read.schema(EPOCH_COUNTS_SCHEMA).parquet(counts_path)
+        counts.filter("count > 0").groupBy("snomed_code").agg(F.sum("count").alias("count")).write.mode("overwrite").parquet(output_path)
+
+    writer = arrived.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-def start_ingest(files_stream: DataFrame, listing: DataFrame, store, checkpoint: str,
+def start_ingest(files_stream: DataFrame, listing: Listing, store, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Streaming land-and-load: each micro-batch lands its files, then loads
     every landed object of the batches its files belong to into the raw
@@ -154,7 +177,7 @@ def start_ingest(files_stream: DataFrame, listing: DataFrame, store, checkpoint:
     def load(files: DataFrame, landed_now: DataFrame, epoch_id: int) -> None:
         # Every batch a file of this micro-batch belongs to is (re)loaded
         # from all of its landed objects and marked, new keys or not.
-        touched = bundles.select_batches(files, listing).select("batch_name").distinct()
+        touched = bundles.select_batches(files, _listed(listing)).select("batch_name").distinct()
         path = f"{store.root}/runs/epoch-{epoch_id}/batches"
         touched.write.mode("overwrite").parquet(path)
         touched = spark.read.parquet(path)

@@ -126,17 +126,20 @@ def test_odd_keys_stop_no_batch(spark, tmp_path):
     odd = [
         patient("p1", "male", Gender="M", batch_name="x", maritalStatus={"text": "nested"}, contact=[{"a": 1}]),
         patient("p2", "male", maritalStatus_text="flat", contact={"n": "one"}, **{"a'b\"c": "quoted"}),
+        patient("p4", "male", maritalStatus={"text": "nested"}, maritalStatus_text="flat"),
     ]
     folder = write_snapshot(str(tmp_path), {"odd/1.json": bundle(*odd), "good/1.json": bundle(patient("p3", "female"))}, ["odd", "good"],
                             concepts=concept_rows((1, "Alpha", "111")))
     rows = {r["id"]: r for r in jobs.raw_patients(spark, folder).collect()}
-    assert set(rows) == {"p1", "p2", "p3"}
+    assert set(rows) == {"p1", "p2", "p3", "p4"}
     assert (rows["p1"]["gender"], rows["p1"]["Gender"], rows["p1"]["batch_name"], rows["p1"]["batch_name_"]) == ("male", "M", "odd", "x")
     assert (rows["p1"]["maritalStatus_text"], rows["p2"]["maritalStatus_text"]) == ("nested", "flat")
+    # One patient fills both key paths: the second value has its own column.
+    assert (rows["p4"]["maritalStatus_text"], rows["p4"]["maritalStatus_text_"]) == ("nested", "flat")
     assert rows["p2"]["a'b\"c"] == "quoted"
     assert rows["p1"]["contact"] is not None and rows["p2"]["contact"] is None and rows["p2"]["contact_n"] == "one"
     written = {r["table_name"]: r["rows"] for r in jobs.build_warehouse(spark, folder).collect()}
-    assert len(written) == 12 and written["raw_patients"] == 3 and written["raw_conditions"] == 0
+    assert len(written) == 12 and written["raw_patients"] == 4 and written["raw_conditions"] == 0
 
 
 def test_model_is_stored_and_replaced(spark, edge, tmp_path):

@@ -60,6 +60,7 @@ CASES = {
     "landing_zone_reconcile": (jobs.landing_zone_reconcile, ref.LANDING_ZONE_RECONCILE),
     "patients_without_conditions": (jobs.patients_without_conditions, ref.PATIENTS_WITHOUT_CONDITIONS),
     "first_condition_per_patient": (jobs.first_condition_per_patient, ref.FIRST_CONDITION_PER_PATIENT),
+    "refresh_changed_batches": (jobs.refresh_changed_batches, ref.REFRESH_CHANGED_BATCHES),
     "map_condition_concepts": (jobs.map_condition_concepts, ref.MAP_CONDITION_CONCEPTS),
     "condition_eras": (jobs.condition_eras, ref.CONDITION_ERAS),
     "condition_incidence_by_age": (jobs.condition_incidence_by_age, ref.CONDITION_INCIDENCE_BY_AGE),

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from clinlake.functions.json import is_json_document
 from clinlake.operators import bundles
 from clinlake.sources.files import list_root, read_source_files
@@ -34,15 +38,32 @@ def test_unreadable_files_fail_only_their_batch(spark, tmp_path):
     for name in ("good", "hidden", "bytes"):
         os.makedirs(tmp_path / name)
         (tmp_path / name / "ok.json").write_text('{"entry": []}')
-    (tmp_path / "hidden" / "_h.json").write_text("{}")
+    (tmp_path / "hidden" / "_h.json").write_text('{"entry": [{}, {}]}')
     (tmp_path / "hidden" / ".dot").write_text("{}")
     (tmp_path / "bytes" / "latin.json").write_bytes('{"a": "é"}'.encode("latin-1"))  # deliberately not UTF-8
     files = read_source_files(spark, str(tmp_path))
     bodies = {r["path"]: r["body"] for r in files.collect()}
     assert len(bodies) == 6
-    assert {p for p, b in bodies.items() if b is None} == {"hidden/_h.json", "hidden/.dot", "bytes/latin.json"}
+    assert {p for p, b in bodies.items() if b is None} == {"bytes/latin.json"} and bodies["hidden/_h.json"] == '{"entry": [{}, {}]}'
     valid = files.select("path", is_json_document("body").alias("ok")).collect()
-    assert {r["path"].split("/")[0] for r in valid if not r["ok"]} == {"hidden", "bytes"}
+    assert {r["path"].split("/")[0] for r in valid if not r["ok"]} == {"bytes"}
+
+
+def test_only_one_json_document_counts(spark):
+    texts = {'{"entry": []}': True, '{"entry": {"a": 1}}': True, "[1, 2]": True, " 5 ": True, "null": True, '"x"': True, '{"entry": []} ': True,
+             '{"entry": []} {}': False, '{"entry": []}]': False, '{"entry": [': False, "{'entry': []}": False, "": False, "1, 2": False, "1} {": False,
+             "1,0] [": False, "NaN": False, "{entry: []}": False, '{"entry": [NaN]}': False, '{"entry": []}, "x": 1': False}
+    files = spark.createDataFrame([(t,) for t in texts], "body string")
+    parsed = bundles.parse_bundles(files).select("body", "is_document", is_json_document("body").alias("plain"), F.size("bundle.entry").alias("n")).collect()
+    assert {r["body"]: r["is_document"] for r in parsed} == {r["body"]: r["plain"] for r in parsed} == texts
+
+
+def test_bundle_larger_than_a_variant(spark, tmp_path):
+    # 14 entries of 10 MB each: one VARIANT holds at most 128 MB.
+    body = '{"entry":[' + ",".join(['{"resource":{"x":"' + "y" * 10_000_000 + '"}}'] * 14) + "]}"
+    pq.write_table(pa.table({"body": [body]}), tmp_path / "files.parquet")
+    parsed = bundles.parse_bundles(spark.read.parquet(str(tmp_path))).select("is_document", F.size("bundle.entry").alias("n"))
+    assert tuple(parsed.first()) == (True, 14)
 
 
 def test_vocabulary_keeps_codes_as_text(spark, tmp_path):

@@ -67,3 +67,39 @@ def test_replayed_micro_batch_rewrites_the_same_rows(spark, tmp_path):
     landed = stream.read_stream_landing(spark, landing_path)
     assert landed.count() == 2
     assert landed.select(F.max("epoch")).first()[0] == 0
+
+
+def test_replay_after_the_summary_read_it_changes_no_count(spark, tmp_path):
+    listing = spark.createDataFrame([("A", True)], "entry_name string, is_dir boolean")
+    paths = [str(tmp_path / p) for p in ("landing", "skipped")]
+    files = [spark.createDataFrame([(f"A/{i}.json", bundle(condition(f"c{i}", "p", "111"), condition(f"d{i}", "p"), patient(f"p{i}")), T0)], SCHEMA) for i in range(2)]
+
+    def counts():
+        query = stream.start_condition_summary(spark, paths[0], str(tmp_path / "summary"), str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+        return {r["snomed_code"]: r["count"] for r in spark.read.parquet(str(tmp_path / "summary")).collect()}
+
+    stream.land_micro_batch(files[0], listing, *paths, 0)
+    assert counts() == {"111": 1, None: 1}
+    stream.land_micro_batch(files[0], listing, *paths, 0)  # replayed after a crash, under new file names
+    assert counts() == {"111": 1, None: 1}
+    stream.land_micro_batch(files[1], listing, *paths, 1)
+    assert counts() == {"111": 2, None: 2}
+
+
+def test_folders_created_after_the_start_count(spark, tmp_path):
+    source, folders = str(tmp_path / "source"), ["A"]
+
+    def listing():
+        return spark.createDataFrame([(f, True) for f in folders], "entry_name string, is_dir boolean")
+
+    arrive(source, "c1.parquet", [("A/1.json", bundle(patient("p1")), T0)], 1_000_000)
+    stream_files = spark.readStream.schema(SCHEMA).parquet(source)
+    query = stream.start_landing(stream_files, listing, str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+    query.processAllAvailable()
+    folders.append("late")
+    arrive(source, "c2.parquet", [("late/1.json", bundle(patient("p2")), T0)], 1_000_100)
+    query.processAllAvailable()
+    query.stop()
+    assert {r["batch_name"] for r in stream.read_stream_landing(spark, str(tmp_path / "landing")).collect()} == {"A", "late"}
