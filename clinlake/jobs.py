@@ -63,23 +63,27 @@ def landed_resources(spark: SparkSession, source_dir: str, batch: str | None = N
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str, as_of: str | None = REPORT_DATE) -> dict[str, DataFrame]:
-    """Raw tables and the ten models of a full refresh over every batch, plus
-    ``landed`` (the landed objects), ``raw_columns`` (the discovered raw
-    columns) and ``conditions_by_batch`` (condition occurrences carrying the
-    batch that landed them)."""
+    """The ten models of a full refresh over every batch, plus the raw rows with
+    the columns that staging reads, and ``conditions_by_batch`` (condition
+    occurrences carrying the batch that landed them)."""
     landed = landed_resources(spark, source_dir)
-    columns = raw.raw_columns(landed)
-    raws = {raw.RAW_TABLES[k]: raw.raw_table(landed, k, columns[k]) for k in raw.KINDS}
+    raws = {raw.RAW_TABLES[k]: raw.raw_table(landed, k, raw.staged_columns(k)) for k in raw.KINDS}
     concept = src.read_input(spark, source_dir, src.CONCEPT_SEED)
     tables = warehouse.model_tables(raws["raw_patients"], raws["raw_conditions"], concept, as_of)
-    tables["landed"] = landed
-    tables["raw_columns"] = {raw.RAW_TABLES[k]: v for k, v in columns.items()}
     tables["conditions_by_batch"] = models.omop_condition_occurrence(
         models.stg_conditions(raws["raw_conditions"], keep=("batch_name",)), keep=("batch_name",)
     )
     return tables
 
 
+def whole_raw_tables(spark: SparkSession, source_dir: str) -> tuple[dict[str, DataFrame], dict[str, list]]:
+    """Both raw tables with every column that any batch supplies, and the columns."""
+    landed = landed_resources(spark, source_dir)
+    columns = raw.raw_columns(landed)
+    tables = {raw.RAW_TABLES[k]: raw.raw_table(landed, k, columns[k]) for k in raw.KINDS}
+    return tables, {raw.RAW_TABLES[k]: v for k, v in columns.items()}
+
+
 # ---- sources and bundles -------------------------------------------------
 
 def select_batches(spark: SparkSession, source_dir: str, batch: str | None = None) -> DataFrame:
@@ -132,12 +136,12 @@ def read_landed(spark: SparkSession, source_dir: str, batch: str | None = None,
 
 def raw_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw patient rows of a fresh ingest of every batch."""
-    return warehouse_tables(spark, source_dir)["raw_patients"]
+    return whole_raw_tables(spark, source_dir)[0]["raw_patients"]
 
 
 def raw_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw condition rows of a fresh ingest of every batch."""
-    return warehouse_tables(spark, source_dir)["raw_conditions"]
+    return whole_raw_tables(spark, source_dir)[0]["raw_conditions"]
 
 
 #: How the sorted marts are read back.
@@ -220,7 +224,7 @@ def omop_visit_occurrence(spark: SparkSession, source_dir: str, path: str | None
     Encounters are landed together with the other kinds, from one parse of each
     bundle; the table at ``path`` (by default a new one) is replaced."""
     landed = landed_resources(spark, source_dir, types=(*KEPT_RESOURCE_TYPES, ENCOUNTER))
-    conditions = raw.raw_table(landed, "condition", raw.raw_columns(landed.filter(F.col("kind") == "condition"))["condition"])
+    conditions = raw.raw_table(landed, "condition", raw.staged_columns("condition"))
     visits = models.omop_visit_occurrence(landed.filter(F.col("kind") == "encounter"), models.stg_conditions(conditions))
     return _stored_model("omop_visit_occurrence", visits, path)
 
@@ -365,15 +369,13 @@ def duplicate_resources_in_batch(spark: SparkSession, source_dir: str) -> DataFr
 
 def raw_column_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every flattened raw column, whether it holds JSON and how many batches supply it."""
-    t = warehouse_tables(spark, source_dir)
-    presence = diagnostics.batch_field_presence({n: t[n] for n in raw.RAW_TABLES.values()})
-    return diagnostics.raw_column_catalog(t["raw_columns"], presence)
+    tables, columns = whole_raw_tables(spark, source_dir)
+    return diagnostics.raw_column_catalog(columns, diagnostics.batch_field_presence(tables))
 
 
 def batch_field_presence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch, raw table and column: rows carrying a value."""
-    t = warehouse_tables(spark, source_dir)
-    return diagnostics.batch_field_presence({n: t[n] for n in raw.RAW_TABLES.values()})
+    return diagnostics.batch_field_presence(whole_raw_tables(spark, source_dir)[0])
 
 
 # ---- quality ---------------------------------------------------------------

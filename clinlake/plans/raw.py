@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.operators.flatten import FlatColumn, discover_columns, flatten_objects
+from clinlake.operators.flatten import SEPARATOR, FlatColumn, discover_columns, flatten_objects
 
 RAW_TABLES = {"patient": "raw_patients", "condition": "raw_conditions"}
 KINDS = tuple(RAW_TABLES)
 
+# The raw columns that staging reads, by kind: those with JSON values and those
+# with text.  ``a_b`` is the field b of the object a, or a field named a_b.
+STAGED_JSON = {
+    "patient": ("name", "telecom", "address", "contact", "communication", "maritalStatus_coding"),
+    "condition": ("clinicalStatus_coding", "verificationStatus_coding", "code_coding"),
+}
+STAGED_TEXT = {
+    "patient": ("resourceType", "id", "gender", "birthDate", "multipleBirthBoolean", "multipleBirthInteger", "maritalStatus_text"),
+    "condition": ("resourceType", "id", "onsetDateTime", "recordedDate", "abatementDateTime", "code_text", "subject_reference", "encounter_reference"),
+}
+
+
+def staged_columns(kind: str) -> list[FlatColumn]:
+    """The raw columns that staging reads, known without looking at the data."""
+    return [
+        FlatColumn(tuple(name.split(SEPARATOR)), name, is_json, ((name,),) if SEPARATOR in name else (), opened=True)
+        for names, is_json in ((STAGED_JSON[kind], True), (STAGED_TEXT[kind], False)) for name in names
+    ]
+
 
 def raw_columns(objects: DataFrame) -> dict[str, list[FlatColumn]]:
     """The flattened columns of each kind's readable objects (one job)."""
