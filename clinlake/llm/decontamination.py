@@ -28,6 +28,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from clinlake.llm.vectors import mix, slices, text_bytes, word_hashes
 
 LEAST_WORDS, TELLING_WORDS = 12, 4
+# Shorter items also stand in clean documents: they are reported, but no
+# document is dropped for them.
+DECISIVE_WORDS = 8
 EDITED_SHARE = 0.2
 #: Benchmark text held by an executor at once; larger benchmarks go in blocks.
 BLOCK_BYTES = 16_000_000
@@ -177,7 +180,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", it
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with unchanged columns."""
+    """The rows of ``docs`` that hold no benchmark item of ``DECISIVE_WORDS`` words
+    or more, with unchanged columns."""
     _warn_of_short_items(benchmark, text)
     column = docs.columns.index(text)
     for _, texts in _blocks(benchmark, item, text):
@@ -187,7 +191,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, item: str = "item_i
             passages = Passages(shared.value)
             for batch in batches:
                 clean = np.ones(len(batch), bool)
-                clean[[t for t, *_ in passages.find(batch.column(column))]] = False
+                clean[[t for t, i, *_ in passages.find(batch.column(column)) if len(passages.items[i]) >= DECISIVE_WORDS]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)

@@ -29,6 +29,7 @@ LEARNT_CHARS = 60_000
 LEARNT_ROWS = 400
 #: Texts are parsed in blocks of so many characters; a phrase ends with its block.
 BLOCK = 1024
+LAST_CODE_POINT = 0x10FFFF
 _FAIL = np.int32(1 << 30)
 
 
@@ -36,7 +37,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """A bounded sample of labelled text per language.
 
     Rows are taken by a hash, with a rate per language that yields about
-    ``LEARNT_ROWS`` of them, so no language's rows are gathered.
+    ``LEARNT_ROWS`` of them, so no language's rows are gathered.  Each gives a
+    slice from a hashed position, so openings count no more than the rest.
     """
     usable = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = usable.groupBy(F.col(lang).alias("lang")).count().collect()
@@ -45,8 +47,10 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     if rates is None:
         return {}
     found: dict[str, list[str]] = {}
+    size = LEARNT_CHARS // LEARNT_ROWS
+    place = F.pmod(F.xxhash64(F.col(key), F.lit("place")), F.greatest(F.length(text) - size, F.lit(0)) + 1).cast("int") + 1
     sampled = usable.filter(chance < F.element_at(rates, F.col(lang))).select(
-        F.col(lang).alias("lang"), F.left(F.col(text), F.lit(LEARNT_CHARS // 50)).alias("text"), chance.alias("chance")).orderBy("chance")
+        F.col(lang).alias("lang"), F.substr(F.col(text), place, F.lit(size)).alias("text"), chance.alias("chance")).orderBy("chance")
     for r in sampled.collect():
         found.setdefault(r["lang"], []).append(r["text"])
     return {k: "\n".join(v)[:LEARNT_CHARS] for k, v in sorted(found.items())}
@@ -55,13 +59,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 def _letters(texts: str) -> np.ndarray:
     """Code points with letters lower-cased and all else as single spaces."""
     points = np.frombuffer(texts.lower().encode("utf-32-le", "replace"), np.uint32)
-    letters = np.where(_letter_table()[np.minimum(points, 0x2FFFF)], points, np.uint32(32))
+    letters = np.where(_letter_table()[np.minimum(points, LAST_CODE_POINT)], points, np.uint32(32))
     return letters
 
 
 @lru_cache(1)
 def _letter_table() -> np.ndarray:
-    return np.array([chr(i).isalpha() for i in range(0x30000)])
+    return np.array([chr(i).isalpha() for i in range(LAST_CODE_POINT + 1)])
 
 
 class SuffixAutomaton:
@@ -102,8 +106,8 @@ class CrossParser:
         self.names = list(learnt)
         texts = [_letters(t) for t in learnt.values()]
         alphabet = np.unique(np.concatenate(texts))
-        self.codes = np.zeros(0x30000, np.int32)  # 0: unknown to every language
-        self.codes[np.minimum(alphabet, 0x2FFFF)] = np.arange(1, len(alphabet) + 1)
+        self.codes = np.zeros(LAST_CODE_POINT + 1, np.int32)  # 0: unknown to every language
+        self.codes[np.minimum(alphabet, LAST_CODE_POINT)] = np.arange(1, len(alphabet) + 1)
         self.width = len(alphabet) + 1
         tables, base = [], 0
         self.roots, self.scale = [], []
@@ -145,7 +149,7 @@ class CrossParser:
         for i, t in enumerate(texts):
             letters = _squeezed(_letters(t)) if t else np.zeros(0, np.uint32)
             if (letters != 32).any():
-                coded = self.codes[np.minimum(letters, 0x2FFFF)]
+                coded = self.codes[np.minimum(letters, LAST_CODE_POINT)]
                 cuts = [coded[a:a + BLOCK] for a in range(0, len(coded), BLOCK)]
                 blocks += cuts
                 owners += [i] * len(cuts)

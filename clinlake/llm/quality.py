@@ -14,6 +14,7 @@ rule; repeated rows are judged one by one; other columns are never read.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -36,7 +37,7 @@ STOP_WORDS = (
     "le les des et du une est dans qui pour pas au sur ne ce il "
     "der die und den von zu das mit sich des auf ist im dem nicht ein eine er"
 ).split()
-PUNCTUATION = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])) + "«»‹›“”„‘’‚¿¡…–—"
+PUNCTUATION = string.punctuation + "«»‹›“”„‘’‚¿¡…–—"
 
 
 class Rule(NamedTuple):
@@ -54,7 +55,8 @@ class Rule(NamedTuple):
 
 
 RULES = (
-    Rule("word_chars", "n_words", 2.0, 15.0),
+    # Scripts that put no spaces between words have three bytes a character.
+    Rule("word_chars", "n_words", 2.0, 15.0, signs=(Rule("n_bytes", "word_chars", 2.0, float("inf")),)),
     Rule("n_symbols", "n_words", 0.0, 0.25),
     Rule("n_dup_lines", "n_lines", 0.0, 0.5),
     Rule("n_stop_words", "n_words", 0.02, 1.0, signs=(
@@ -112,6 +114,7 @@ def text_measures(text: Column) -> Column:
             (F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).alias("n_repeat_words"),
             F.size(rows).cast("long").alias("n_lines"),
+            F.octet_length(text).cast("long").alias("n_bytes"),
             F.size(F.filter(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         )))
 

@@ -127,6 +127,10 @@ def test_few_stop_words_need_another_sign_of_junk(spark):
     # Made-up texts: stop words with capitals and punctuation, a language without a list, and menus.
     texts = {"De, " + prose(1, 9): (1, True), "«AT» " + prose(2, 9) + " (que)": (2, True), prose(3, 60): (0, True),
              " | ".join(prose(4, 60).split()): (0, False), prose(5, 60).replace(" ", " * ", 12): (0, False), "The " + prose(5, 60).replace(" ", " * ", 12) + " end of it.": (3, True)}
+    # Lines of a script without spaces, and as many long strings of ASCII.
+    lines = [[chr(start + (i * 7 + k * k) % width) for k in range(30)] for start, width in ((0x3042, 80), (0x61, 26)) for i in range(30)]
+    texts["\n".join(map("".join, lines[:30]))] = (0, True)
+    texts["\n".join(f"{i}{''.join(x)}" for i, x in enumerate(lines[30:]))] = (0, False)
     rows = {r.text: (r.measures.n_stop_words, r.measures.kept) for r in quality.judge_quality(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
     assert rows == texts
 
@@ -171,7 +175,9 @@ def test_short_items_are_found_word_for_word(spark):
     assert found == {(n + k, n, 0) for n in range(4, 12) for k in (0, 200)}
     assert {r.item_id for r in decontamination.items_too_short(benchmark).collect()} == {1, 2, 3}
     with pytest.warns(UserWarning, match="3 benchmark items"):
-        assert decontamination.drop_contaminated(docs, benchmark).count() == len(texts) - len(found)
+        kept = {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()}
+    # Items of four to seven words may stand in any clean text: no document goes for them.
+    assert {n for n, _ in texts} - kept == {n + k for n in range(8, 12) for k in (0, 200)}
 
 
 def test_languages(spark):
@@ -179,12 +185,13 @@ def test_languages(spark):
     a = lambda i: prose(i, 60)
     b = lambda i: a(i).translate(str.maketrans("aeiou", "öyæuå"))
     rows = [(i, (a, b)[i % 2](i), "ab"[i % 2], "x") for i in range(200)]
-    docs = spark.createDataFrame([*rows, (900, None, "a", ""), (901, "12 !?", None, ""), (902, "", "a", "")], "doc_id long, text string, lang string, score string")
+    docs = spark.createDataFrame([*rows, (900, None, "a", ""), (901, "12 !?", None, ""), (902, "", "a", ""), (903, "\U00030000\U00030001 \U00030002", None, "")], "doc_id long, text string, lang string, score string")
     learnt = language_id.learn_languages(docs.filter("doc_id < 100"))
     assert set(learnt) == {"a", "b"}
     found = {r.doc_id: r for r in language_id.identify_languages(docs, learnt).collect()}
     assert sum(found[i].lang_pred == "ab"[i % 2] for i in range(100, 200)) >= 98
     assert {found[i].lang_pred for i in (900, 901, 902)} == {"und"}
+    assert found[903].lang_pred in ("a", "b")
     assert all(0 <= r.score <= 1 for r in found.values())
     assert language_id.learn_languages(docs.limit(0)) == {}
     assert {r.lang_pred for r in language_id.identify_languages(docs, {}).collect()} == {"und"}
