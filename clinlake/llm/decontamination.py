@@ -1,10 +1,17 @@
-"""Benchmark passages in training documents, found by unedited pieces.
+"""Benchmark passages in training documents, found by CGK embedding.
 
-An item that may have ``k`` of its words edited is cut into ``k + 1`` pieces.
-Every edit spoils one piece at most, so wherever the item stands, at least one
-piece stands there word for word.  The pieces are looked up at every word of a
-document, and each hit is confirmed by the exact edit distance, counted in
-words, between item and document.  No passage within the bound is missed.
+A CGK random walk reads a sequence of words and repeats each one a random
+number of times, decided by the word itself.  After an edit the walks over two
+similar passages soon fall into step again, so a small edit distance becomes a
+small Hamming distance.  Locality-sensitive hashing then samples some positions
+of the walks and looks them up in a table of the benchmark's; every repetition
+uses new walks and samples.  Each hit is confirmed by the exact edit distance,
+counted in words, between item and document.
+
+A walk covers half of the shortest item that may be edited, and starts at every
+word of items and documents, so longer items are covered by many windows.  The
+repetitions are chosen for a recall above 99% at every item length with a fifth
+of the words edited.
 
 Defined results: words are runs of letters and digits, without case of A-Z; a
 NULL or empty text holds no passage; an item of fewer than ``LEAST_WORDS``
@@ -27,6 +34,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from clinlake.llm.vectors import mix, slices, text_bytes, word_hashes
 
+REPETITIONS, STEPS, SAMPLES = 8, 12, 6
+# A walk that dwells on fewer words than this would match common phrases.
+WALKED_WORDS = 4
 LEAST_WORDS, TELLING_WORDS = 12, 4
 # Shorter items also stand in clean documents: they are reported, but no
 # document is dropped for them.
@@ -34,11 +44,14 @@ DECISIVE_WORDS = 8
 EDITED_SHARE = 0.2
 #: Benchmark text held by an executor at once; larger benchmarks go in blocks.
 BLOCK_BYTES = 16_000_000
-_FILTER_BITS = 22
+#: Document text looked up at once, so that its arrays stay in the processor's cache.
+SLICE_BYTES = 200_000
 
 _SEPARATORS = np.ones(128, bool)
 _SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _SEPARATORS = np.concatenate([_SEPARATORS, np.zeros(128, bool)])
+_random = np.random.default_rng(2)
+_SAMPLED = [np.sort(_random.choice(STEPS, SAMPLES, replace=False)).tolist() for _ in range(REPETITIONS)]
 
 
 def edits_allowed(n_words: int) -> int:
@@ -55,6 +68,44 @@ def run_keys(words: np.ndarray, length: int) -> np.ndarray:
     return keys
 
 
+def walk_keys(words: np.ndarray, repetition: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sampled positions of the walks from every word as one number each,
+    and the last word that each of them sampled."""
+    padded = np.append(words, np.zeros(STEPS, np.uint64))  # no walk leaves these
+    moves = mix(padded + np.uint64(repetition + 1))
+    at = np.arange(len(words))
+    keys = np.full(len(words), repetition + 1, np.uint64)
+    sampled = _SAMPLED[repetition]
+    for step in range(sampled[-1] + 1):
+        if step in sampled:
+            keys ^= padded[at]
+            keys *= np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(29)
+        if step < sampled[-1]:
+            at += ((moves >> np.uint64(step)) & np.uint64(1)).view(np.int64)[at]
+    return keys, at
+
+
+class LookupTable:
+    """Keys in order, with the item and the place in it that each stands for."""
+
+    def __init__(self, keys: np.ndarray, items: np.ndarray, places: np.ndarray):
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.items, self.places = keys[order], items[order], places[order]
+        # Most keys are ruled out by their first bits; about one in 32 of the places is taken.
+        bits = len(keys).bit_length() + 5
+        self.shift, self.seen = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+        self.seen[keys >> self.shift] = True
+
+    def hits(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``index into keys, item, place`` of every equal pair of keys."""
+        likely = np.flatnonzero(self.seen[keys >> self.shift])
+        low, high = np.searchsorted(self.keys, keys[likely], "left"), np.searchsorted(self.keys, keys[likely], "right")
+        n = high - low
+        found = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
+        return np.repeat(likely, n), self.items[found], self.places[found]
+
+
 def edit_distance(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
     """Fewest word edits that turn ``item`` into some part of ``region``, and
     where that part ends."""
@@ -75,45 +126,40 @@ class Passages:
         words, ends = word_hashes(data, offsets, _SEPARATORS)
         self.items = [words[a:b] for a, b in zip(ends[:-1], ends[1:])]
         self.words = [set(item.tolist()) for item in self.items]
-        pieces = {}
-        for i, item in enumerate(self.items):
-            if len(item) < TELLING_WORDS:
-                continue
-            n = edits_allowed(len(item)) + 1
-            cuts = [len(item) * k // n for k in range(n + 1)]
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                pieces.setdefault(end - start, []).append((i, start))
-        #: By length of the pieces: their keys in order, items and places.
-        self.tables = {}
-        for length, found in pieces.items():
-            keys = np.concatenate([run_keys(self.items[i][start:start + length], length) for i, start in found])
-            order = np.argsort(keys, kind="stable")
-            seen = np.zeros(1 << _FILTER_BITS, bool)
-            seen[keys >> np.uint64(64 - _FILTER_BITS)] = True
-            self.tables[length] = keys[order], *np.array(found)[order].T, seen
+        lengths = np.diff(ends)
+        item_of, place_of = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(words)) - np.repeat(ends[:-1], lengths)
+        #: One table for each repetition, of the items that may be edited.
+        self.walks = []
+        editable = lengths[item_of] >= LEAST_WORDS
+        owner = np.append(item_of, np.full(STEPS, -1))
+        for r in range(REPETITIONS if editable.any() else 0):
+            keys, last = walk_keys(words, r)
+            # Walks that sampled words behind their item are left out.
+            whole = np.flatnonzero(editable & (owner[last] == item_of) & (last - np.arange(len(words)) >= WALKED_WORDS - 1))
+            self.walks.append(LookupTable(keys[whole], item_of[whole], place_of[whole]))
+        #: By length: the shorter items, as whole runs of words.
+        self.runs = {}
+        for n in range(TELLING_WORDS, LEAST_WORDS):
+            short = np.flatnonzero(lengths == n)
+            if len(short):
+                self.runs[n] = LookupTable(np.concatenate([run_keys(self.items[i], n) for i in short]), short, np.zeros(len(short), np.int64))
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """``text, item, edits, end word`` of every passage found, once per
         text and item."""
         data, offsets = text_bytes(texts)
-        for a, b in slices(offsets, 4_000_000):
+        for a, b in slices(offsets, SLICE_BYTES):
             words, ends = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], _SEPARATORS)
             for text, item, edits, end in self._find(words, ends) if len(words) else ():
                 yield a + text, item, edits, end
 
     def _find(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        hits = []
-        for length, (table, items, places, seen) in self.tables.items():
-            keys = run_keys(words, length)
-            likely = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
-            low, high = np.searchsorted(table, keys[likely], "left"), np.searchsorted(table, keys[likely], "right")
-            some = high > low
-            for w, x, y in zip(likely[some], low[some], high[some]):
-                hits.append(np.stack([items[x:y], w - places[x:y], np.full(y - x, w)], 1))
+        hits = [table.hits(walk_keys(words, r)[0]) for r, table in enumerate(self.walks)]
+        hits += [table.hits(run_keys(words, n)) for n, table in self.runs.items()]
         if not hits:
             return
-        item, begin, word = np.concatenate(hits).T
-        text = np.searchsorted(ends, word, "right") - 1
+        word, item, place = map(np.concatenate, zip(*hits))
+        text, begin = np.searchsorted(ends, word, "right") - 1, word - place
         # Hits of a passage lie on nearly the same diagonal: one test will do.
         tests = np.unique(np.stack([text, item, begin // 4], 1), axis=0)
         done = set()
