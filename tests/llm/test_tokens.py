@@ -49,6 +49,18 @@ def test_counts(spark):
     assert token_counts.count_tokens(docs.limit(0), path("byte_bpe_50k.json")).count() == 0
 
 
+def test_first_tier_holds_the_frequent_pre_tokens(spark):
+    # Made-up words, each as often as its number; the rare ones aren't asked for.
+    rows = [(f"rare{i} " + " ".join(f"unsplittable{k}," for k in range(60) if k * 10 > i),) for i in range(600)] + [(None,), ("",), ("x" * 9000,)]
+    docs = spark.createDataFrame(rows, "text string").repartition(7)
+    words = token_counts.frequent_words(docs)
+    assert {f"unsplittable{k}," for k in range(1, 60)} <= set(words) and max(map(len, words)) <= token_counts.LONGEST_WORD
+    tokenizer = load_tokenizer(read_tokenizer(path("byte_bpe_50k.json")))
+    lengths = token_counts.frequent_lengths(read_tokenizer(path("byte_bpe_50k.json")), ["unsplittable7,", "the"])
+    assert lengths == {p: len(tokenizer.encode(p, add_special_tokens=False).ids) for p in (" unsplittable", "7", ",", " the")}
+    assert token_counts.frequent_words(docs.limit(0)) == []
+
+
 def test_addressable_codes_give_every_id():
     ids = np.array([0, 255, 256, 65535, 65536, 2**31, 7] * 300, np.uint32)
     codes = token_store.AddressableCodes(*token_store.AddressableCodes.encode(ids))
