@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(whole, F.col("response.payload_bytes")).otherwise(F.col("response.full_length")).alias("payload_bytes"),
         F.when(whole, F.col("response.payload_digest")).otherwise(F.col("response.stated_digest")).alias("payload_digest"),
         F.col("response.warc_type").alias("record_type"),
-        F.regexp_extract("response.refers_to", r"(-?\d+)>$", 1).try_cast("long").alias("refers_to"))
+        F.regexp_extract("response.refers_to", r":(-?\d+)>$", 1).try_cast("long").alias("refers_to"))
 
 
 def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

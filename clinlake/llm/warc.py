@@ -10,9 +10,11 @@ so that pair is the line separator of the files.  They go through Spark's
 committer to any store it can write, and a failed task leaves no half file.
 
 Defined results: a NULL payload is an empty one; a NULL url is an empty target
-address; rows that repeat a key are one capture; an empty table gives archives
-without records; other columns are ignored.  A record whose partner
-records are missing still yields a row, with NULL in their place.
+address; rows that repeat a key with another url or payload are captures of
+their own, and rows equal in all three are one; a NULL key comes after all others
+and is read back as NULL; an empty table gives archives without records; other
+columns are ignored.  A record whose partner records are missing still yields a
+row, with NULL in their place.
 """
 
 from __future__ import annotations
@@ -53,8 +55,8 @@ def _record(kind: str, record_id: Column, headers: list[tuple[str, Column]], blo
     return F.concat_ws(BREAK, *lines, F.lit(""), block)
 
 
-def _identifier(kind: str, key: Column) -> Column:
-    return F.concat(F.lit(f"<urn:capture:{kind}:"), key.cast("string"), F.lit(">"))
+def _identifier(kind: str, capture: Column) -> Column:
+    return F.concat(F.lit(f"<urn:capture:{kind}:"), capture, F.lit(">"))
 
 
 def write_captures(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html",
@@ -70,22 +72,24 @@ def write_captures(pages: DataFrame, path: str, key: str = "page_id", url: str =
     address = F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", "")
     captures = pages.select(F.col(key).alias("key"), address.alias("url"), body.alias("body"), F.octet_length(body).cast("long").alias("size"),
                             payload_digest(body.cast("binary")).alias("digest"))
-    first = captures.groupBy("digest", "size").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter(
+    # Keys may repeat or be missing, so a capture is named by its contents as well.
+    captures = captures.withColumn("capture", F.concat_ws(":", F.lower(F.hex(F.xxhash64("url", "digest"))), F.coalesce(F.col("key").cast("string"), F.lit(""))))
+    ranked = captures.select("digest", "size", "capture", F.struct(F.col("key").isNull(), "key", "capture").alias("place"))
+    first = ranked.groupBy("digest", "size").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter(
         (F.col("n") > 1) & (F.col("size") >= least_revisit_bytes)).drop("n")
-    revisits = pages.select(F.col(key).alias("key"), F.octet_length(body).cast("long").alias("size"), payload_digest(body.cast("binary")).alias("digest")).join(
-        first, ["digest", "size"]).filter("key > first").groupBy("key").agg(F.min("first").alias("first"))
-    placed = captures.join(revisits, "key", "left")
+    revisits = ranked.join(first, ["digest", "size"]).filter("place > first").groupBy("capture").agg(F.min("first.capture").alias("first"))
+    placed = captures.join(revisits, "capture", "left")
 
-    response_id, target = _identifier("response", F.col("key")), ("WARC-Target-URI", F.col("url"))
+    response_id, target = _identifier("response", F.col("capture")), ("WARC-Target-URI", F.col("url"))
     full = [("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))]
     http = F.concat_ws(BREAK, F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"),
                        F.concat(F.lit("Content-Length: "), F.col("size").cast("string")), F.lit(""), F.lit(""))
     response = F.when(F.col("first").isNull(), _record("response", response_id, [target, *full], F.concat(http, "body"))).otherwise(
         _record("revisit", response_id, [target, *full, ("WARC-Refers-To", _identifier("response", F.col("first"))), ("WARC-Profile", F.lit(PROFILE))], http))
-    request = _record("request", _identifier("request", F.col("key")), [target, ("WARC-Concurrent-To", response_id)],
+    request = _record("request", _identifier("request", F.col("capture")), [target, ("WARC-Concurrent-To", response_id)],
                       F.concat_ws(BREAK, F.concat(F.lit("GET "), "url", F.lit(" HTTP/1.1")), F.lit(""), F.lit("")))
-    metadata = _record("metadata", _identifier("metadata", F.col("key")), [target, ("WARC-Concurrent-To", response_id)],
-                       F.concat(F.lit("captureKey: "), F.col("key").cast("string"), F.lit(BREAK)))
+    metadata = _record("metadata", _identifier("metadata", F.col("capture")), [target, ("WARC-Concurrent-To", response_id)],
+                       F.coalesce(F.concat(F.lit("captureKey: "), F.col("key").cast("string"), F.lit(BREAK)), F.lit("")))
     (placed.select(F.explode(F.array(request, response, metadata)).alias("value"))
      .write.option("lineSep", BREAK * 2).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path))
 

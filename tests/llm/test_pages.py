@@ -52,9 +52,25 @@ def test_captures_round_trip(spark, tmp_path):
         r = found[i + 5].response
         assert r.stated_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert r.full_length == len(data)
-        assert (r.warc_type, r.refers_to) == (("response", None) if first == i else ("revisit", f"<urn:capture:response:{first + 5}>"))
+        assert (r.warc_type, r.refers_to) == (("response", None) if first == i else ("revisit", found[first + 5].response.record_id))
+        assert r.record_id.endswith(f":{i + 5}>")
         assert found[i + 5].request.target_uri == f"http://h/{i}"
         if first == i:
             assert bytes(r.payload) == data
     warc.write_captures(pages.limit(0), f"{tmp_path}/none")
     assert warc.read_records(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_captures_with_repeated_and_missing_keys(spark, tmp_path):
+    # Made-up rows: key 1 three times (once as a copy of 0), two rows without a key, one row twice.
+    rows = [(0, "u", "same"), (1, "u", "same"), (1, "u", "own"), (1, "v", "own"), (None, "u", "same"), (None, "w", "alone"), (7, "x", "twice"), (7, "x", "twice")]
+    warc.write_captures(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), f"{tmp_path}/w")
+    found = warc.assemble(warc.read_records(spark, f"{tmp_path}/w")).collect()
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    assert sorted((r.capture_id or "", r.target_uri, r.response.stated_digest) for r in found) == sorted({(str(k) if k is not None else "", u, digest(t)) for k, u, t in rows})
+    stored = {r.response.record_id: bytes(r.response.payload) for r in found if r.response.warc_type == "response"}
+    assert sorted(stored.values()) == [b"alone", b"own", b"same", b"twice"]
+    for r in found:
+        if r.response.warc_type == "revisit":
+            assert digest(stored[r.response.refers_to].decode()) == r.response.stated_digest
+    assert next(r for r in found if r.capture_id == "0").response.warc_type == "response"
