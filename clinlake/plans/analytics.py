@@ -134,14 +134,12 @@ def status_source_comparison(stg_conditions: DataFrame) -> DataFrame:
 
 def unmapped_condition_codes(conditions: DataFrame, concepts: DataFrame) -> DataFrame:
     """Codes no concept carries, by occurrences descending."""
-    codes = concepts.select(F.col("concept_code").alias("_code")).filter(F.col("_code").isNotNull()).distinct()
-    unmatched = conditions.filter(F.col("condition_source_value").isNotNull()).join(
-        codes, F.col("condition_source_value") == F.col("_code"), "left_anti"
-    )
-    out = unmatched.groupBy(_code()).agg(
+    codes = concepts.select(F.col("concept_code").alias("snomed_code"))
+    # Counted before the join, so a frequent code meets the vocabulary as one row.
+    counts = conditions.filter(F.col("condition_source_value").isNotNull()).groupBy(_code()).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("person_id").alias("patients")
     )
-    return out.orderBy(F.col("occurrences").desc(), F.col("snomed_code"))
+    return counts.join(codes, "snomed_code", "left_anti").orderBy(F.col("occurrences").desc(), F.col("snomed_code"))
 
 
 def concept_code_collisions(concepts: DataFrame) -> DataFrame:
