@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from clinlake.operators import landing
+from clinlake.operators import bundles, landing
+from snapshots import bundle, patient
 
 
 def optimized(df) -> str:
@@ -16,3 +17,10 @@ def test_landed_body_is_parsed_once(spark):
     assert [r["readable"] for r in view.orderBy("object_key").collect()] == [True] + [False] * 7
     readable = view.filter("readable").select("resource", "resource_type")
     assert optimized(readable).count('{"document":') == 1
+
+
+def test_resource_of_an_entry_is_looked_up_once(spark):
+    files = spark.createDataFrame([("A", "A/1.json", bundle(patient("p1")))], "batch_name string, path string, body string")
+    entries = bundles.explode_entries(bundles.parse_bundles(files))
+    assert entries.count() == 1
+    assert optimized(entries).count("$.resource,") == 1
