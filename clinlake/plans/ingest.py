@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from clinlake.functions.codes import batch_of_key, id_of_key, kind_of_key
 from clinlake.operators import bundles, landing
-from clinlake.operators.flatten import evolve_schema
+from clinlake.operators.flatten import FlatColumn, evolve_schema
 from clinlake.operators.ledger import LANDED, LOADED, Ledger
 from clinlake.plans import raw
 from clinlake.plans.warehouse import run_concurrently
@@ -175,9 +175,19 @@ def _clear_emptied(store: Store, table: str, rows: DataFrame, to_load: DataFrame
         "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_name").parquet(store.raw_path(table))
 
 
-def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None) -> None:
+def _new_raw_rows(store: Store, objects: DataFrame, kind: str, columns: list[FlatColumn]) -> DataFrame:
+    """The raw rows of one kind, as the stored table has its columns; columns it
+    lacks are listed."""
+    table = raw.RAW_TABLES[kind]
+    rows = evolve_schema(raw.raw_table(objects, kind, columns), store.raw_schema(table))
+    store.add_raw_columns(table, T.StructType([*rows.schema.fields, T.StructField("row_removed", T.BooleanType())]))
+    return rows
+
+
+def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Load every landed object of the listed batches into the raw tables and
-    mark the batches loaded.  Unreadable objects are skipped and counted.
+    mark the batches loaded.  Unreadable objects are skipped; returns their
+    number per batch that has any (``batch_name, skipped``).
 
     ``landed`` (``object_key, body, kind, batch_name``) defaults to the
     store's landing zone."""
@@ -191,21 +201,19 @@ def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None
         _clear_emptied(store, table, objects.filter((F.col("kind") == kind) & F.col("readable")), to_load)
         if not columns[kind]:
             continue
-        rows = raw.raw_table(objects, kind, columns[kind])
-        rows = evolve_schema(rows, store.raw_schema(table))
-        store.add_raw_columns(table, T.StructType([*rows.schema.fields, T.StructField("row_removed", T.BooleanType())]))
-        writer = rows.hint("rebalance", "batch_name").write.mode("overwrite").partitionBy("batch_name")
+        writer = _new_raw_rows(store, objects, kind, columns[kind]).hint("rebalance", "batch_name").write.mode("overwrite").partitionBy("batch_name")
         writes.append(lambda w=writer, path=store.raw_path(table): w.parquet(path))
     # The two raw tables are independent writes.
     run_concurrently(writes)
-    # Skipped objects are logged per batch as a table, never collected.
-    skipped = objects.filter(~F.col("readable")).groupBy("batch_name").agg(F.count(F.lit(1)).alias("skipped"))
-    skipped_path = f"{store.root}/runs/skipped-{uuid.uuid4().hex}"
-    skipped.write.parquet(skipped_path)
-    total = store.spark.read.parquet(skipped_path).agg(F.sum("skipped")).first()[0] or 0
-    if total:
-        log.warning("skipped %d unreadable landed objects; counts per batch in %s", total, skipped_path)
+    skipped = store.spark.createDataFrame([], "batch_name string, skipped long")
+    if columns[raw.UNREADABLE]:
+        # Skipped objects are logged per batch as a table, never collected.
+        path = f"{store.root}/runs/skipped-{uuid.uuid4().hex}"
+        objects.filter(~F.col("readable")).groupBy("batch_name").agg(F.count(F.lit(1)).alias("skipped")).write.parquet(path)
+        skipped = store.spark.read.parquet(path)
+        log.warning("skipped %d unreadable landed objects; counts per batch in %s", skipped.agg(F.sum("skipped")).first()[0], path)
     store.ledger.mark(to_load, LOADED)
+    return skipped
 
 
 def ingest(store: Store, files: DataFrame, listing: DataFrame, batch: str | None = None) -> DataFrame:
@@ -234,14 +242,15 @@ def ingest(store: Store, files: DataFrame, listing: DataFrame, batch: str | None
         run_id, "to_load",
         dirs.join(state.filter(F.col(LANDED) & ~F.col(LOADED)).select("batch_name"), "batch_name", "left_semi"),
     )
-    load_stage(store, to_load)
-    return ingest_report(store, dirs, to_land, to_load, run_id)
+    skipped = load_stage(store, to_load)
+    return ingest_report(store, dirs, to_land, to_load, run_id, skipped)
 
 
-def ingest_report(store: Store, dirs: DataFrame, landed_now: DataFrame, loaded_now: DataFrame, run_id: str) -> DataFrame:
+def ingest_report(store: Store, dirs: DataFrame, landed_now: DataFrame, loaded_now: DataFrame, run_id: str,
+                  skipped: DataFrame) -> DataFrame:
     """Per batch folder: ledger flags now and what run ``run_id`` added: new
-    landed objects, raw rows written and unreadable objects skipped (the last
-    two only for the batches this run loaded)."""
+    landed objects, raw rows written (only for the batches this run loaded) and
+    the unreadable objects that its loading ``skipped``."""
     state = store.ledger.state()
     landed = store.read_landing()
     new_objects = in_batches(landed, landed_now).filter(F.col("run_id") == run_id).groupBy("batch_name").agg(
@@ -256,8 +265,6 @@ def ingest_report(store: Store, dirs: DataFrame, landed_now: DataFrame, loaded_n
             continue
         counts = in_batches(t, loaded_now).groupBy("batch_name").agg(F.count(F.lit(1)).alias(name))
         report = report.join(counts, "batch_name", "left")
-    view = landing.landed_view(in_batches(landed, loaded_now).drop("resource_id"))
-    skipped = view.filter(~F.col("readable")).groupBy("batch_name").agg(F.count(F.lit(1)).alias("skipped"))
     report = report.join(skipped, "batch_name", "left")
     zero = F.lit(0).cast("long")
     return report.select(

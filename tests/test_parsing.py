@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from clinlake.operators import bundles, landing
+from clinlake.plans.ingest import Store, load_stage
 from snapshots import bundle, patient
 
 
@@ -24,3 +25,14 @@ def test_resource_of_an_entry_is_looked_up_once(spark):
     entries = bundles.explode_entries(bundles.parse_bundles(files))
     assert entries.count() == 1
     assert optimized(entries).count("$.resource,") == 1
+
+
+def test_loading_tells_what_it_skipped(spark, tmp_path):
+    # Made-up objects, one of them cut short.
+    objects = spark.createDataFrame([("A/patient/p1.json", '{"id": "p1"}'), ("A/patient/p2.json", '{"id": "p'), ("B/patient/p3.json", '{"id": "p3"}')],
+                                    "object_key string, body string").selectExpr("*", "timestamp_ntz'2026-01-01' AS written_at")
+    store = Store(spark, str(tmp_path / "store"))
+    store.seed_landing(objects)
+    skipped = load_stage(store, spark.createDataFrame([("A",), ("B",)], "batch_name string"))
+    assert [tuple(r) for r in skipped.collect()] == [("A", 1)]
+    assert store.read_raw("raw_patients").count() == 2
