@@ -9,7 +9,10 @@ The store is one folder:
   partitioned by ``batch_name``;
 * ``raw/raw_patients_columns/`` and its like - the columns of a raw table in the
   order in which loads added them, so that no reader has to open old files to
-  learn the schema.
+  learn the schema;
+* ``raw/raw_patients_arrived/<epoch>/`` and its like - raw rows added by the
+  micro-batches of a stream, one folder each.  They count until a load of the
+  whole batch takes their place.
 
 A partition can only be replaced, not emptied: what a refresh takes away is
 marked as removed (``removed`` in landed objects, ``row_removed`` in raw rows)
@@ -109,12 +112,26 @@ class Store:
             rows = [(f.name, f.dataType.json(), time.time_ns(), i) for i, f in enumerate(new)]
             self.spark.createDataFrame(rows, COLUMNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}_columns")
 
-    def read_raw(self, table: str) -> DataFrame | None:
+    def arrived_path(self, table: str) -> str:
+        return f"{self.raw_path(table)}_arrived"
+
+    def read_loaded(self, table: str) -> DataFrame | None:
+        """The raw rows of batches that were loaded whole."""
         path, schema = self.raw_path(table), self.raw_schema(table)
         if schema is None or not _exists(self.spark, path):
             return None
         return self.spark.read.schema(schema).parquet(path).filter("row_removed IS NULL").drop("row_removed")
 
+    def read_raw(self, table: str) -> DataFrame | None:
+        loaded = self.read_loaded(table)
+        if not _exists(self.spark, self.arrived_path(table)):
+            return loaded
+        arrived = self.spark.read.schema(self.raw_schema(table)).option("recursiveFileLookup", "true").parquet(
+            self.arrived_path(table)).drop("row_removed")
+        if loaded is None:
+            return arrived
+        return loaded.unionByName(arrived.join(loaded.select("batch_name").distinct(), "batch_name", "left_anti"))
+
     def save_run_table(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
         """Write a small per-run table (such as a batch set) and read it back."""
         path = f"{self.root}/runs/{run_id}/{name}"
@@ -167,7 +184,7 @@ def land_stage(store: Store, files: DataFrame, listing: DataFrame, to_land: Data
 def _clear_emptied(store: Store, table: str, rows: DataFrame, to_load: DataFrame) -> None:
     """Batches that had raw rows and have none now get one row marked as removed
     in their place, since a write replaces no partition it has no rows for."""
-    stored = store.read_raw(table)
+    stored = store.read_loaded(table)
     had = None if stored is None else in_batches(stored, to_load).select("batch_name").distinct()
     if had is None or had.isEmpty():
         return
@@ -184,6 +201,22 @@ def _new_raw_rows(store: Store, objects: DataFrame, kind: str, columns: list[Fla
     return rows
 
 
+def load_arrived(store: Store, batches: DataFrame, arrived: DataFrame, epoch_id: int) -> None:
+    """Add the objects that one micro-batch of a stream landed to the raw tables
+    and mark its batches loaded.  A replay replaces the rows of its epoch."""
+    objects = landing.landed_view(arrived.select("object_key", "body", "kind", "batch_name"))
+    columns = raw.raw_columns(objects)
+    writes = []
+    for kind, table in raw.RAW_TABLES.items():
+        # From now on the stream supplies these batches.
+        _clear_emptied(store, table, batches.limit(0), batches)
+        if columns[kind]:
+            writer = _new_raw_rows(store, objects, kind, columns[kind]).write.mode("overwrite")
+            writes.append(lambda w=writer, path=f"{store.arrived_path(table)}/{epoch_id}": w.parquet(path))
+    run_concurrently(writes)
+    store.ledger.mark(batches, LOADED)
+
+
 def load_stage(store: Store, to_load: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """Load every landed object of the listed batches into the raw tables and
     mark the batches loaded.  Unreadable objects are skipped; returns their

@@ -163,26 +163,26 @@ def start_condition_summary(spark: SparkSession, landing_path: str, output_path:
 
 def start_ingest(files_stream: DataFrame, listing: Listing, store, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Streaming land-and-load: each micro-batch lands its files, then loads
-    every landed object of the batches its files belong to into the raw
-    tables (replacing those batches' partitions) and marks them landed and
-    loaded in the store's ledger.  Replays rewrite the same partitions and
-    marks.  A batch folder no file has arrived from stays unmarked."""
+    """Streaming land-and-load: each micro-batch lands its files, adds the
+    objects landed just now to the raw tables and marks the batches its files
+    belong to landed and loaded in the store's ledger.  A landed object never
+    changes, so those of earlier micro-batches aren't loaded again.  Replays
+    rewrite the same rows and marks.  A batch folder no file has arrived from
+    stays unmarked."""
     from clinlake.operators.ledger import LANDED
-    from clinlake.plans.ingest import load_stage
+    from clinlake.plans.ingest import load_arrived
 
     landing_path = f"{store.root}/stream_landing"
     spark = files_stream.sparkSession
 
     def load(files: DataFrame, landed_now: DataFrame, epoch_id: int) -> None:
-        # Every batch a file of this micro-batch belongs to is (re)loaded
-        # from all of its landed objects and marked, new keys or not.
+        # Every batch a file of this micro-batch belongs to is marked, new keys or not.
         touched = bundles.select_batches(files, _listed(listing)).select("batch_name").distinct()
         path = f"{store.root}/runs/epoch-{epoch_id}/batches"
         touched.write.mode("overwrite").parquet(path)
         touched = spark.read.parquet(path)
         store.ledger.mark(touched, LANDED)
-        load_stage(store, touched, read_stream_landing(spark, landing_path))
+        load_arrived(store, touched, landed_now, epoch_id)
 
     store.ledger.create()
     return start_landing(files_stream, listing, landing_path, checkpoint, trigger=trigger, after_batch=load)

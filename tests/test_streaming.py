@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from clinlake.plans.ingest import Store, load_arrived, load_stage
 from clinlake.streaming import landing as stream
 from snapshots import bundle, condition, patient
 
@@ -103,3 +104,39 @@ def test_folders_created_after_the_start_count(spark, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert {r["batch_name"] for r in stream.read_stream_landing(spark, str(tmp_path / "landing")).collect()} == {"A", "late"}
+
+
+def test_each_landed_object_is_loaded_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    source = str(tmp_path / "source")
+    listing = spark.createDataFrame([("A", True), ("B", True), ("idle", True)], "entry_name string, is_dir boolean")
+
+    def run():
+        files = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+        query = stream.start_ingest(files, listing, store, str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+
+    def rows():
+        return sorted((r["batch_name"], r["id"]) for r in store.read_raw("raw_patients").collect())
+
+    arrive(source, "c1.parquet", [("A/1.json", bundle(patient("p1")), T0)], 1_000_000)
+    run()
+    first = spark.read.option("recursiveFileLookup", "true").parquet(store.arrived_path("raw_patients")).inputFiles()
+    arrive(source, "c2.parquet", [("A/2.json", bundle(patient("p1"), patient("p2"), condition("c1", "p1", "111")), T0),
+                                  ("B/1.json", bundle(patient("p1")), T0)], 1_000_100)
+    run()
+    assert rows() == [("A", "p1"), ("A", "p2"), ("B", "p1")]
+    assert store.read_raw("raw_conditions").count() == 1
+    assert {r["batch_name"] for r in store.ledger.state().filter("landed AND loaded").collect()} == {"A", "B"}
+    # The rows of the first micro-batch stay as they were written.
+    again = spark.read.option("recursiveFileLookup", "true").parquet(store.arrived_path("raw_patients")).inputFiles()
+    assert set(first) < set(again)
+
+    # A replayed micro-batch replaces its own rows; a load of the whole batch all of them.
+    landed = stream.read_stream_landing(spark, f"{store.root}/stream_landing")
+    batches = spark.createDataFrame([("A",)], "batch_name string")
+    load_arrived(store, batches, landed.filter("epoch = 1"), 1)
+    assert rows() == [("A", "p1"), ("A", "p2"), ("B", "p1")]
+    load_stage(store, batches, landed.filter("resource_id = 'p2'"))
+    assert rows() == [("A", "p2"), ("B", "p1")]
