@@ -26,6 +26,7 @@ from clinlake.functions.codes import first_code
 from clinlake.functions.json import get_variant
 from clinlake.operators import bundles, landing
 from clinlake.plans.ingest import in_batches
+from clinlake.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +68,12 @@ def land_micro_batch(files: DataFrame, listing: DataFrame, landing_path: str, sk
                      epoch_id: int) -> DataFrame:
     """Land one micro-batch of arriving files; returns the rows written."""
     spark = files.sparkSession
-    batch_files = bundles.select_batches(files, listing)
+    # What arrives at once may be one large file, which a single task would parse.
+    batch_files = bundles.select_batches(spread(files), listing)
     parsed = bundles.parse_bundles(batch_files)
     entries = bundles.filter_resources(bundles.explode_entries(parsed))
     won = landing.land_resources(entries, ARRIVAL_ORDER)
-    new = won.join(landed_before(spark, landing_path, epoch_id, batch_files), ["batch_name", "object_key"], "left_anti").select(
+    new = won.join(landed_before(spark, landing_path, epoch_id, bundles.select_batches(files, listing)), ["batch_name", "object_key"], "left_anti").select(
         "object_key", "batch_name", "kind", "resource_id", "body",
         F.col("modified_at").cast("timestamp_ntz").alias("arrived_at"), F.lit(epoch_id).cast("long").alias("epoch"),
     )

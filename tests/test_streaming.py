@@ -140,3 +140,13 @@ def test_each_landed_object_is_loaded_once(spark, tmp_path):
     assert rows() == [("A", "p1"), ("A", "p2"), ("B", "p1")]
     load_stage(store, batches, landed.filter("resource_id = 'p2'"))
     assert rows() == [("A", "p2"), ("B", "p1")]
+
+
+def test_one_large_arrival_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
+    seen, parse = [], stream.bundles.parse_bundles
+    monkeypatch.setattr(stream.bundles, "parse_bundles", lambda files: seen.append(files.rdd.getNumPartitions()) or parse(files))
+    listing = spark.createDataFrame([("A", True)], "entry_name string, is_dir boolean")
+    files = spark.createDataFrame([(f"A/{i}.json", bundle(patient(f"p{i}")), T0) for i in range(40)], SCHEMA).coalesce(1)
+    stream.land_micro_batch(files, listing, str(tmp_path / "landing"), str(tmp_path / "skipped"), 0)
+    assert seen == [spark.sparkContext.defaultParallelism]
+    assert stream.read_stream_landing(spark, str(tmp_path / "landing")).count() == 40
