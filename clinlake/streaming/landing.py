@@ -7,10 +7,14 @@ lowest entry position, wins, and keys landed by earlier micro-batches are
 skipped.  A file that does not parse is skipped and counted instead of
 failing its batch.
 
-Exactly once: a micro-batch writes only partitions of its own epoch
-(``kind=/batch_name=/epoch=<id>``), with dynamic partition overwrite, and
-compares against epochs before its own.  When Spark replays a micro-batch after a crash it rewrites the same
+Exactly once: a micro-batch writes only the partition of its own epoch
+(``epoch=<id>``), with dynamic partition overwrite, and compares against epochs
+before its own.  When Spark replays a micro-batch after a crash it rewrites the same
 partition with the same rows, so a restart never lands anything twice.
+
+Batches are no folders here: each epoch would add one per kind and batch, and
+every later one would have to list them all.  The rows of a file are sorted by
+batch instead, so that readers of some batches skip the rest.
 """
 
 from __future__ import annotations
@@ -56,8 +60,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def landed_before(spark: SparkSession, landing_path: str, epoch_id: int, batches: DataFrame) -> DataFrame:
     """Keys (with their batch) landed by micro-batches before ``epoch_id``.
 
-    The landing is partitioned by kind, batch and epoch: only the folders of
-    ``batches`` are read, not everything landed so far."""
+    The landing's files are sorted by batch: only the parts that may hold
+    ``batches`` are read, and no bodies."""
     if not _exists(spark, landing_path):
         return spark.createDataFrame([], "batch_name string, object_key string")
     before = spark.read.schema(STREAM_LANDING_SCHEMA).parquet(landing_path).filter(F.col("epoch") < epoch_id)
@@ -77,9 +81,8 @@ def land_micro_batch(files: DataFrame, listing: DataFrame, landing_path: str, sk
         "object_key", "batch_name", "kind", "resource_id", "body",
         F.col("modified_at").cast("timestamp_ntz").alias("arrived_at"), F.lit(epoch_id).cast("long").alias("epoch"),
     )
-    new.hint("rebalance", "kind", "batch_name").write.mode("overwrite").partitionBy("kind", "batch_name", "epoch").parquet(
-        landing_path
-    )
+    new.hint("rebalance", "kind", "batch_name").sortWithinPartitions("kind", "batch_name").write.mode("overwrite").partitionBy(
+        "epoch").parquet(landing_path)
     skipped = parsed.filter(~F.col("is_document")).select(
         "path", "batch_name", F.col("modified_at").cast("timestamp_ntz"), F.lit(epoch_id).cast("long").alias("epoch")
     )

@@ -142,6 +142,16 @@ def test_each_landed_object_is_loaded_once(spark, tmp_path):
     assert rows() == [("A", "p2"), ("B", "p1")]
 
 
+def test_landing_adds_no_folder_per_batch(spark, tmp_path):
+    names = [f"b{i}" for i in range(12)]
+    listing = spark.createDataFrame([(n, True) for n in names], "entry_name string, is_dir boolean")
+    files = spark.createDataFrame([(f"{n}/1.json", bundle(patient("p1"), condition("c1", "p1")), T0) for n in names], SCHEMA)
+    stream.land_micro_batch(files, listing, str(tmp_path / "landing"), str(tmp_path / "skipped"), 0)
+    assert [f for f in os.listdir(tmp_path / "landing") if "=" in f] == ["epoch=0"]
+    assert not [f for f in os.listdir(tmp_path / "landing" / "epoch=0") if "=" in f]
+    assert stream.read_stream_landing(spark, str(tmp_path / "landing")).count() == 24
+
+
 def test_one_large_arrival_is_parsed_by_many_tasks(spark, tmp_path, monkeypatch):
     seen, parse = [], stream.bundles.parse_bundles
     monkeypatch.setattr(stream.bundles, "parse_bundles", lambda files: seen.append(files.rdd.getNumPartitions()) or parse(files))
